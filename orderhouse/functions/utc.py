@@ -1,0 +1,17 @@
+"""Days and hours of timestamps in UTC, whatever the session's time zone."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_HOUR_SECONDS = 3600
+_DAY_SECONDS = 24 * _HOUR_SECONDS
+
+
+def utc_date(timestamp: Column | str) -> Column:
+    """The UTC calendar day that holds ``timestamp``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _DAY_SECONDS).cast("int"))
+
+
+def utc_hour(timestamp: Column | str) -> Column:
+    """The start of the UTC clock hour that holds ``timestamp``."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / _HOUR_SECONDS) * _HOUR_SECONDS)

@@ -1,0 +1,74 @@
+"""Layer two of validation: a batch that repeats an order or has overlong text is refused whole."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderhouse.functions.cells import is_integer_text, parse_integer
+from orderhouse.functions.logic import fails
+from orderhouse.operators.skew import lookup
+from orderhouse.quality.rules import Rule, list_failures
+from orderhouse.schemas import ORDER_COLUMNS, TEXT_WIDTHS
+
+
+def width_rules() -> list[Rule]:
+    """Text must fit its column of the staging table. Widths count code points."""
+    return [
+        Rule(name, "too_long", fails(F.char_length(name) > width))
+        for name, width in TEXT_WIDTHS.items()
+    ]
+
+
+def repeated_order_ids(orders: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One failure for each order id that occurs more than once, within each value of ``per``."""
+    counts = orders.where(F.isnotnull("order_id")).groupBy(*per, "order_id").count()
+    return counts.where(F.col("count") > 1).select(
+        *per,
+        "order_id",
+        F.lit("order_id").alias("column_name"),
+        F.lit("unique").alias("check_name"),
+        F.col("order_id").alias("failure_case"),
+    )
+
+
+def batch_failures(valid: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Every reason to refuse a batch of valid rows.
+
+    Args:
+        per: Columns that tell several batches apart, so that all are checked in one job.
+    """
+    overlong = list_failures(valid, width_rules(), keep=[*per, "order_id"])
+    return repeated_order_ids(valid, per).unionByName(overlong)
+
+
+def without_refused(valid: DataFrame, failures: DataFrame, batch_column: str) -> DataFrame:
+    """The rows of those batches that have no failure."""
+    return lookup(valid, failures.select(batch_column).distinct(), batch_column, "left_anti")
+
+
+def describe_repeats(valid: DataFrame) -> DataFrame:
+    """The orders that a delivery repeats. A ``version_count`` of 1 means exact copies."""
+    versions = valid.groupBy("delivery_date", *ORDER_COLUMNS).agg(
+        F.count("*").alias("copies"), F.min("line_id").alias("line_id")
+    )
+    orders = versions.groupBy("delivery_date", "order_id").agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("version_count"),
+        F.min("line_id").alias("first_line_id"),
+    )
+    return orders.where(F.col("row_count") > 1)
+
+
+def oversized_cells(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The raw cells, of valid and invalid rows alike, that exceed a text width or 32 bits."""
+    range_rules = [
+        Rule(name, "out_of_range", fails(is_integer_text(cell) & parse_integer(cell).isNull()))
+        for name, cell in (("quantity", F.col("quantity")), ("unit_price", F.col("unit_price")))
+    ]
+    return list_failures(raw, width_rules() + range_rules, keep).select(
+        *keep,
+        "column_name",
+        F.col("check_name").alias("problem"),
+        F.char_length("failure_case").alias("value_length"),
+    )

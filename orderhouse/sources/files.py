@@ -1,0 +1,51 @@
+"""The few folder operations that jobs need, on any file system that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the file system that its path names, such as HDFS, S3 or the local disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark.sparkContext._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        root = self._hadoop_path(path)
+        self._file_system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path = self._file_system.makeQualified(root).toString()
+
+    def folders(self, holding: str = "") -> list[str]:
+        """The sorted names of the subfolders, or of those that hold a file of the given name."""
+        matches = self._file_system.globStatus(self._child(f"*/{holding}")) or []
+        if holding:
+            return sorted(match.getPath().getParent().getName() for match in matches)
+        return sorted(match.getPath().getName() for match in matches if match.isDirectory())
+
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in this folder, or in the entry ``name``."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._child(""))
+
+    def move(self, name: str, target: "Folder") -> None:
+        """Move the entry ``name`` into ``target``, where it appears whole or not at all."""
+        if not self._file_system.rename(self._child(name), target._child(name)):
+            raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new small file. An existing one is an error, never overwritten."""
+        stream = self._file_system.create(self._child(name), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
