@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderhouse.functions.logic import all_of
 from orderhouse.schemas import ORDER_COLUMNS
 
 
@@ -24,4 +23,4 @@ def has_status(status: str) -> Column:
 
 def is_complete() -> Column:
     """True where none of the nine order columns is null, as the star schema requires."""
-    return all_of(F.isnotnull(name) for name in ORDER_COLUMNS)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ORDER_COLUMNS))

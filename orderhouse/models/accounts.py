@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.cells import is_filled
 from orderhouse.operators.components import connected_components
 from orderhouse.operators.skew import lookup
-from orderhouse.runtime import materialize
+from orderhouse.runtime import materialize_if_large
 
 
 def linked_accounts(changes: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def linked_accounts(changes: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("greatest"))
         .select("order_id", "a")
     )
-    links = lookup(owners, materialize(reassigned, "reassigned-orders"), "order_id", "inner")
+    reassigned = materialize_if_large(reassigned, "reassigned-orders")
+    links = lookup(owners, reassigned, "order_id", "inner")
     roots = connected_components(links.select("a", F.col("customer_id").alias("b")))
 
     groups = roots.groupBy("root").agg(

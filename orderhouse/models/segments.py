@@ -15,7 +15,10 @@ _MAX_STARTS = 10
 
 
 def customer_activity(facts: DataFrame) -> DataFrame:
-    """Per customer: completed orders, their value, and the days from the last to the newest fact."""
+    """Per customer: completed orders, their value, and the days since the last of them.
+
+    Days are counted up to the newest fact of any status, not up to today.
+    """
     newest_fact = facts.agg(F.max("order_date")).scalar()
     return (
         facts.where(has_status("completed"))

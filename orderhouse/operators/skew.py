@@ -1,16 +1,14 @@
 """Joins that stay balanced when one key, such as a guest account, holds much of a table."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.functions.sketches import frequent_items
+from orderhouse.runtime import is_small
 
 _MIN_HOT_SHARE = 0.001
 _MIN_HOT_ROWS = 10_000
-_ROW_OVERHEAD_BYTES = 8
-_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+_SALTS_PER_TASK = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -32,46 +30,41 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = _MIN_HOT_ROWS) -> list:
     return [value for value, count in candidates if value is not None and count >= threshold]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and compare it with the session's broadcast limit."""
-    limit = _size_in_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if limit <= 0:
-        return False
-    as_text = F.concat_ws(",", *(F.col(name).cast("string") for name in table.columns))
-    row_bytes = F.octet_length(as_text) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def _size_in_bytes(setting: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    count_keys_in: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per ``key``.
 
-    A table that is measured to be small is broadcast, and ``rows`` is not shuffled. A larger one
-    is joined by shuffle, with hot and null keys spread over all tasks.
+    A table within the broadcast limit is left for Spark to broadcast, and ``rows`` is not
+    shuffled. A larger one is joined by shuffle, with hot and null keys spread over all tasks.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        count_keys_in: Where to look for hot keys, if that is cheaper to read than ``rows``.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, hot_keys(rows, key), how)
+    if is_small(table):
+        return rows.join(table, key, how)
+    hot = hot_keys(rows if count_keys_in is None else count_keys_in, key)
+    return salted_join(rows, table, key, hot, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str) -> DataFrame:
     """Join on ``key``, scattering the rows of ``hot`` keys and copying their ``table`` row.
 
-    The salt is a hash of the row, so a task that is run again sends each row to the same place.
+    The salt is a hash of the row and its partition. That parts even exact copies, and unlike a
+    random number it sends each row to the same place when a lost task is run again.
     """
-    salts = 4 * shuffle_partitions(rows.sparkSession)
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin(hot)
-    row_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    row_salt = F.when(is_hot | F.isnull(key), scattered).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
-        rows.withColumn("_salt", row_salt.otherwise(0))
+        rows.withColumn("_salt", row_salt)
         .join(table.withColumn("_salt", F.explode(table_salts)), [key, "_salt"], how)
         .drop("_salt")
     )

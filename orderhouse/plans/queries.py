@@ -1,14 +1,16 @@
 """The load plans as ready-made queries over a snapshot. Each works on a warehouse of its own."""
 
 from collections.abc import Callable
-from datetime import date
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse import schemas
 from orderhouse.functions.orders import is_complete
 from orderhouse.operators.merge import upsert_with_actions
 from orderhouse.plans import change_log, history, loads, star, watermarks
+from orderhouse.plans.recurring import load_deliveries
 from orderhouse.plans.restart_drill import load_with_stops
 from orderhouse.plans.totals import refresh_monthly_totals
 from orderhouse.plans.warehouse import Warehouse
@@ -20,6 +22,7 @@ from orderhouse.sources.tables import StoredTable
 
 _WHOLE_RANGE = tuple(f"P{number:03d}" for number in range(1, 11))
 _LOAD_METRICS = schema_of(
+    location=TEXT,
     outcome=TEXT,
     extracted_rows=LONG,
     rejected_rows=LONG,
@@ -33,32 +36,30 @@ _LOAD_METRICS = schema_of(
 def incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recurring load on each delivery in turn, and return the final facts."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    for location in _deliveries(spark, data_dir).values():
-        loads.load_delivery(warehouse, location, watermarks.ORDERS_JOB)
+    load_deliveries(warehouse, _deliveries(spark, data_dir), job_name=watermarks.ORDERS_JOB)
     return warehouse.facts.read()
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recurring load on each delivery, and account for every row that each run read."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    runs = []
-    for delivery_date, location in _deliveries(spark, data_dir).items():
-        report = loads.load_delivery(warehouse, location)
-        runs.append((delivery_date, *(getattr(report, name) for name in _LOAD_METRICS.names)))
-    return spark.createDataFrame(runs, schema_of(schema_of(delivery_date=DATE), _LOAD_METRICS))
+    reports = load_deliveries(warehouse, _deliveries(spark, data_dir))
+    runs = spark.createDataFrame([asdict(report) for report in reports], _LOAD_METRICS)
+    delivery_date = F.substring_index("location", "=", -1).cast(DATE).alias("delivery_date")
+    return runs.select(delivery_date, "*").drop("location")
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and restart the load after each of its writes, and return the final customers."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    load_with_stops(spark, warehouse.root, list(_deliveries(spark, data_dir).values()))
+    load_with_stops(spark, warehouse.root, _deliveries(spark, data_dir))
     return warehouse.dim_customer.read()
 
 
 def backfill_after_rewind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every delivery behind a rewound watermark, and return the final staging table."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    loads.backfill(warehouse, list(_deliveries(spark, data_dir).values()), since=CUTOFF_DATE)
+    load_deliveries(warehouse, _deliveries(spark, data_dir), rewind_to=CUTOFF_DATE)
     return warehouse.staging.read()
 
 
@@ -83,7 +84,7 @@ def first_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace staging with the unvalidated export, and return it."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse.working_copy(spark, data_dir, schemas.STAGED_ORDERS)
     loads.replace_staging(warehouse, export_as_csv(spark, data_dir, "order_export"))
     return warehouse.staging.read()
 
@@ -97,32 +98,32 @@ def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each order's last change into staging, and tell what that did to every row."""
-    staging = Warehouse.working_copy(spark, data_dir).staging
+    staging = Warehouse.working_copy(spark, data_dir, schemas.STAGED_ORDERS).staging
     changes = read_table(spark, data_dir, "order_changes")
     return _upsert_and_explain(staging, change_log.latest_changes(changes))
 
 
 def upsert_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging into the facts, and tell what that did to every row."""
-    facts = Warehouse.working_copy(spark, data_dir).facts
+    facts = Warehouse.working_copy(spark, data_dir, schemas.FACT_ORDERS).facts
     return _upsert_and_explain(facts, star.fact_rows(_complete_orders(spark, data_dir)))
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer their latest name from staging, and tell what that did to every row."""
-    table = Warehouse.working_copy(spark, data_dir).dim_customer
+    table = Warehouse.working_copy(spark, data_dir, schemas.DIM_CUSTOMER).dim_customer
     return _merge_members_and_explain(table, _complete_orders(spark, data_dir))
 
 
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product its latest name and price, and tell what that did to every row."""
-    table = Warehouse.working_copy(spark, data_dir).dim_product
+    table = Warehouse.working_copy(spark, data_dir, schemas.DIM_PRODUCT).dim_product
     return _merge_members_and_explain(table, _complete_orders(spark, data_dir))
 
 
 def upsert_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add staging's order dates to the date dimension, and tell which are new."""
-    table = Warehouse.working_copy(spark, data_dir).dim_date
+    table = Warehouse.working_copy(spark, data_dir, schemas.DIM_DATE).dim_date
     kept = table.read().select("date_id", F.lit("kept").alias("action"))
     star.add_dates(table, _complete_orders(spark, data_dir))
     return table.read().join(kept, "date_id", "left").fillna("inserted", ["action"])
@@ -145,7 +146,7 @@ def one_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_rejected_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow the shop's whole range, and return the once rejected orders that this adds."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse.working_copy(spark, data_dir, schemas.STAGED_ORDERS)
     return loads.reload_products(warehouse, read_table(spark, data_dir, "order_feed"), _WHOLE_RANGE)
 
 
@@ -160,7 +161,7 @@ def watermark_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the order load's watermark, set two other jobs by hand, and return all of them."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse.working_copy(spark, data_dir, schemas.JOB_WATERMARKS)
     watermarks.advance_watermark(warehouse, _valid_feed(spark, data_dir))
     by_hand = dict.fromkeys(["ledger_export", "orders_backfill"], CUTOFF_DATE)
     watermarks.set_watermarks(warehouse, by_hand)
@@ -169,27 +170,26 @@ def watermark_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the late orders and corrections that the stored watermark would never load."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse.working_copy(spark, data_dir, schemas.JOB_WATERMARKS)
     return watermarks.missed_rows(
-        _valid_feed(spark, data_dir), warehouse.staging.read(), watermarks.get_watermark(warehouse)
+        read_table(spark, data_dir, "order_feed"),
+        read_table(spark, data_dir, "staged_orders"),
+        watermarks.get_watermark(warehouse),
     )
 
 
 def monthly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep stored monthly sales in step with a fact upsert, and show the restated months."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse.working_copy(spark, data_dir, schemas.FACT_ORDERS)
     refresh_monthly_totals(warehouse)
     warehouse.facts.upsert(star.fact_rows(_complete_orders(spark, data_dir)))
     return refresh_monthly_totals(warehouse)
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> dict[date, str]:
+def _deliveries(spark: SparkSession, data_dir: str) -> list[str]:
     """The feed's deliveries as CSV folders, oldest first."""
     inbox = export_deliveries(spark, data_dir)
-    return {
-        date.fromisoformat(name.removeprefix("delivery_date=")): f"{inbox.path}/{name}"
-        for name in inbox.folders()
-    }
+    return [f"{inbox.path}/{name}" for name in inbox.folders()]
 
 
 def _valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:

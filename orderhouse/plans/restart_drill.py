@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from orderhouse.plans.loads import load_delivery
+from orderhouse.plans.recurring import load_deliveries, load_delivery
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.runtime import run_together
 from orderhouse.sources.snapshot import STORED_TABLES
@@ -36,7 +36,7 @@ def load_with_stops(
             raise _Stopped
 
     waiting = deque(locations)
-    while waiting:
+    while waiting and planned:
         try:
             load_delivery(Warehouse(spark, root), waiting[0], after_step=stop_if_planned)
         except _Stopped:
@@ -44,6 +44,7 @@ def load_with_stops(
             _read_every_table(Warehouse(spark, root))
         else:
             waiting.popleft()
+    load_deliveries(Warehouse(spark, root), list(waiting))
     return made
 
 

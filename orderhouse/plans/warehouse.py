@@ -10,11 +10,19 @@ from orderhouse.sources.tables import StoredTable
 
 
 class Warehouse:
-    """The tables under ``root``. The object holds no state, so any process can reopen them."""
+    """The tables under ``root``. The object holds no state, so any process can reopen them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    One job at a time may load a warehouse; any number may read it meanwhile.
+
+    Args:
+        buckets: How many buckets to keep the tables that are keyed by order in. Choose about one
+            per gigabyte of facts once a batch's order ids are too many to broadcast.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
+        self.buckets = buckets
         self.staging = self.table(schemas.STAGED_ORDERS)
         self.dim_customer = self.table(schemas.DIM_CUSTOMER)
         self.dim_product = self.table(schemas.DIM_PRODUCT)
@@ -28,15 +36,19 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     @classmethod
-    def working_copy(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """A scratch warehouse that starts from a snapshot's tables and never changes them."""
+    def working_copy(cls, spark: SparkSession, data_dir: str, *tables: TableSpec) -> "Warehouse":
+        """A scratch warehouse that starts from a snapshot's stored tables and never changes them.
+
+        If ``tables`` are named, the others start empty.
+        """
         warehouse = cls.scratch(spark)
-        for spec in STORED_TABLES:
+        for spec in tables or STORED_TABLES:
             warehouse.table(spec).adopt(table_path(data_dir, spec.name))
         return warehouse
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{spec.name}", spec)
+        buckets = self.buckets if spec.key == ("order_id",) else None
+        return StoredTable(self.spark, f"{self.root}/{spec.name}", spec, buckets)
 
     def create_tables(self) -> None:
         """Create whichever of the staging, star and watermark tables are missing."""

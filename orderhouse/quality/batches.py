@@ -9,6 +9,7 @@ from orderhouse.functions.cells import is_integer_text, parse_integer
 from orderhouse.functions.logic import fails
 from orderhouse.operators.skew import lookup
 from orderhouse.quality.rules import Rule, list_failures
+from orderhouse.runtime import materialize_if_large
 from orderhouse.schemas import ORDER_COLUMNS, TEXT_WIDTHS
 
 
@@ -44,7 +45,8 @@ def batch_failures(valid: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def without_refused(valid: DataFrame, failures: DataFrame, batch_column: str) -> DataFrame:
     """The rows of those batches that have no failure."""
-    return lookup(valid, failures.select(batch_column).distinct(), batch_column, "left_anti")
+    refused = materialize_if_large(failures.select(batch_column).distinct(), "refused-batches")
+    return lookup(valid, refused, batch_column, "left_anti")
 
 
 def describe_repeats(valid: DataFrame) -> DataFrame:

@@ -81,17 +81,18 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the export by all rules of an order table, and return every failure."""
+    """Check the export against all rules of an order table, and return every failure."""
     failures = tables.table_failures(
         read_table(spark, data_dir, "order_export"), table_rules=[batches.repeated_order_ids]
     )
-    return _judge("The order table check", Warehouse.scratch(spark).publish("failures", failures))
+    stored = Warehouse.scratch(spark).publish("failures", failures)
+    return _log_verdict("The order table check", stored)
 
 
 def product_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge whether a strict product load may go on, and return the variants that stop it."""
+    """Decide whether a strict product load may go on, and return the variants that stop it."""
     orders = read_table(spark, data_dir, "staged_orders").where(is_complete())
-    return _judge("The strict product check", tables.conflicting_products(orders))
+    return _log_verdict("The strict product check", tables.conflicting_products(orders))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_feed")
 
 
-def _judge(subject: str, failures: DataFrame) -> DataFrame:
+def _log_verdict(subject: str, failures: DataFrame) -> DataFrame:
     verdict = Verdict.of(subject, failures)
     logger.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict)
     return verdict.failures

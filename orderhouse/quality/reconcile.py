@@ -1,6 +1,6 @@
 """Comparing the copies of an order that a file, staging and the fact table hold."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.logic import fails
@@ -33,8 +33,7 @@ def file_against_facts(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """Per month of a file's orders: how many reached the facts unchanged, changed or not at all."""
     booked = facts.select("order_id", F.struct("order_date", "status", "amount").alias("fact"))
     sent = orders.select("order_id", "order_date", "status", order_amount().alias("amount"))
-    # Counting copies first keeps a much-repeated row, or the rows without an id, out of the join.
-    pairs = sent.groupBy(*sent.columns).count().transform(lookup, booked, "order_id")
+    pairs = lookup(sent, booked, "order_id")
 
     missing = F.isnull("fact")
     matched = (
@@ -42,14 +41,9 @@ def file_against_facts(orders: DataFrame, facts: DataFrame) -> DataFrame:
         & (F.col("fact.status") == F.col("status"))
         & (F.col("fact.amount") == F.col("amount"))
     )
-
-    def total(value: Column, condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, value)))
-
-    copies = F.col("count")
     return pairs.groupBy(*order_month()).agg(
-        total(copies, matched).alias("matched_rows"),
-        total(copies, ~missing & fails(matched)).alias("differing_rows"),
-        total(copies, missing).alias("missing_rows"),
-        total(copies * F.col("amount"), missing).alias("missing_amount"),
+        F.count_if(matched).alias("matched_rows"),
+        F.count_if(~missing & fails(matched)).alias("differing_rows"),
+        F.count_if(missing).alias("missing_rows"),
+        F.zeroifnull(F.sum(F.when(missing, F.col("amount")))).alias("missing_amount"),
     )

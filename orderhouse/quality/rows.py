@@ -138,7 +138,7 @@ STANDARD_RULES = RowRules()
 def check_custom_rules(
     rows: DataFrame, rules: Sequence[Rule], catalogue: DataFrame, keep: Sequence[str]
 ) -> DataFrame:
-    """List the failures of a caller's own rules, each judged apart from the others.
+    """List the failures of a caller's own rules, each applied apart from the others.
 
     Besides the row's columns, a rule may use ``in_catalogue``, which tells whether the row's
     ``product_id`` is among those of ``catalogue``.

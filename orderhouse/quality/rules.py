@@ -1,4 +1,4 @@
-"""Named rules, and the generic ways to apply them: list, count or judge their failures."""
+"""Named rules, the ways to list or count their failures, and the verdict on a table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT line_id, column_name, CASE
         WHEN length(cell) > MAP {'order_id': 20, 'customer_id': 10, 'customer_name': 100,
                                  'product_id': 10, 'product_name': 100, 'status': 20}[column_name]
@@ -9,4 +9,4 @@ WITH judged AS (
         CAST(length(cell) AS INTEGER) AS value_length
     FROM (${feed_cells})
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM checked WHERE problem IS NOT NULL

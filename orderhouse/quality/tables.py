@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from orderhouse.operators.skew import lookup
 from orderhouse.quality.batches import repeated_order_ids
 from orderhouse.quality.rules import Refused, Rule, list_failures
-from orderhouse.runtime import materialize
+from orderhouse.runtime import materialize_if_large
 from orderhouse.schemas import ORDER_COLUMNS, ORDER_SCHEMA, PRODUCT_IDS, STATUSES
 
 # A rule about a table as a whole. It returns the table's failures as rows of order_id,
@@ -101,10 +101,10 @@ def orphaned_facts(
 
 def collapse_repeats(orders: DataFrame) -> DataFrame:
     """Count the ``copies`` of each distinct row; it is ``conflicting`` if another shares its id."""
-    distinct = materialize(
-        orders.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies")), "distinct-orders"
-    )
+    distinct = orders.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct = materialize_if_large(distinct, "distinct-orders")
     conflicts = repeated_order_ids(distinct).select("order_id", F.lit(True).alias("conflicting"))
+    conflicts = materialize_if_large(conflicts, "conflicting-orders")
     return lookup(distinct, conflicts, "order_id").fillna(False, ["conflicting"])
 
 
@@ -115,6 +115,6 @@ def conflicting_products(orders: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
     )
-    variants = materialize(variants, "product-variants")
+    variants = materialize_if_large(variants, "product-variants")
     counts = variants.groupBy("product_id").agg(F.count("*").alias("variant_count"))
     return lookup(variants, counts.where(F.col("variant_count") > 1), "product_id", "inner")

@@ -51,10 +51,11 @@ def _stays(events: DataFrame, *group: str) -> DataFrame:
     A repeated row follows its copy with the same status, so it falls away by itself.
     """
     in_order = Window.partitionBy(*group).orderBy(*CHANGE_ORDER)
+    following = F.lead(F.struct("status", "updated_at")).over(in_order)
     return (
         events.withColumn("continues", F.col("status").eqNullSafe(F.lag("status").over(in_order)))
         .where("NOT continues")
-        .select(*events.columns, F.lead(F.struct("status", "updated_at")).over(in_order).alias("next"))
+        .select(*events.columns, following.alias("next"))
     )
 
 

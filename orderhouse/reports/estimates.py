@@ -16,7 +16,8 @@ def monthly_customers(facts: DataFrame) -> DataFrame:
     The running figure merges the monthly sketches, so its window holds one row per month.
     """
     months = facts.groupBy(*order_month()).agg(
-        F.count("*").alias("order_count"), distinct_sketch(F.xxhash64("customer_id")).alias("buyers")
+        F.count("*").alias("order_count"),
+        distinct_sketch(F.xxhash64("customer_id")).alias("buyers"),
     )
     buyers_so_far = F.hll_union_agg("buyers").over(Window.orderBy("year", "month"))
     return months.select(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.operators.merge import latest_per_key
-from orderhouse.plans.loads import ARRIVAL_ORDER
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.quality.rows import STANDARD_RULES
 from orderhouse.reports import changes, estimates, orders, star
+from orderhouse.schemas import ARRIVAL_ORDER
 from orderhouse.sources.csv_files import read_typed_orders
 from orderhouse.sources.snapshot import export_as_csv, read_table
 

@@ -48,15 +48,28 @@ def status_summary(facts: DataFrame) -> DataFrame:
 
 def calendar_totals(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Sales, orders and distinct customers per month, per quarter, per year and in all."""
-    periods = ["year", "quarter", "month"]
+    periods, levels = ["year", "quarter", "month"], ["all", "year", "quarter", "month"]
     dated = lookup(facts.select(_date_id(), "customer_id", "amount"), dim_date, "date_id", "inner")
-    # A rollup copies its input once per level, so it is given customers' months, not orders.
-    customer_months = dated.groupBy(*periods, "customer_id").agg(_total_amount(), _order_count())
-    level = F.get(F.lit(["month", "quarter", "year", "all"]), F.bit_count(F.grouping_id()))
-    totals = customer_months.rollup(*periods).agg(
-        level.alias("level"),
+    customer_months = dated.groupBy("customer_id", *periods).agg(_total_amount(), _order_count())
+
+    # A customer counts for a period in the first month that they bought in it. That makes the
+    # distinct counts additive, so the rollup runs over months instead of customers.
+    by_month = Window.partitionBy("customer_id").orderBy(*periods)
+    firsts = {}
+    for depth, level in enumerate(levels):
+        period = F.struct("customer_id", *periods[:depth])
+        firsts[f"new_in_{level}"] = (~period.eqNullSafe(F.lag(period).over(by_month))).cast("int")
+    months = (
+        customer_months.withColumns(firsts)
+        .groupBy(*periods)
+        .agg(*_sums("total_amount", "order_count", *firsts))
+    )
+
+    depth = len(periods) - F.bit_count(F.grouping_id())
+    totals = months.rollup(*periods).agg(
+        F.get(F.lit(levels), depth).alias("level"),
         *_sums("total_amount", "order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.get(F.array(*(F.sum(name) for name in firsts)), depth).alias("customer_count"),
     )
     return totals.select("level", *periods, "total_amount", "order_count", "customer_count")
 
@@ -103,20 +116,14 @@ def daily_trend(facts: DataFrame) -> DataFrame:
 
     The windows run over one row per calendar day.
     """
-    day = F.col("order_date")
+    day, measures = F.col("order_date"), ("order_count", "total_amount")
     next_day = F.lead(day).over(Window.orderBy(day))
     until_next = F.sequence(day, F.coalesce(F.date_sub(next_day, 1), day))
     sales_days = facts.groupBy(day).agg(_order_count(), _total_amount())
     calendar = (
         sales_days.withColumn("until_next", until_next)
-        .select("order_count", "total_amount", F.posexplode("until_next").alias("gap", "order_date"))
-        .select(
-            day,
-            *(
-                F.when(F.col("gap") == 0, F.col(name)).otherwise(0).alias(name)
-                for name in ("order_count", "total_amount")
-            ),
-        )
+        .select(*measures, F.posexplode("until_next").alias("gap", "order_date"))
+        .select(day, *(F.when(F.col("gap") == 0, F.col(m)).otherwise(0).alias(m) for m in measures))
     )
     trailing_week = Window.orderBy(day).rowsBetween(1 - _TRAILING_DAYS, Window.currentRow)
     month_so_far = Window.partitionBy(F.trunc(day, "month")).orderBy(day)

@@ -45,6 +45,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether Spark's size statistics put ``rows`` within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit
+
+
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`materialize` rows that are derived from a large input; leave others to be recomputed.
+
+    The planner takes a filter or an aggregate to be about as large as its input until it is stored.
+    """
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderhouse.functions.csv_text import ends_in_quotes
-from orderhouse.runtime import materialize
+from orderhouse.runtime import materialize, materialize_if_large
 
 _BLOCK = ("file_path", "block_start")
 
@@ -21,7 +21,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     line breaks inside quoted fields are kept as they are.
     """
     lines = materialize(_scan_blocks(spark, location), "csv-lines")
-    lines = lines.join(_block_starts(lines), list(_BLOCK))
+    lines = lines.join(materialize_if_large(_block_starts(lines), "csv-blocks"), list(_BLOCK))
     starts_quoted = F.col("block_starts_quoted")
     numbered = lines.select(
         "file_id",

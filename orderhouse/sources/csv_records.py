@@ -12,6 +12,7 @@ from orderhouse.functions.cells import is_filled
 from orderhouse.functions.csv_text import split_fields, unquote, without_byte_order_mark
 from orderhouse.operators.columns import compute_once
 from orderhouse.operators.skew import lookup
+from orderhouse.runtime import materialize_if_large
 from orderhouse.schemas import ORDER_COLUMNS
 
 
@@ -33,6 +34,7 @@ def bind_records(records: DataFrame) -> DataFrame:
         F.array_size(names).alias("header_fields"),
         F.when(_names_each_column_once(names), positions).alias("positions"),
     )
+    layouts = materialize_if_large(layouts, "csv-layouts")
     body = lookup(records.where(F.col("record_no") > 1), layouts, "file_id")
 
     expected, found = F.col("header_fields"), F.array_size(fields)

@@ -9,7 +9,13 @@ from orderhouse.plans.change_log import latest_changes
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.plans.watermarks import get_watermark
 from orderhouse.runtime import scratch_folder
-from orderhouse.schemas import DIM_PRODUCT, FACT_ORDERS, ORDER_COLUMNS, STAGED_ORDERS
+from orderhouse.schemas import (
+    DIM_PRODUCT,
+    FACT_ORDERS,
+    JOB_WATERMARKS,
+    ORDER_COLUMNS,
+    STAGED_ORDERS,
+)
 from orderhouse.sources import csv_files, csv_records
 from orderhouse.sources.archive import archive_by_month, control_totals
 from orderhouse.sources.csv_blocks import read_records
@@ -58,7 +64,7 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the feed rows after the stored watermark, and store those with no readable date."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = Warehouse.working_copy(spark, data_dir, JOB_WATERMARKS)
     raw = csv_files.read_raw_orders(spark, export_as_csv(spark, data_dir, "order_feed"))
     undated = warehouse.publish("undated_rows", csv_files.undated_rows(raw))
     logger.info("Set %d rows without a readable date aside in %s", undated.count(), warehouse.root)

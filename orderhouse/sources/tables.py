@@ -5,8 +5,8 @@ would dominate a load. So every write goes to a new numbered folder, which count
 put its ``_SUCCESS`` file there::
 
     fact_orders/
-        00000001-full-3f9c21aa/           all rows
-        00000002-changes-at7-90b1d4e2/    one batch of new and changed rows
+        00000001-full-3f9c21aa07d5/           all rows
+        00000002-changes-at7-90b1d4e25c68/    one batch of new and changed rows
 
 A read lays the later batches over the last full folder. A write that fails leaves the table as it
 was, and a DataFrame that was read earlier stays valid. A table has one writer at a time. Nothing
@@ -20,11 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.operators.merge import latest_per_key
 from orderhouse.schemas import LONG, TableSpec, schema_of
 from orderhouse.sources.files import Folder
 
-_FOLDER_NAME = re.compile(r"(\d+)-(empty|adopted|full|compacted|changes)(?:-at(\d+))?-[0-9a-f]+")
+_FOLDER_NAME = re.compile(
+    r"(\d+)-(empty|adopted|full|compacted|changes)(?:-at(\d+))?(?:-in(\d+))?-[0-9a-f]+"
+)
 _FINISHED = "_SUCCESS"
 _ADOPTED_PATH = "_ADOPTED_PATH"
 
@@ -43,6 +44,15 @@ class _Write:
     version: int
     kind: str
     position: int | None
+    buckets: int | None
+
+    @property
+    def catalog_name(self) -> str:
+        return "orderhouse_" + self.name.replace("-", "_")
+
+
+def _number(digits: str | None) -> int | None:
+    return None if digits is None else int(digits)
 
 
 class StoredTable:
@@ -51,11 +61,17 @@ class StoredTable:
     A write can record a *position*: how far into its source it brings the table, such as a
     stream's batch number. It is stored in the same step as the rows, so a job that is run again
     can tell exactly what it has already applied.
+
+    Args:
+        buckets: Bucket full folders by key, so that laying batches over them shuffles only the
+            batches. This is for tables whose changed keys are too many to broadcast. Spark knows
+            buckets only through its catalog, so each such folder is registered there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: int | None = None):
         self.spark = spark
         self.spec = spec
+        self._buckets = buckets
         self._folder = Folder(spark, path)
 
     @classmethod
@@ -89,7 +105,7 @@ class StoredTable:
         base, batches = self._live_writes(version)
         rows = self._read_base(base)
         if batches:
-            rows = self._overlay(rows, self._read_batches(batches))
+            rows = self._overlay(rows, batches)
         return rows.select(*(self.spec.stored_schema if lineage else self.spec.schema).names)
 
     def changes_since(self, version: int | None) -> DataFrame | None:
@@ -109,7 +125,7 @@ class StoredTable:
         batches = [write for write in later if write.kind == "changes"]
         rows = self._read_batches(batches)
         if self.spec.key and len(batches) > 1:
-            rows = self._latest(rows)
+            rows = self._without_outranked(rows)
         return rows.select(*self.spec.columns)
 
     def create(self) -> None:
@@ -170,24 +186,42 @@ class StoredTable:
         base_bytes = Folder(self.spark, self._data_path(base)).size() if base else 0
         return burden > base_bytes * _COMPACT_ABOVE_SHARE
 
-    def _overlay(self, base: DataFrame, batches: DataFrame) -> DataFrame:
+    def _overlay(self, base: DataFrame, batches: list[_Write]) -> DataFrame:
         key = list(self.spec.key)
         base = base.withColumn("_version", F.lit(0).cast(LONG))
+        changed = self._read_batches(batches)
         if not key:
-            return base.unionByName(batches)
-        changed_keys = batches.select(*key)
+            return base.unionByName(changed)
+        untouched = base.join(changed.select(*key), key, "left_anti")
         if self.spec.precedence:
-            batches = batches.unionByName(base.join(changed_keys, key, "left_semi"))
-        return base.join(changed_keys, key, "left_anti").unionByName(self._latest(batches))
+            changed = changed.unionByName(base.join(changed.select(*key), key, "left_semi"))
+        if self.spec.precedence or len(batches) > 1:
+            changed = self._without_outranked(changed)
+        return untouched.unionByName(changed)
+
+    def _without_outranked(self, rows: DataFrame) -> DataFrame:
+        """Keep each key's winning row. A key has at most one row per folder, so none is hot.
 
-    def _latest(self, batches: DataFrame) -> DataFrame:
-        return latest_per_key(batches, self.spec.key, [*self.spec.precedence, "_version"])
+        Unlike an aggregate, an anti join lets a reader's filters and columns reach the scan.
+        """
+        key, rank = self.spec.key, F.struct(*self.spec.precedence, "_version")
+        rivals = rows.select(*key, rank).toDF(*(f"_rival_{name}" for name in (*key, "rank")))
+        same_key = [F.col(name) == F.col(f"_rival_{name}") for name in key]
+        return rows.join(rivals, [*same_key, F.col("_rival_rank") > rank], "left_anti")
 
     def _read_base(self, base: _Write | None) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.stored_schema)
+        schema = self.spec.stored_schema
         if base is None or base.kind == "empty":
-            return reader.parquet().limit(0)
-        return reader.parquet(self._data_path(base))
+            return self.spark.read.schema(schema).parquet().limit(0)
+        if not base.buckets:
+            return self.spark.read.schema(schema).parquet(self._data_path(base))
+        location = self._path(base).replace("'", r"\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {base.catalog_name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(self.spec.key)}) INTO {base.buckets} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        return self.spark.table(base.catalog_name)
 
     def _read_batches(self, batches: list[_Write]) -> DataFrame:
         reader = self.spark.read.schema(schema_of(self.spec.stored_schema, _version=LONG))
@@ -207,17 +241,24 @@ class StoredTable:
         return rows.select(*columns)
 
     def _save(self, rows: DataFrame, write: _Write) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if write.buckets:
+            rows = rows.repartition(write.buckets, *self.spec.key)
+        writer = rows.write.format("parquet").option("path", self._path(write))
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if self.spec.partition_by and write.kind != "changes":
             writer = writer.partitionBy(*self.spec.partition_by)
-        writer.parquet(self._path(write))
+        if write.buckets:
+            writer.bucketBy(write.buckets, *self.spec.key).saveAsTable(write.catalog_name)
+        else:
+            writer.save()
 
     def _next_write(self, kind: str, position: int | None = None) -> _Write:
         """Name the next folder. Its random ending keeps it clear of an attempt that failed."""
         version = self.version + 1
-        reached = "" if position is None else f"-at{position}"
-        name = f"{version:08d}-{kind}{reached}-{uuid.uuid4().hex[:8]}"
-        return _Write(name, version, kind, position)
+        buckets = self._buckets if kind in ("full", "compacted") else None
+        notes = "".join(f"-{k}{n}" for k, n in (("at", position), ("in", buckets)) if n is not None)
+        name = f"{version:08d}-{kind}{notes}-{uuid.uuid4().hex[:12]}"
+        return _Write(name, version, kind, position, buckets)
 
     def _live_writes(self, version: int | None = None) -> tuple[_Write | None, list[_Write]]:
         """The last full write up to ``version``, and the batches that followed it."""
@@ -235,8 +276,8 @@ class StoredTable:
 
     @staticmethod
     def _parse(names: list[str]) -> list[_Write]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return [_Write(m[0], int(m[1]), m[2], int(m[3]) if m[3] else None) for m in matches]
+        found = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        return [_Write(m[0], int(m[1]), m[2], _number(m[3]), _number(m[4])) for m in found]
 
     def _path(self, write: _Write) -> str:
         return f"{self._folder.path}/{write.name}"

@@ -72,13 +72,14 @@ def keep_current_orders(
     The table ranks an order's rows by update time, so a late change displaces no newer one and a
     micro-batch is written without reading what is stored.
     """
+    current = warehouse.table(CURRENT_ORDERS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         screened = rules.screen(batch)
         run_together(
             warehouse.spark,
             lambda: set_changes_aside(warehouse, screened.rejected),
-            lambda: warehouse.table(CURRENT_ORDERS).upsert(latest_changes(screened.valid), batch_id),
+            lambda: current.upsert(latest_changes(screened.valid), batch_id),
         )
 
     return start_stream(changes, warehouse, "current_orders", merge, every)

@@ -43,7 +43,7 @@ def read_deliveries(
     return spark.readStream.schema(schema).options(**READ_OPTIONS, multiLine=True).csv(inbox)
 
 
-def load_deliveries(
+def load_arrivals(
     deliveries: DataFrame,
     warehouse: Warehouse,
     rules: RowRules = STANDARD_RULES,
@@ -69,7 +69,7 @@ def load_deliveries(
             accepted = without_refused(screened.valid, failures, "delivery_date")
             store_orders(warehouse, latest_per_key(accepted, ["order_id"], ["delivery_date"]))
 
-    return start_stream(deliveries, warehouse, "load_deliveries", load, every)
+    return start_stream(deliveries, warehouse, "load_arrivals", load, every)
 
 
 def quarantine_rows(

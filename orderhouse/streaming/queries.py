@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.runtime import scratch_folder
-from orderhouse.schemas import FEED_SCHEMA, TableSpec
+from orderhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, FEED_SCHEMA, TableSpec
 from orderhouse.sources.files import Folder
 from orderhouse.sources.snapshot import export_deliveries, read_table
 from orderhouse.streaming import changes, deliveries, settlement
@@ -27,7 +27,7 @@ def streaming_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start() -> StreamingQuery:
         arriving = deliveries.read_deliveries(spark, inbox.path, FEED_SCHEMA)
-        return deliveries.load_deliveries(arriving, warehouse)
+        return deliveries.load_arrivals(arriving, warehouse)
 
     replay_folders(export_deliveries(spark, data_dir), inbox, start, runs=2)
     return warehouse.facts.read()
@@ -35,49 +35,49 @@ def streaming_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving feed rows to a valid and a rejected table, and return the running counts."""
-    job, table = deliveries.quarantine_rows, deliveries.OUTCOME_COUNTS
-    return _replay(spark, data_dir, "order_feed", job, table)
+    feed = read_table(spark, data_dir, "order_feed")
+    return _replay(feed, deliveries.quarantine_rows, deliveries.OUTCOME_COUNTS)
 
 
 def streaming_monthly_sales_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly completed sales current as the export's files arrive."""
-    job, table = deliveries.total_completed_sales, deliveries.COMPLETED_SALES
-    return _replay(spark, data_dir, "order_export", job, table)
+    export = read_table(spark, data_dir, "order_export")
+    return _replay(export, deliveries.total_completed_sales, deliveries.COMPLETED_SALES)
 
 
 def streaming_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current orders from the change stream."""
-    job, table = changes.keep_current_orders, changes.CURRENT_ORDERS
-    return _replay(spark, data_dir, "order_changes", job, table)
+    return _replay(_log(spark, data_dir), changes.keep_current_orders, changes.CURRENT_ORDERS)
 
 
 def streaming_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the status report current as orders change."""
-    job, table = changes.total_statuses, changes.STATUS_TOTALS
-    return _replay(spark, data_dir, "order_changes", job, table)
+    return _replay(_log(spark, data_dir), changes.total_statuses, changes.STATUS_TOTALS)
 
 
 def streaming_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the changes of each hour of update time from the change stream."""
-    job, table = changes.count_hourly_changes, changes.HOURLY_COUNTS
-    return _replay(spark, data_dir, "order_changes", job, table)
+    return _replay(_log(spark, data_dir), changes.count_hourly_changes, changes.HOURLY_COUNTS)
 
 
 def streaming_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich arriving changes with stored names and their difference from the list price."""
-    job, table = changes.enrich_changes, changes.ENRICHED_CHANGES
-    return _replay(spark, data_dir, "order_changes", job, table)
+    stored = Warehouse.working_copy(spark, data_dir, DIM_CUSTOMER, DIM_PRODUCT)
+    return _replay(_log(spark, data_dir), changes.enrich_changes, changes.ENRICHED_CHANGES, stored)
 
 
 def streaming_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each pending order in the change stream until it is completed or cancelled."""
-    job, table = settlement.track_settlements, settlement.SETTLEMENTS
-    return _replay(spark, data_dir, "order_changes", job, table)
+    return _replay(_log(spark, data_dir), settlement.track_settlements, settlement.SETTLEMENTS)
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "order_changes")
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, source: str, job: _Job, result: TableSpec
+    rows: DataFrame, job: _Job, result: TableSpec, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    warehouse = Warehouse.working_copy(spark, data_dir)
-    replay_rows(read_table(spark, data_dir, source), lambda stream: job(stream, warehouse))
+    warehouse = warehouse or Warehouse.scratch(rows.sparkSession)
+    replay_rows(rows, lambda stream: job(stream, warehouse))
     return warehouse.table(result).read()
