@@ -1,16 +1,18 @@
 """The few folder operations that jobs need, on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark import SparkContext
 
 
 class Folder:
     """A folder on the file system that its path names, such as HDFS, S3 or the local disk."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
+    def __init__(self, context: SparkContext, path: str):
+        self._jvm = context._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(path)
-        self._file_system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._file_system = root.getFileSystem(context._jsc.hadoopConfiguration())
         self.path = self._file_system.makeQualified(root).toString()
 
     def folders(self, holding: str = "") -> list[str]:
@@ -27,6 +29,14 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._child(""))
 
+    def new_subfolder(self, prefix: str, remove_at_exit: bool) -> str:
+        """Make a subfolder with a name that nothing else has, and return its path."""
+        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(made)
+        if remove_at_exit:
+            self._file_system.deleteOnExit(made)
+        return made.toString()
+
     def move(self, name: str, target: "Folder") -> None:
         """Move the entry ``name`` into ``target``, where it appears whole or not at all."""
         if not self._file_system.rename(self._child(name), target._child(name)):

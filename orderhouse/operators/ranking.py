@@ -19,8 +19,8 @@ def rank_descending(rows: DataFrame, by: str, name: str) -> DataFrame:
     value = F.col(by)
     cut_count = min(2 * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
     shares = [step / cut_count for step in range(cut_count + 1)]
-    quantiles = rows.approxQuantile(by, shares, relativeError=0.1 / cut_count)
-    cuts = _long_array(sorted({int(quantile) for quantile in quantiles}, reverse=True))
+    (quantiles,) = rows.agg(F.percentile_approx(value, shares, accuracy=10 * cut_count)).first()
+    cuts = _long_array(sorted(set(quantiles or []), reverse=True))
 
     is_cut = F.get(cuts, F.col("_cuts_above")).eqNullSafe(value)
     ranged = rows.withColumn("_cuts_above", _count_greater(cuts, value)).withColumns(

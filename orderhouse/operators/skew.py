@@ -16,7 +16,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = _MIN_HOT_ROWS) -> list:
+def hot_keys(rows: DataFrame, key: str) -> list:
     """Find the non-null values of ``key`` that would overload the task that receives them.
 
     A key is hot from half a task's fair share of the rows on. One pass with a frequent-items
@@ -26,7 +26,7 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = _MIN_HOT_ROWS) -> list:
     share = max(_MIN_HOT_SHARE, 0.5 / shuffle_partitions(rows.sparkSession))
     frequent = frequent_items(F.col(key), min_share=share, error=share / 2)
     row_count, candidates = rows.agg(F.count("*"), frequent).first()
-    threshold = max(min_rows, share * row_count)
+    threshold = max(_MIN_HOT_ROWS, share * row_count)
     return [value for value, count in candidates if value is not None and count >= threshold]
 
 

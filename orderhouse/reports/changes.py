@@ -12,18 +12,14 @@ from orderhouse.schemas import CHANGE_ORDER
 _MICROS_PER_SECOND = 1_000_000
 
 
-def transition_summary(changes: DataFrame, busy_orders: list[str] | None = None) -> DataFrame:
+def transition_summary(changes: DataFrame) -> DataFrame:
     """Per pair of statuses: how often orders moved from one to the other, and how long it took.
 
     An order's consecutive changes with one status are a *stay*. A transition lasts from the start
-    of one stay to the start of the next.
-
-    Args:
-        busy_orders: Orders with too many changes for one task. They are found if not given.
+    of one stay to the start of the next. Orders with too many changes for one task are sliced.
     """
     events = changes.where(F.isnotnull("status")).select("order_id", *CHANGE_ORDER, "status")
-    if busy_orders is None:
-        busy_orders = hot_keys(events, "order_id")
+    busy_orders = hot_keys(events, "order_id")
     is_busy = F.col("order_id").isin(busy_orders)
     stays = _stays(events.where(~is_busy), "order_id")
     if busy_orders:

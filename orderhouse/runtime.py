@@ -1,7 +1,5 @@
 """What jobs need from their Spark session: shared scratch space, caching and concurrent writes."""
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -10,29 +8,34 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderhouse.folders import Folder
+
+_CLEAN_UP = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``.
 
-    A session on a single machine may leave that setting out; it then gets a temporary folder
-    that goes away with the process.
+    Like Spark's own checkpoints, scratch folders outlive the application unless it has Spark's
+    ``cleanCheckpoints`` setting on. A session on a single machine may leave the folder unset; it
+    then gets a temporary one that goes away with the process.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = _temporary_folder()
-    return f"{shared.rstrip('/')}/orderhouse/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch_root(spark.sparkContext, shared)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @cache
-def _temporary_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="orderhouse-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file:{folder}"
+def _scratch_root(context: SparkContext, shared: str | None) -> str:
+    if shared:
+        clean_up = context.getConf().get(_CLEAN_UP, "false").lower() == "true"
+        return Folder(context, shared).new_subfolder("orderhouse", remove_at_exit=clean_up)
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    local = Folder(context, f"file:{tempfile.gettempdir()}")
+    return local.new_subfolder("orderhouse", remove_at_exit=True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

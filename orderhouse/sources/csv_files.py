@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.functions.cells import parse_cell, parse_date
+from orderhouse.quality.rules import Refused
 from orderhouse.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 
 # Spark's defaults escape quotes with a backslash and trust the position of a column over its name.
@@ -41,12 +42,12 @@ def read_raw_orders(spark: SparkSession, location: str, multiline: bool = True)
     The columns may come in any order, and further ones are kept. Empty cells are null.
 
     Raises:
-        ValueError: The header lacks or repeats an order column.
+        Refused: The header lacks or repeats an order column.
     """
     raw = spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(location)
     missing = [name for name in ORDER_COLUMNS if name not in raw.columns]
     if missing:
-        raise ValueError(f"The header in {location} lacks or repeats: {', '.join(missing)}")
+        raise Refused(f"The header in {location} lacks or repeats: {', '.join(missing)}")
     return raw
 
 

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse import schemas
+from orderhouse.folders import Folder
 from orderhouse.runtime import scratch_folder
 from orderhouse.sources.csv_files import write_csv
-from orderhouse.sources.files import Folder
 
 # Where the ready-made queries draw the line between older and recent orders.
 CUTOFF_DATE = date(2023, 1, 1)
@@ -49,4 +49,4 @@ def export_deliveries(spark: SparkSession, data_dir: str) -> Folder:
     """Write the feed to scratch space as CSV, in one ``delivery_date=...`` folder per delivery."""
     location = scratch_folder(spark, "deliveries")
     write_csv(read_table(spark, data_dir, "order_feed"), location, partition_by=["delivery_date"])
-    return Folder(spark, location)
+    return Folder(spark.sparkContext, location)

@@ -19,9 +19,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from orderhouse.folders import Folder
 from orderhouse.schemas import LONG, TableSpec, schema_of
-from orderhouse.sources.files import Folder
 
 _FOLDER_NAME = re.compile(
     r"(\d+)-(empty|adopted|full|compacted|changes)(?:-at(\d+))?(?:-in(\d+))?-[0-9a-f]+"
@@ -72,7 +73,7 @@ class StoredTable:
         self.spark = spark
         self.spec = spec
         self._buckets = buckets
-        self._folder = Folder(spark, path)
+        self._folder = Folder(spark.sparkContext, path)
 
     @classmethod
     def without_key(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -135,8 +136,8 @@ class StoredTable:
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
-        write = self._next_write("adopted")
-        self._folder.write_text(f"{write.name}/{_ADOPTED_PATH}", Folder(self.spark, path).path)
+        write, adopted = self._next_write("adopted"), Folder(self.spark.sparkContext, path)
+        self._folder.write_text(f"{write.name}/{_ADOPTED_PATH}", adopted.path)
         self._folder.write_text(f"{write.name}/{_FINISHED}", "")
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
@@ -158,8 +159,9 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold the batches into one full folder, after which a read is a plain Parquet scan."""
-        _, batches = self._live_writes()
-        if batches:
+        base, batches = self._live_writes()
+        is_plain = not batches or (len(batches) == 1 and not base and not self._buckets)
+        if not is_plain:
             self._save(self.read(lineage=True), self._next_write("compacted", self.position))
 
     def obsolete_paths(self) -> list[str]:
@@ -183,7 +185,7 @@ class StoredTable:
             burden += sum(self._folder.size(batch.name) for batch in batches)
         if len(batches) < 2 or burden <= _COMPACT_ABOVE_BYTES:
             return False
-        base_bytes = Folder(self.spark, self._data_path(base)).size() if base else 0
+        base_bytes = Folder(self.spark.sparkContext, self._data_path(base)).size() if base else 0
         return burden > base_bytes * _COMPACT_ABOVE_SHARE
 
     def _overlay(self, base: DataFrame, batches: list[_Write]) -> DataFrame:
@@ -211,8 +213,8 @@ class StoredTable:
 
     def _read_base(self, base: _Write | None) -> DataFrame:
         schema = self.spec.stored_schema
-        if base is None or base.kind == "empty":
-            return self.spark.read.schema(schema).parquet().limit(0)
+        if base is None:
+            return self._no_rows(schema)
         if not base.buckets:
             return self.spark.read.schema(schema).parquet(self._data_path(base))
         location = self._path(base).replace("'", r"\'")
@@ -224,8 +226,14 @@ class StoredTable:
         return self.spark.table(base.catalog_name)
 
     def _read_batches(self, batches: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(schema_of(self.spec.stored_schema, _version=LONG))
-        return reader.parquet(*(self._path(batch) for batch in batches))
+        schema = schema_of(self.spec.stored_schema, _version=LONG)
+        if not batches:
+            return self._no_rows(schema)
+        return self.spark.read.schema(schema).parquet(*(self._path(batch) for batch in batches))
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Select the stored columns. Parquet would accept wrong types and fail only on reading."""
@@ -261,15 +269,19 @@ class StoredTable:
         return _Write(name, version, kind, position, buckets)
 
     def _live_writes(self, version: int | None = None) -> tuple[_Write | None, list[_Write]]:
-        """The last full write up to ``version``, and the batches that followed it."""
-        writes = [write for write in self._writes() if version is None or write.version <= version]
-        base = next((write for write in reversed(writes) if write.kind != "changes"), None)
-        start = base.version if base else 0
-        batches = [write for write in writes if write.version > start]
-        wanted = version if version is not None else writes[-1].version if writes else 0
-        if start + len(batches) != wanted:
-            raise FileNotFoundError(f"Version {wanted} of {self._folder.path} is incomplete")
-        return base, batches
+        """The last full write up to ``version`` if it has files, and the batches that followed."""
+        writes = self._writes()
+        if version is None:
+            version = writes[-1].version if writes else 0
+        base, batches = None, []
+        for write in (write for write in writes if write.version <= version):
+            if write.kind == "changes":
+                batches.append(write)
+            else:
+                base, batches = write, []
+        if (base.version if base else 0) + len(batches) != version:
+            raise FileNotFoundError(f"Version {version} of {self._folder.path} is incomplete")
+        return (base if base and base.kind != "empty" else None), batches
 
     def _writes(self) -> list[_Write]:
         return self._parse(self._folder.folders(holding=_FINISHED))

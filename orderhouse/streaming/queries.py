@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderhouse.folders import Folder
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.runtime import scratch_folder
 from orderhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, FEED_SCHEMA, TableSpec
-from orderhouse.sources.files import Folder
 from orderhouse.sources.snapshot import export_deliveries, read_table
 from orderhouse.streaming import changes, deliveries, settlement
 from orderhouse.streaming.replay import replay_folders, replay_rows
@@ -23,7 +23,7 @@ _Job = Callable[[DataFrame, Warehouse], StreamingQuery]
 def streaming_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV deliveries into an empty warehouse, late rows too, and return its facts."""
     warehouse = Warehouse.scratch(spark)
-    inbox = Folder(spark, scratch_folder(spark, "inbox"))
+    inbox = Folder(spark.sparkContext, scratch_folder(spark, "inbox"))
 
     def start() -> StreamingQuery:
         arriving = deliveries.read_deliveries(spark, inbox.path, FEED_SCHEMA)

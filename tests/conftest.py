@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Darwin")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -40,15 +42,19 @@ def configure(spark):
     earlier = {}
 
     def change(name, value):
-        earlier.setdefault(name, spark.conf.get(name))
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
-def no_broadcast(configure):
-    """Make every table count as too large to broadcast."""
+def as_if_large(configure, monkeypatch):
+    """Take the paths meant for big data: nothing is broadcast, and a few rows make a key hot."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("orderhouse.operators.skew._MIN_HOT_ROWS", 2)
