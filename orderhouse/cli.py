@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderhouse.catalog import QUERIES
 from orderhouse.plans import loads
 from orderhouse.plans.change_log import load_changes
+from orderhouse.plans.database_copy import export_star, import_tables
 from orderhouse.plans.recurring import load_deliveries
 from orderhouse.plans.star import refresh_star
 from orderhouse.plans.warehouse import Warehouse
@@ -23,6 +25,7 @@ from orderhouse.reports import star as star_reports
 from orderhouse.schemas import CHANGE_SCHEMA, PRODUCT_IDS
 from orderhouse.sources import csv_files, synthetic
 from orderhouse.sources.csv_blocks import read_records
+from orderhouse.sources.jdbc import Database
 from orderhouse.sources.snapshot import STORED_TABLES
 from orderhouse.streaming.deliveries import load_arrivals, read_deliveries
 
@@ -116,6 +119,16 @@ def _compact(spark: SparkSession, options: _Options) -> None:
             print(path)
 
 
+def _export_database(spark: SparkSession, options: _Options) -> None:
+    """Bring a relational database's copy of the star schema up to date."""
+    export_star(_warehouse(spark, options), _database(spark), options.name)
+
+
+def _import_database(spark: SparkSession, options: _Options) -> None:
+    """Replace the warehouse's tables with those in a relational database."""
+    import_tables(_warehouse(spark, options), _database(spark), dict(options.table or []))
+
+
 def _report(spark: SparkSession, options: _Options) -> None:
     """Report the sales of all statuses from the star schema."""
     _deliver(_STAR_REPORTS[options.by](_warehouse(spark, options)), options)
@@ -147,6 +160,13 @@ def _warehouse(spark: SparkSession, options: _Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.buckets)
 
 
+def _database(spark: SparkSession) -> Database:
+    """The address comes from the environment, since it usually holds a password."""
+    if "DATABASE_URL" not in os.environ:
+        raise SystemExit("Set DATABASE_URL to the database's JDBC address.")
+    return Database(spark, os.environ["DATABASE_URL"])
+
+
 def _deliver(result: DataFrame, options: _Options) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -186,6 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     watermark = command("watermark", _watermark, stored, job)
     watermark.add_argument("--set", type=date.fromisoformat, metavar="DATE")
     command("compact", _compact, stored)
+    export = command("export-database", _export_database, stored)
+    export.add_argument("--name", default="database", help="tells several databases apart")
+    takeover = command("import-database", _import_database, stored)
+    takeover.add_argument("--table", nargs=2, action="append", metavar=("OURS", "THEIRS"))
     command("report", _report, stored, output).add_argument("by", choices=_STAR_REPORTS)
     report_files = command("report-files", _report_files, located, output)
     report_files.add_argument("by", choices=_FILE_REPORTS)

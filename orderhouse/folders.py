@@ -26,6 +26,9 @@ class Folder:
         """The bytes of all files in this folder, or in the entry ``name``."""
         return self._file_system.getContentSummary(self._child(name)).getLength()
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._child(""))
+
     def create(self) -> None:
         self._file_system.mkdirs(self._child(""))
 

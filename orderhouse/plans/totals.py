@@ -1,8 +1,11 @@
 """Stored totals that follow a changing table by adding differences instead of recounting."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.functions.logic import all_of
 from orderhouse.functions.orders import order_month
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.schemas import INT, LONG, TableSpec, schema_of
@@ -15,22 +18,40 @@ MONTHLY_TOTALS = TableSpec(
 )
 
 
-def add_to_totals(table: StoredTable, differences: DataFrame, position: int) -> None:
+def add_to_totals(totals: StoredTable, differences: DataFrame, position: int) -> None:
     """Add ``differences`` to the table's other columns by key, once for each ``position``.
 
     The table is rewritten, so it should have far fewer rows than what it sums up. A key whose
     totals all return to zero is dropped.
     """
-    if table.has_reached(position):
-        return
-    measures = [name for name in table.spec.columns if name not in table.spec.key]
-    totals = (
-        table.read()
-        .unionByName(differences)
-        .groupBy(*table.spec.key)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
-    table.replace(totals.where(F.exists(F.array(*measures), lambda total: total != 0)), position)
+    if not totals.has_reached(position):
+        totals.replace(_summed(totals.spec, totals.read().unionByName(differences)), position)
+
+
+def follow_table(
+    totals: StoredTable,
+    source: StoredTable,
+    differences: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Bring ``totals`` in step with ``source``, however many writes behind it is.
+
+    Args:
+        differences: Given the rows of ``source`` that the totals already count and those written
+            since, returns what to add. Where that is unknown, everything is counted anew.
+    """
+    counted, version = totals.position, source.version
+    changed = source.changes_since(counted)
+    if changed is None:
+        rows = source.read()
+        totals.replace(_summed(totals.spec, differences(rows.limit(0), rows)), version)
+    else:
+        add_to_totals(totals, differences(source.read(version=counted), changed), version)
+
+
+def _summed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    measures = [name for name in spec.columns if name not in spec.key]
+    sums = rows.groupBy(*spec.key).agg(*(F.sum(name).alias(name) for name in measures))
+    return sums.where(~all_of(F.col(name) == 0 for name in measures))
 
 
 def refresh_monthly_totals(warehouse: Warehouse) -> DataFrame:

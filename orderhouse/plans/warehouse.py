@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse import schemas
+from orderhouse.folders import Folder
 from orderhouse.runtime import scratch_folder
 from orderhouse.schemas import TableSpec
 from orderhouse.sources.snapshot import STORED_TABLES, table_path
@@ -39,11 +40,13 @@ class Warehouse:
     def working_copy(cls, spark: SparkSession, data_dir: str, *tables: TableSpec) -> "Warehouse":
         """A scratch warehouse that starts from a snapshot's stored tables and never changes them.
 
-        If ``tables`` are named, the others start empty.
+        If ``tables`` are named, the others start empty, as do any that the snapshot lacks.
         """
         warehouse = cls.scratch(spark)
         for spec in tables or STORED_TABLES:
-            warehouse.table(spec).adopt(table_path(data_dir, spec.name))
+            original = Folder(spark.sparkContext, table_path(data_dir, spec.name))
+            if original.exists():
+                warehouse.table(spec).adopt(original.path)
         return warehouse
 
     def table(self, spec: TableSpec) -> StoredTable:

@@ -10,11 +10,10 @@ from pyspark.sql.types import StructType
 from orderhouse.operators.skew import lookup
 from orderhouse.quality.batches import repeated_order_ids
 from orderhouse.quality.rules import Refused, Rule, list_failures
-from orderhouse.runtime import materialize_if_large
+from orderhouse.runtime import materialize, materialize_if_large
 from orderhouse.schemas import ORDER_COLUMNS, ORDER_SCHEMA, PRODUCT_IDS, STATUSES
 
-# A rule about a table as a whole. It returns the table's failures as rows of order_id,
-# column_name, check_name and failure_case.
+# A rule about a table as a whole. It returns the table's failures as rows of FAILURE_SCHEMA.
 TableRule = Callable[[DataFrame], DataFrame]
 
 
@@ -115,6 +114,6 @@ def conflicting_products(orders: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
     )
-    variants = materialize_if_large(variants, "product-variants")
+    variants = materialize(variants, "product-variants")
     counts = variants.groupBy("product_id").agg(F.count("*").alias("variant_count"))
     return lookup(variants, counts.where(F.col("variant_count") > 1), "product_id", "inner")

@@ -146,6 +146,8 @@ CHANGE_SCHEMA = schema_of(schema_of(change_id=LONG, updated_at=TIMESTAMP), ORDER
 CHANGE_ORDER = ("updated_at", "change_id")
 # Unparsed CSV files. Newer files have greater ids, and record 1 is a file's header.
 RECORD_SCHEMA = schema_of(file_id=LONG, record_no=LONG, record_text=TEXT)
+# One failed check of one order, with the offending cell as text.
+FAILURE_SCHEMA = schema_of(order_id=TEXT, column_name=TEXT, check_name=TEXT, failure_case=TEXT)
 
 REJECTED_CHANGES = TableSpec(
     "rejected_changes",

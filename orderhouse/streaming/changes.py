@@ -8,10 +8,10 @@ from orderhouse.functions.orders import has_status, order_amount
 from orderhouse.functions.utc import utc_hour
 from orderhouse.operators.skew import lookup
 from orderhouse.plans.change_log import latest_changes, set_changes_aside
-from orderhouse.plans.totals import add_to_totals
+from orderhouse.plans.totals import follow_table
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.quality.rows import STANDARD_RULES, RowRules
-from orderhouse.runtime import cached, run_together
+from orderhouse.runtime import run_together
 from orderhouse.schemas import (
     CHANGE_ORDER,
     LONG,
@@ -40,7 +40,10 @@ STATUS_TOTALS = TableSpec(
     schema_of(status=TEXT, order_count=LONG, total_amount=LONG),
     key=("status",),
 )
-COUNTED_CHANGES = TableSpec("counted_changes", schema_of(change_id=LONG))
+SEEN_CHANGES = TableSpec(
+    "seen_changes",
+    schema_of(change_id=LONG, updated_at=TIMESTAMP, status=TEXT),
+)
 HOURLY_COUNTS = TableSpec(
     "hourly_counts",
     schema_of(hour_start=TIMESTAMP, change_count=LONG, completed_count=LONG, cancelled_count=LONG),
@@ -90,27 +93,29 @@ def total_statuses(
 ) -> StreamingQuery:
     """Keep ``STATUS_TOTALS`` current, moving each changed order out of its old status."""
     states, totals = warehouse.table(ORDER_STATES), warehouse.table(STATUS_TOTALS)
-    state = F.struct(*CHANGE_ORDER, "status", "amount")
 
     def restate(batch: DataFrame, batch_id: int) -> None:
         priced = batch.withColumn("amount", F.zeroifnull(order_amount()))
-        with cached(latest_changes(priced.select(*ORDER_STATES.columns))) as arrived:
-            known = states.read().join(arrived, "order_id", "left_semi")
-            moves = (
-                known.withColumn("was", state)
-                .unionByName(arrived, allowMissingColumns=True)
-                .groupBy("order_id")
-                .agg(F.max("was").alias("was"), F.max(state).alias("now"))
-            )
-            both = F.array(_share_of_totals(F.col("now"), +1), _share_of_totals(F.col("was"), -1))
-            # The totals go first: they need the states from before this batch, and on a second
-            # attempt they know whether they already have it.
-            add_to_totals(totals, moves.select(F.inline(both)), batch_id)
-            states.upsert(arrived, batch_id)
+        states.upsert(latest_changes(priced.select(*ORDER_STATES.columns)), batch_id)
+        follow_table(totals, states, _status_moves)
 
     return start_stream(changes, warehouse, "status_totals", restate, every)
 
 
+def _status_moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each arrived order leaves the state that it was known in and enters its latest one."""
+    state = F.struct(*CHANGE_ORDER, "status", "amount")
+    moves = (
+        known.join(arrived, "order_id", "left_semi")
+        .withColumn("was", state)
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(F.max("was").alias("was"), F.max(state).alias("now"))
+    )
+    both = F.array(_share_of_totals(F.col("now"), +1), _share_of_totals(F.col("was"), -1))
+    return moves.select(F.inline(both))
+
+
 def _share_of_totals(state: Column, sign: int) -> Column:
     return F.struct(
         state["status"].alias("status"),
@@ -123,28 +128,28 @@ def count_hourly_changes(
     changes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``HOURLY_COUNTS`` current, counting each change once in the UTC hour it was made."""
-    counted, hours = warehouse.table(COUNTED_CHANGES), warehouse.table(HOURLY_COUNTS)
-    counts = [
-        utc_hour("updated_at").alias("hour_start"),
-        F.lit(1).alias("change_count"),
-        *(
-            F.when(has_status(status), 1).otherwise(0).alias(f"{status}_count")
-            for status in ("completed", "cancelled")
-        ),
-    ]
+    seen, hours = warehouse.table(SEEN_CHANGES), warehouse.table(HOURLY_COUNTS)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*CHANGE_ORDER, "status").distinct()
-        # Ids grow with the log, so this bound lets the scan skip nearly all that were counted.
+        arrived = batch.select(*SEEN_CHANGES.columns).distinct()
+        # Ids grow with the log, so this bound lets the scan skip nearly all that were seen before.
         (oldest,) = batch.agg(F.min("change_id")).first()
-        recent = counted.read().where(F.col("change_id") >= oldest)
-        with cached(arrived.join(recent, "change_id", "left_anti")) as fresh:
-            add_to_totals(hours, fresh.select(*counts), batch_id)
-            counted.append(fresh, batch_id)
+        recent = seen.read().where(F.col("change_id") >= oldest)
+        seen.append(arrived.join(recent, "change_id", "left_anti"), batch_id)
+        follow_table(hours, seen, lambda _, fresh: _hourly_shares(fresh))
 
     return start_stream(changes, warehouse, "hourly_counts", count, every)
 
 
+def _hourly_shares(changes: DataFrame) -> DataFrame:
+    return changes.select(
+        utc_hour("updated_at").alias("hour_start"),
+        F.lit(1).alias("change_count"),
+        F.when(has_status("completed"), 1).otherwise(0).alias("completed_count"),
+        F.when(has_status("cancelled"), 1).otherwise(0).alias("cancelled_count"),
+    )
+
+
 def enrich_changes(
     changes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -160,8 +165,8 @@ def enrich_changes(
         enriched = (
             batch.select("change_id", "order_id", "customer_id", "product_id", "unit_price")
             .distinct()
-            .transform(lookup, customers, "customer_id")
-            .transform(lookup, products, "product_id")
+            .transform(lookup, customers, "customer_id", count_keys_in=batch)
+            .transform(lookup, products, "product_id", count_keys_in=batch)
             .withColumn("price_difference", F.col("unit_price").cast(LONG) - F.col("listed"))
         )
         warehouse.table(ENRICHED_CHANGES).upsert(enriched, batch_id)

@@ -13,17 +13,29 @@ from orderhouse.plans.warehouse import Warehouse
 from orderhouse.quality.batches import batch_failures, without_refused
 from orderhouse.quality.rows import STANDARD_RULES, RowRules
 from orderhouse.reports.orders import sales_by_month
-from orderhouse.runtime import cached, run_together
-from orderhouse.schemas import DATE, LONG, RAW_ORDER_SCHEMA, TEXT, TableSpec, schema_of
+from orderhouse.runtime import run_together
+from orderhouse.schemas import (
+    DATE,
+    FAILURE_SCHEMA,
+    INT,
+    LONG,
+    RAW_ORDER_SCHEMA,
+    TEXT,
+    TableSpec,
+    schema_of,
+)
 from orderhouse.sources.csv_files import READ_OPTIONS
 from orderhouse.streaming.runner import start_stream
 
 DELIVERY_SCHEMA = schema_of(RAW_ORDER_SCHEMA, delivery_date=DATE)
 
 STREAM_REJECTS = "stream_rejected_rows"
-REFUSED_DELIVERIES = "refused_deliveries"
 VALID_ROWS = "valid_rows"
 QUARANTINED_ROWS = "quarantined_rows"
+REFUSED_DELIVERIES = TableSpec(
+    "refused_deliveries",
+    schema_of(FAILURE_SCHEMA, delivery_date=DATE, batch_id=INT),
+)
 OUTCOME_COUNTS = TableSpec(
     "outcome_counts",
     schema_of(delivery_date=DATE, outcome=TEXT, row_count=LONG),
@@ -55,18 +67,18 @@ def load_arrivals(
     checked on its own; a refused one is logged with its failures and the stream goes on.
     """
     warehouse.create_tables()
+    refusals = warehouse.table(REFUSED_DELIVERIES)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with (
-            rules.screen(batch).cached() as screened,
-            cached(batch_failures(screened.valid, per=["delivery_date"])) as failures,
-        ):
+        with rules.screen(batch).cached() as screened:
+            failures = batch_failures(screened.valid, per=["delivery_date"])
             run_together(
                 warehouse.spark,
-                lambda: warehouse.append(REFUSED_DELIVERIES, failures, batch_id),
+                lambda: refusals.append(failures.withColumn("batch_id", F.lit(batch_id)), batch_id),
                 lambda: warehouse.append(STREAM_REJECTS, screened.rejected, batch_id),
             )
-            accepted = without_refused(screened.valid, failures, "delivery_date")
+            refused = refusals.read().where(F.col("batch_id") == batch_id)
+            accepted = without_refused(screened.valid, refused, "delivery_date")
             store_orders(warehouse, latest_per_key(accepted, ["order_id"], ["delivery_date"]))
 
     return start_stream(deliveries, warehouse, "load_arrivals", load, every)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderhouse.functions.orders import has_status
 from orderhouse.operators.skew import lookup
 from orderhouse.plans.warehouse import Warehouse
-from orderhouse.runtime import cached
+from orderhouse.runtime import materialize_if_large
 from orderhouse.schemas import CHANGE_ORDER, LONG, TEXT, TIMESTAMP, TableSpec, schema_of
 from orderhouse.streaming.runner import start_stream
 
@@ -35,35 +35,38 @@ def track_settlements(
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         closings.append(batch.where(has_status("completed") | has_status("cancelled")), batch_id)
-        with cached(_first_pending(batch, settlements.read(lineage=True))) as pending:
-            settlements.upsert(_with_settlement(pending, closings.read()), batch_id)
+        pending = _first_pending(batch, settlements.read(lineage=True))
+        pending = materialize_if_large(pending, "first-pending")
+        settlements.upsert(_with_settlement(pending, closings.read()), batch_id)
 
     return start_stream(changes, warehouse, "settlements", settle, every)
 
 
 def _first_pending(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The earliest ``pending`` change so far of each order in ``batch`` that has one."""
-    arrived = F.min(F.when(has_status("pending"), F.struct(*CHANGE_ORDER)))
-    known = F.struct(
-        F.col("pending_at").alias("updated_at"), F.col("pending_change_id").alias("change_id")
-    )
+    known = stored.join(batch.select("order_id").distinct(), "order_id", "left_semi")
     return (
-        batch.groupBy("order_id")
-        .agg(arrived.alias("arrived"))
-        .join(stored.select("order_id", known.alias("known")), "order_id", "left")
-        .select("order_id", F.least("arrived", "known").alias("pending"))
-        .where(F.isnotnull("pending"))
+        batch.where(has_status("pending"))
+        .select("order_id", *CHANGE_ORDER)
+        .union(known.select("order_id", "pending_at", "pending_change_id"))
+        .groupBy("order_id")
+        .agg(F.min(F.struct(*CHANGE_ORDER)).alias("pending"))
     )
 
 
 def _with_settlement(pending: DataFrame, closings: DataFrame) -> DataFrame:
-    settled = (
+    closing = F.struct(*CHANGE_ORDER, "status")
+    candidates = (
         lookup(closings, pending, "order_id", "inner")
         .where(F.struct(*CHANGE_ORDER) > F.col("pending"))
+        .select("order_id", closing.alias("settled"))
+    )
+    earliest = (
+        pending.unionByName(candidates, allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(F.min(F.struct(*CHANGE_ORDER, "status")).alias("settled"))
+        .agg(F.min("pending").alias("pending"), F.min("settled").alias("settled"))
     )
-    return pending.join(settled, "order_id", "left").select(
+    return earliest.select(
         "order_id",
         F.col("pending.updated_at").alias("pending_at"),
         F.col("pending.change_id").alias("pending_change_id"),

@@ -81,7 +81,8 @@ def test_a_resumed_load_reads_only_new_deliveries_and_takes_late_rows(spark, war
         ("ORD-000001", march(3), "completed"),
         ("ORD-000003", march(1), "completed"),
     ]
-    assert values_of(warehouse.read(deliveries.REFUSED_DELIVERIES), "delivery_date") == [march(22)]
+    refused = warehouse.table(deliveries.REFUSED_DELIVERIES).read()
+    assert values_of(refused, "delivery_date") == [march(22)]
     assert values_of(warehouse.read(deliveries.STREAM_REJECTS), "order_id") == ["ORD-000002"]
 
     deliver(23, order(5), columns=ORDER_COLUMNS[::-1])
