@@ -1,61 +1,30 @@
 """Parquet tables that can be upserted safely, at a cost that follows the size of the batch.
 
-Spark cannot overwrite a folder that it is reading, and rewriting a huge table for every batch
-would dominate a load. So every write goes to a new numbered folder, which counts once Spark has
-put its ``_SUCCESS`` file there::
+Rewriting a huge table for every batch would dominate a load. So an upsert writes only its rows, as
+a new version, and a read lays those batches over the last whole version with an anti join. A write
+that fails leaves the table as it was, and a DataFrame that was read earlier stays valid.
 
-    fact_orders/
-        00000001-full-3f9c21aa07d5/           all rows
-        00000002-changes-at7-90b1d4e25c68/    one batch of new and changed rows
-
-A read lays the later batches over the last full folder. A write that fails leaves the table as it
-was, and a DataFrame that was read earlier stays valid. A table has one writer at a time. Nothing
-is ever deleted here; :meth:`StoredTable.obsolete_paths` says what a retention job may remove.
+A table has one writer at a time. Nothing is ever deleted here; :meth:`StoredTable.obsolete_paths`
+says what a retention job may remove.
 """
 
-import re
-import uuid
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderhouse.folders import Folder
 from orderhouse.schemas import LONG, TableSpec, schema_of
+from orderhouse.sources.versions import FINISHED, History, Version, parse_versions
 
-_FOLDER_NAME = re.compile(
-    r"(\d+)-(empty|adopted|full|compacted|changes)(?:-at(\d+))?(?:-in(\d+))?-[0-9a-f]+"
-)
-_FINISHED = "_SUCCESS"
 _ADOPTED_PATH = "_ADOPTED_PATH"
 
-# Batches are folded into a full folder once their burden on a read passes both limits. It is a
+# Batches are folded into a whole version once their burden on a read passes both limits. It is a
 # fixed amount for opening each, plus their size where they have to be merged by key.
 _COMPACT_ABOVE_BYTES = 128 * 2**20
 _COMPACT_ABOVE_SHARE = 0.1
 _BATCH_OVERHEAD_BYTES = 4 * 2**20
 
 
-@dataclass(frozen=True)
-class _Write:
-    """One finished folder of a table."""
-
-    name: str
-    version: int
-    kind: str
-    position: int | None
-    buckets: int | None
-
-    @property
-    def catalog_name(self) -> str:
-        return "orderhouse_" + self.name.replace("-", "_")
-
-
-def _number(digits: str | None) -> int | None:
-    return None if digits is None else int(digits)
-
-
 class StoredTable:
     """A table in the folder ``path``. One that was never written reads as empty.
 
@@ -64,9 +33,10 @@ class StoredTable:
     can tell exactly what it has already applied.
 
     Args:
-        buckets: Bucket full folders by key, so that laying batches over them shuffles only the
-            batches. This is for tables whose changed keys are too many to broadcast. Spark knows
-            buckets only through its catalog, so each such folder is registered there.
+        buckets: Bucket whole versions by key from now on, so that laying batches over them
+            shuffles only the batches. This is for tables whose changed keys are too many to
+            broadcast. Spark knows buckets only through its catalog, so each such version is
+            registered there.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: int | None = None):
@@ -78,32 +48,30 @@ class StoredTable:
     @classmethod
     def without_key(cls, spark: SparkSession, path: str) -> "StoredTable":
         """Open a written table that has no key, taking its columns from its files."""
-        table = cls(spark, path, TableSpec(path, schema_of()))
-        writes = table._writes()
-        if not writes:
+        latest = History(Folder(spark.sparkContext, path)).latest
+        if not latest.number:
             raise FileNotFoundError(f"No table has been written to {path}")
-        files = spark.read.parquet(table._data_path(writes[-1]))
+        files = spark.read.parquet(f"{path}/{latest.name}")
         return cls(spark, path, TableSpec(path, files.drop("_version").schema))
 
     @property
     def version(self) -> int:
         """The number of the latest finished write, or 0 if the table does not exist."""
-        writes = self._writes()
-        return writes[-1].version if writes else 0
+        return History(self._folder).latest.number
 
     @property
     def position(self) -> int | None:
         """The position that the latest write recorded, if any."""
-        writes = self._writes()
-        return writes[-1].position if writes else None
+        return History(self._folder).latest.position
 
     def has_reached(self, position: int) -> bool:
+        """Tell whether the table already holds its source up to ``position``."""
         reached = self.position
         return reached is not None and reached >= position
 
     def read(self, *, version: int | None = None, lineage: bool = False) -> DataFrame:
         """The table's rows, now or as of an earlier ``version``."""
-        base, batches = self._live_writes(version)
+        base, batches = History(self._folder).content(version)
         rows = self._read_base(base)
         if batches:
             rows = self._overlay(rows, batches)
@@ -115,15 +83,9 @@ class StoredTable:
         Returns None if those rows do not tell the whole story, as when the table was replaced in
         between or their folders are gone. The caller then has to read the whole table.
         """
-        writes = self._writes()
-        if version is None or not writes:
-            return None
-        later = [write for write in writes if write.version > version]
-        if len(later) != writes[-1].version - version:
+        batches = None if version is None else History(self._folder).batches_after(version)
+        if batches is None:
             return None
-        if any(write.kind in ("adopted", "full") for write in later):
-            return None
-        batches = [write for write in later if write.kind == "changes"]
         rows = self._read_batches(batches)
         if self.spec.key and len(batches) > 1:
             rows = self._without_outranked(rows)
@@ -131,64 +93,73 @@ class StoredTable:
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.version:
-            self._folder.write_text(f"{self._next_write('empty').name}/{_FINISHED}", "")
+        history = History(self._folder)
+        if not history.latest.number:
+            self._folder.write_text(f"{history.next('empty').name}/{FINISHED}", "")
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
-        write, adopted = self._next_write("adopted"), Folder(self.spark.sparkContext, path)
-        self._folder.write_text(f"{write.name}/{_ADOPTED_PATH}", adopted.path)
-        self._folder.write_text(f"{write.name}/{_FINISHED}", "")
+        name = History(self._folder).next("adopted").name
+        adopted = Folder(self.spark.sparkContext, path)
+        self._folder.write_text(f"{name}/{_ADOPTED_PATH}", adopted.path)
+        self._folder.write_text(f"{name}/{FINISHED}", "")
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._save(self._conform(rows), self._next_write("full", position))
+        self._save_whole(self._conform(rows), "full", position)
 
     def upsert(self, rows: DataFrame, position: int | None = None) -> None:
-        """Overwrite or add ``rows``, which must have distinct keys. The table is not read."""
+        """Overwrite or add ``rows``, which must have distinct keys."""
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert by")
-        self._add_batch(rows, position)
+        self._save_batch(rows, position)
 
     def append(self, rows: DataFrame, position: int) -> None:
         """Add ``rows`` to a table without a key, unless it has already reached ``position``."""
         if self.spec.key:
             raise ValueError(f"{self.spec.name} has a key; upsert into it instead")
         if not self.has_reached(position):
-            self._add_batch(rows, position)
+            self._save_batch(rows, position)
 
     def compact(self) -> None:
-        """Fold the batches into one full folder, after which a read is a plain Parquet scan."""
-        base, batches = self._live_writes()
-        is_plain = not batches or (len(batches) == 1 and not base and not self._buckets)
-        if not is_plain:
-            self._save(self.read(lineage=True), self._next_write("compacted", self.position))
+        """Fold the batches into one whole version, after which a read is a plain Parquet scan."""
+        base, batches = History(self._folder).content()
+        parts = [part for part in (base, *batches) if part.kind != "empty"]
+        needs_buckets = self._buckets and any(part.buckets != self._buckets for part in parts)
+        if len(parts) > 1 or needs_buckets:
+            self._save_whole(self.read(lineage=True), "compacted", self.position)
 
     def obsolete_paths(self) -> list[str]:
-        """The folders that a later full write has superseded, finished or not."""
-        base, _ = self._live_writes()
-        oldest_needed = base.version if base else 0
-        everything = self._parse(self._folder.folders())
-        return [self._path(write) for write in everything if write.version < oldest_needed]
-
-    def _add_batch(self, rows: DataFrame, position: int | None) -> None:
-        write = self._next_write("changes", position)
-        version = F.lit(write.version).cast(LONG)
-        self._save(self._conform(rows).withColumn("_version", version), write)
-        if self._is_due_for_compaction():
-            self.compact()
+        """The folders that a later whole version has superseded, finished or not."""
+        base, _ = History(self._folder).content()
+        everything = parse_versions(self._folder.folders())
+        return [self._path(version) for version in everything if version.number < base.number]
 
-    def _is_due_for_compaction(self) -> bool:
-        base, batches = self._live_writes()
-        burden = _BATCH_OVERHEAD_BYTES * len(batches)
-        if self.spec.key:
-            burden += sum(self._folder.size(batch.name) for batch in batches)
-        if len(batches) < 2 or burden <= _COMPACT_ABOVE_BYTES:
-            return False
-        base_bytes = Folder(self.spark.sparkContext, self._data_path(base)).size() if base else 0
-        return burden > base_bytes * _COMPACT_ABOVE_SHARE
+    def _read_base(self, base: Version) -> DataFrame:
+        schema = self.spec.stored_schema
+        if base.kind == "empty":
+            return self._no_rows(schema)
+        if not base.buckets:
+            return self.spark.read.schema(schema).parquet(self._data_path(base))
+        location = self._path(base).replace("'", r"\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_catalog_name(base)} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(self.spec.key)}) INTO {base.buckets} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        return self.spark.table(_catalog_name(base))
 
-    def _overlay(self, base: DataFrame, batches: list[_Write]) -> DataFrame:
+    def _read_batches(self, batches: list[Version]) -> DataFrame:
+        schema = schema_of(self.spec.stored_schema, _version=LONG)
+        if not batches:
+            return self._no_rows(schema)
+        return self.spark.read.schema(schema).parquet(*(self._path(batch) for batch in batches))
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+    def _overlay(self, base: DataFrame, batches: list[Version]) -> DataFrame:
         key = list(self.spec.key)
         base = base.withColumn("_version", F.lit(0).cast(LONG))
         changed = self._read_batches(batches)
@@ -202,7 +173,7 @@ class StoredTable:
         return untouched.unionByName(changed)
 
     def _without_outranked(self, rows: DataFrame) -> DataFrame:
-        """Keep each key's winning row. A key has at most one row per folder, so none is hot.
+        """Keep each key's winning row. A key has at most one row per version, so none is hot.
 
         Unlike an aggregate, an anti join lets a reader's filters and columns reach the scan.
         """
@@ -211,30 +182,6 @@ class StoredTable:
         same_key = [F.col(name) == F.col(f"_rival_{name}") for name in key]
         return rows.join(rivals, [*same_key, F.col("_rival_rank") > rank], "left_anti")
 
-    def _read_base(self, base: _Write | None) -> DataFrame:
-        schema = self.spec.stored_schema
-        if base is None:
-            return self._no_rows(schema)
-        if not base.buckets:
-            return self.spark.read.schema(schema).parquet(self._data_path(base))
-        location = self._path(base).replace("'", r"\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {base.catalog_name} ({schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({', '.join(self.spec.key)}) INTO {base.buckets} BUCKETS "
-            f"LOCATION '{location}'"
-        )
-        return self.spark.table(base.catalog_name)
-
-    def _read_batches(self, batches: list[_Write]) -> DataFrame:
-        schema = schema_of(self.spec.stored_schema, _version=LONG)
-        if not batches:
-            return self._no_rows(schema)
-        return self.spark.read.schema(schema).parquet(*(self._path(batch) for batch in batches))
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Select the stored columns. Parquet would accept wrong types and fail only on reading."""
         given = {field.name: field.dataType for field in rows.schema}
@@ -248,53 +195,50 @@ class StoredTable:
                 raise TypeError(f"{self.spec.name} needs the column {field.simpleString()}")
         return rows.select(*columns)
 
-    def _save(self, rows: DataFrame, write: _Write) -> None:
-        if write.buckets:
-            rows = rows.repartition(write.buckets, *self.spec.key)
-        writer = rows.write.format("parquet").option("path", self._path(write))
+    def _save_whole(self, rows: DataFrame, kind: str, position: int | None) -> None:
+        history = History(self._folder)
+        base, _ = history.content()
+        self._save(rows, history.next(kind, position, self._buckets or base.buckets))
+
+    def _save_batch(self, rows: DataFrame, position: int | None) -> None:
+        batch = History(self._folder).next("changes", position)
+        number = F.lit(batch.number).cast(LONG)
+        self._save(self._conform(rows).withColumn("_version", number), batch)
+        if self._is_due_for_compaction():
+            self.compact()
+
+    def _save(self, rows: DataFrame, version: Version) -> None:
+        if version.buckets:
+            rows = rows.repartition(version.buckets, *self.spec.key)
+        writer = rows.write.format("parquet").option("path", self._path(version))
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if self.spec.partition_by and write.kind != "changes":
+        if self.spec.partition_by and version.kind != "changes":
             writer = writer.partitionBy(*self.spec.partition_by)
-        if write.buckets:
-            writer.bucketBy(write.buckets, *self.spec.key).saveAsTable(write.catalog_name)
+        if version.buckets:
+            writer.bucketBy(version.buckets, *self.spec.key).saveAsTable(_catalog_name(version))
         else:
             writer.save()
 
-    def _next_write(self, kind: str, position: int | None = None) -> _Write:
-        """Name the next folder. Its random ending keeps it clear of an attempt that failed."""
-        version = self.version + 1
-        buckets = self._buckets if kind in ("full", "compacted") else None
-        notes = "".join(f"-{k}{n}" for k, n in (("at", position), ("in", buckets)) if n is not None)
-        name = f"{version:08d}-{kind}{notes}-{uuid.uuid4().hex[:12]}"
-        return _Write(name, version, kind, position, buckets)
-
-    def _live_writes(self, version: int | None = None) -> tuple[_Write | None, list[_Write]]:
-        """The last full write up to ``version`` if it has files, and the batches that followed."""
-        writes = self._writes()
-        if version is None:
-            version = writes[-1].version if writes else 0
-        base, batches = None, []
-        for write in (write for write in writes if write.version <= version):
-            if write.kind == "changes":
-                batches.append(write)
-            else:
-                base, batches = write, []
-        if (base.version if base else 0) + len(batches) != version:
-            raise FileNotFoundError(f"Version {version} of {self._folder.path} is incomplete")
-        return (base if base and base.kind != "empty" else None), batches
-
-    def _writes(self) -> list[_Write]:
-        return self._parse(self._folder.folders(holding=_FINISHED))
-
-    @staticmethod
-    def _parse(names: list[str]) -> list[_Write]:
-        found = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return [_Write(m[0], int(m[1]), m[2], _number(m[3]), _number(m[4])) for m in found]
-
-    def _path(self, write: _Write) -> str:
-        return f"{self._folder.path}/{write.name}"
-
-    def _data_path(self, write: _Write) -> str:
-        if write.kind == "adopted":
-            return self._folder.read_text(f"{write.name}/{_ADOPTED_PATH}")
-        return self._path(write)
+    def _is_due_for_compaction(self) -> bool:
+        base, batches = History(self._folder).content()
+        burden = _BATCH_OVERHEAD_BYTES * len(batches)
+        if self.spec.key:
+            burden += sum(self._folder.size(batch.name) for batch in batches)
+        if len(batches) < 2 or burden <= _COMPACT_ABOVE_BYTES:
+            return False
+        if base.kind == "empty":
+            return True
+        base_bytes = Folder(self.spark.sparkContext, self._data_path(base)).size()
+        return burden > base_bytes * _COMPACT_ABOVE_SHARE
+
+    def _path(self, version: Version) -> str:
+        return f"{self._folder.path}/{version.name}"
+
+    def _data_path(self, version: Version) -> str:
+        if version.kind == "adopted":
+            return self._folder.read_text(f"{version.name}/{_ADOPTED_PATH}")
+        return self._path(version)
+
+
+def _catalog_name(version: Version) -> str:
+    return "orderhouse_" + version.name.replace("-", "_")

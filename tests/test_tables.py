@@ -106,7 +106,8 @@ def test_obsolete_folders_can_go_and_their_loss_is_noticed(table, stock):
     assert (table.position, rows_of(table.read())) == (7, [("a", 1), ("b", 2)])
     assert table.changes_since(1) is None
     with pytest.raises(FileNotFoundError):
-        table.read(version=2)
+        table.read(version=1)
+    assert rows_of(table.read(version=2)) == rows_of(table.read())
 
 
 def test_many_batches_are_compacted_unasked(table, stock, monkeypatch):
@@ -135,7 +136,9 @@ def test_adopted_files_are_never_changed(spark, table, stock, tmp_path):
 
 
 def test_a_bucketed_table_shuffles_only_its_batches(spark, path, stock, as_if_large):
-    table = StoredTable(spark, path, STOCK, buckets=4)
+    table = StoredTable(spark, path, STOCK)
+    table.replace(stock(old=1))
+    StoredTable(spark, path, STOCK, buckets=4).compact()
     table.replace(stock(**{f"item{n}": n for n in range(50)}))
     table.upsert(stock(item7=-7, new=1))
     for registered in spark.catalog.listTables(pattern="orderhouse_*"):
