@@ -1,4 +1,6 @@
-"""Days and hours of timestamps in UTC, whatever the session's time zone."""
+"""Dates and times that mean the same whatever the session's or the machine's time zone."""
+
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +9,11 @@ _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
+def date_literal(day: date | None) -> Column:
+    """``day`` as a column. Unlike ``lit``, this also takes a stand-in such as ``date.min``."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC calendar day that holds ``timestamp``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _DAY_SECONDS).cast("int"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.orders import order_amount
-from orderhouse.functions.utc import utc_date
+from orderhouse.functions.times import utc_date
 from orderhouse.operators.merge import latest_per_key
 from orderhouse.operators.skew import hot_keys, shuffle_partitions
 from orderhouse.schemas import CHANGE_ORDER

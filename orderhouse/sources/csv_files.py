@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.functions.cells import parse_cell, parse_date
+from orderhouse.functions.times import date_literal
 from orderhouse.quality.rules import Refused
 from orderhouse.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 
@@ -60,7 +61,7 @@ def parse_orders(raw: DataFrame) -> DataFrame:
 
 def dated_after(orders: DataFrame, since: date | None) -> DataFrame:
     """The orders dated strictly after ``since``, or all of them if it is None."""
-    return orders if since is None else orders.where(F.col("order_date") > since)
+    return orders if since is None else orders.where(F.col("order_date") > date_literal(since))
 
 
 def undated_rows(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderhouse.functions.orders import has_status, order_amount
-from orderhouse.functions.utc import utc_hour
+from orderhouse.functions.times import utc_hour
 from orderhouse.operators.skew import lookup
 from orderhouse.plans.change_log import latest_changes, set_changes_aside
 from orderhouse.plans.totals import follow_table

@@ -3,7 +3,10 @@
 import json
 
 from orderhouse.cli import main
-from tests.orders import order, rows_of, write_delivery
+from orderhouse.plans.warehouse import Warehouse
+from orderhouse.schemas import CHANGE_SCHEMA, FACT_ORDERS
+from orderhouse.sources.jdbc import Database, embedded_database_url
+from tests.orders import change, frame, order, rows_of, values_of, write_delivery
 
 
 def test_generate_load_and_report(spark, tmp_path, capsys):
@@ -28,3 +31,35 @@ def test_a_refused_delivery_gives_exit_status_one(spark, tmp_path, capsys):
     location = write_delivery(tmp_path / "orders.csv", [order(1), order(1)])
     assert main(["load", str(tmp_path / "warehouse"), location]) == 1
     assert json.loads(capsys.readouterr().out)["failures"] == 1
+
+
+def test_every_way_in_reaches_the_same_warehouse(spark, tmp_path, capsys, monkeypatch):
+    root, log = str(tmp_path / "warehouse"), str(tmp_path / "log")
+    url = embedded_database_url(spark)
+    monkeypatch.setenv("DATABASE_URL", url)
+    frame(spark, [change(1, 0, number=3)], CHANGE_SCHEMA).write.parquet(log)
+    write_delivery(tmp_path / "inbox/delivery_date=2024-03-20/orders.csv", [order(4)])
+
+    commands = [
+        ["replace", root, write_delivery(tmp_path / "all.csv", [order(1)])],
+        ["refresh", root, "--strict-products"],
+        ["load-folder", root, write_delivery(tmp_path / "more.csv", [order(2)])],
+        ["load-changes", root, log, "--job", "changes"],
+        ["stream", root, str(tmp_path / "inbox")],
+        ["compact", root, "--buckets", "2"],
+        ["export-database", root],
+    ]
+    assert [main(command) for command in commands] == [0] * len(commands)
+    assert "fact_orders/00000001-" in capsys.readouterr().out
+
+    facts = Warehouse(spark, root).facts.read()
+    assert values_of(facts, "order_id") == [order(n)["order_id"] for n in (1, 2, 3, 4)]
+    assert rows_of(Database(spark, url).read_table(FACT_ORDERS)) == rows_of(facts)
+
+
+def test_sql_and_ready_made_queries_print_their_result(spark, tmp_path, data_root, capsys):
+    location = write_delivery(tmp_path / "orders.csv", [order(1), order(2)])
+    assert main(["sql", location, "SELECT sum(quantity * unit_price) AS yen FROM {files}"]) == 0
+    assert "|2000|" in capsys.readouterr().out
+    assert main(["query", f"{data_root}/sf0.001", "status_summary"]) == 0
+    assert "|completed|" in capsys.readouterr().out
