@@ -82,7 +82,8 @@ def _merge_neighbours(links: DataFrame, groups: int, seed: int) -> DataFrame:
 
     draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     return (
-        links.withColumns({**draws, "group": F.pmod(F.xxhash64("a", "b"), F.lit(groups))})
+        links.withColumns({**draws, "group": F.pmod(F.hash("a", "b"), F.lit(groups))})
+        .repartitionById(groups, "group")
         .groupBy("group")
         .applyInArrow(roots_within_group, "node string, root string")
         .groupBy("node")

@@ -52,7 +52,9 @@ def read_deliveries(
     Senders must move each folder in whole, oldest first. A micro-batch takes all new files, so a
     delivery is never split between two. A header that disagrees with ``schema`` stops the stream.
     """
-    return spark.readStream.schema(schema).options(**READ_OPTIONS, multiLine=True).csv(inbox)
+    reader = spark.readStream.schema(schema).options(**READ_OPTIONS, multiLine=True)
+    # By default Spark silently skips a file that was written a week before the newest one.
+    return reader.option("maxFileAge", "36500d").csv(inbox)
 
 
 def load_arrivals(

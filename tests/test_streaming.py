@@ -1,5 +1,7 @@
 """Streaming jobs under late rows, crashes and micro-batches that are handled twice."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +12,7 @@ from orderhouse.sources.tables import StoredTable
 from orderhouse.streaming import changes, deliveries, replay, settlement
 from tests.awkward_snapshot import awkward_tables, write_snapshot
 from tests.comparison import assert_same_result, open_snapshot
-from tests.orders import change, frame, march, order, raw, rows_of, values_of, write_delivery
+from tests.orders import at, change, frame, march, order, raw, rows_of, values_of, write_delivery
 
 STREAMING = [name for name in QUERIES if name.startswith("streaming_")]
 
@@ -90,6 +92,25 @@ def test_a_resumed_load_reads_only_new_deliveries_and_takes_late_rows(spark, war
         run()
 
 
+def test_a_running_load_starts_on_an_empty_inbox_and_takes_old_files(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = deliveries.read_deliveries(spark, str(inbox))
+    query = deliveries.load_arrivals(stream, warehouse, every="100 milliseconds")
+    try:
+        for day, written_at in [(20, at(0)), (21, at(-60 * 24 * 90))]:
+            folder = tmp_path / f"delivery_date={march(day)}"
+            file = write_delivery(folder / "orders.csv", [order(day), order(day, quantity=0)])
+            os.utime(file, (written_at.timestamp(),) * 2)
+            folder.rename(inbox / folder.name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(warehouse.facts.read(), "order_id") == ["ORD-000020", "ORD-000021"]
+    rejects = warehouse.read(deliveries.STREAM_REJECTS)
+    assert values_of(rejects, "delivery_date") == [march(20), march(21)]
+
+
 def test_quarantine_stores_valid_rows_typed_and_rejected_rows_raw(send, warehouse):
     for line_id, quantity in enumerate(["2.0", "two"]):
         line = {"line_id": line_id, "delivery_date": march(20), **raw(order(quantity=quantity))}
