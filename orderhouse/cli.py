@@ -215,7 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     report_files.add_argument("by", choices=_FILE_REPORTS)
     command("sql", _sql, located, output).add_argument("statement")
     query = command("query", _query, located, output)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
     generate = command("generate", _generate, located)
     generate.add_argument("--rows", type=int, default=1000)
     generate.add_argument("--profile", choices=_PROFILES, default="demo")

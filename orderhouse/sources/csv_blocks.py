@@ -18,7 +18,8 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     """Read a file, folder or glob as ``file_id``, ``record_no`` and ``record_text``.
 
     Files are numbered from 1 by modification time and then by path. Lines may end in LF or CRLF;
-    line breaks inside quoted fields are kept as they are.
+    line breaks inside quoted fields are kept as they are. A quote that is never closed makes one
+    record of all lines up to the next quote, as it would for any CSV reader.
     """
     lines = materialize(_scan_blocks(spark, location), "csv-lines")
     lines = lines.join(materialize_if_large(_block_starts(lines), "csv-blocks"), list(_BLOCK))
