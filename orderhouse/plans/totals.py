@@ -94,8 +94,10 @@ def refresh_monthly_totals(warehouse: Warehouse) -> DataFrame:
 def _effects_of_upsert(before: DataFrame, changed: DataFrame) -> DataFrame:
     """Each changed fact enters its new month, and leaves its old one if it had one."""
     booking = F.struct("order_date", "amount")
+    # A semi join can broadcast a small batch, whereas the outer join alone would shuffle all facts.
+    replaced = before.join(changed, "order_id", "left_semi")
     pairs = changed.select("order_id", booking.alias("new")).join(
-        before.select("order_id", booking.alias("old")), "order_id", "left"
+        replaced.select("order_id", booking.alias("old")), "order_id", "left"
     )
     old, new = F.col("old"), F.col("new")
     moved = F.trunc(old["order_date"], "month") != F.trunc(new["order_date"], "month")
