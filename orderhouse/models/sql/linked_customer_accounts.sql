@@ -5,12 +5,15 @@ WITH RECURSIVE owners AS (
 links (a, b) AS (
     SELECT customer_id, first_owner FROM owners UNION SELECT first_owner, customer_id FROM owners
 ),
--- Only an account without a smaller neighbour can be the smallest of its group.
-reached (customer_id, origin) AS (
-    SELECT a, a FROM links GROUP BY a HAVING min(b) = a
-    UNION
-    SELECT b, origin FROM reached JOIN links ON a = customer_id
+-- Every account passes the smallest id that it knows of to its neighbours, until none changes.
+labels (customer_id, group_id) USING KEY (customer_id) AS (
+    SELECT DISTINCT a, a FROM links
+    UNION ALL
+    SELECT b, min(changed.group_id)
+    FROM labels changed
+    JOIN links ON a = changed.customer_id
+    JOIN recurring.labels known ON known.customer_id = b
+    WHERE changed.group_id < known.group_id
+    GROUP BY b
 )
-SELECT customer_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
-FROM reached
-GROUP BY customer_id
+SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM labels

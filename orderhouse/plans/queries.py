@@ -99,34 +99,35 @@ def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each order's last change into staging, and tell what that did to every row."""
     staging = Warehouse.working_copy(spark, data_dir, schemas.STAGED_ORDERS).staging
-    changes = read_table(spark, data_dir, "order_changes")
-    return _upsert_and_explain(staging, change_log.latest_changes(changes))
+    before = staging.version
+    staging.upsert(change_log.latest_changes(read_table(spark, data_dir, "order_changes")))
+    return _explain_upsert(staging, before)
 
 
 def upsert_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging into the facts, and tell what that did to every row."""
-    facts = Warehouse.working_copy(spark, data_dir, schemas.FACT_ORDERS).facts
-    return _upsert_and_explain(facts, star.fact_rows(_complete_orders(spark, data_dir)))
+    facts, staging = _copy_with_staging(spark, data_dir, schemas.FACT_ORDERS)
+    before = facts.version
+    star.merge_facts(facts, staging)
+    return _explain_upsert(facts, before)
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer their latest name from staging, and tell what that did to every row."""
-    table = Warehouse.working_copy(spark, data_dir, schemas.DIM_CUSTOMER).dim_customer
-    return _merge_members_and_explain(table, _complete_orders(spark, data_dir))
+    return _merge_members_and_explain(*_copy_with_staging(spark, data_dir, schemas.DIM_CUSTOMER))
 
 
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product its latest name and price, and tell what that did to every row."""
-    table = Warehouse.working_copy(spark, data_dir, schemas.DIM_PRODUCT).dim_product
-    return _merge_members_and_explain(table, _complete_orders(spark, data_dir))
+    return _merge_members_and_explain(*_copy_with_staging(spark, data_dir, schemas.DIM_PRODUCT))
 
 
 def upsert_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add staging's order dates to the date dimension, and tell which are new."""
-    table = Warehouse.working_copy(spark, data_dir, schemas.DIM_DATE).dim_date
-    kept = table.read().select("date_id", F.lit("kept").alias("action"))
-    star.add_dates(table, _complete_orders(spark, data_dir))
-    return table.read().join(kept, "date_id", "left").fillna("inserted", ["action"])
+    dates, staging = _copy_with_staging(spark, data_dir, schemas.DIM_DATE)
+    kept = dates.read().select("date_id", F.lit("kept").alias("action"))
+    star.add_dates(dates, staging)
+    return dates.read().join(kept, "date_id", "left").fillna("inserted", ["action"])
 
 
 def customer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,9 +181,9 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep stored monthly sales in step with a fact upsert, and show the restated months."""
-    warehouse = Warehouse.working_copy(spark, data_dir, schemas.FACT_ORDERS)
+    warehouse = Warehouse.working_copy(spark, data_dir, schemas.FACT_ORDERS, schemas.STAGED_ORDERS)
     refresh_monthly_totals(warehouse)
-    warehouse.facts.upsert(star.fact_rows(_complete_orders(spark, data_dir)))
+    star.merge_facts(warehouse.facts, warehouse.staging)
     return refresh_monthly_totals(warehouse)
 
 
@@ -196,8 +197,11 @@ def _valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return STANDARD_RULES.screen(read_table(spark, data_dir, "order_feed")).valid
 
 
-def _complete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staged_orders").where(is_complete())
+def _copy_with_staging(
+    spark: SparkSession, data_dir: str, spec: schemas.TableSpec
+) -> tuple[StoredTable, StoredTable]:
+    warehouse = Warehouse.working_copy(spark, data_dir, spec, schemas.STAGED_ORDERS)
+    return warehouse.table(spec), warehouse.staging
 
 
 def _stored_details(warehouse: Warehouse) -> DataFrame:
@@ -205,16 +209,15 @@ def _stored_details(warehouse: Warehouse) -> DataFrame:
     return order_details(*(table.read() for table in tables))
 
 
-def _upsert_and_explain(table: StoredTable, rows: DataFrame) -> DataFrame:
-    before = table.version
-    table.upsert(rows)
+def _explain_upsert(table: StoredTable, before: int) -> DataFrame:
+    """Read the stored table, with what the batches since version ``before`` did to each row."""
     written = table.changes_since(before)
     return upsert_with_actions(table.read(version=before), written, table.spec.key)
 
 
-def _merge_members_and_explain(table: StoredTable, orders: DataFrame) -> DataFrame:
+def _merge_members_and_explain(table: StoredTable, staging: StoredTable) -> DataFrame:
     before = table.read()
-    star.merge_all_members(table, orders)
+    star.merge_members(table, staging)
     written = table.read(lineage=True).where(F.isnotnull("source_order_id"))
     return upsert_with_actions(before, written, table.spec.key)
 
@@ -222,4 +225,5 @@ def _merge_members_and_explain(table: StoredTable, orders: DataFrame) -> DataFra
 def _publish_history(
     spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    return Warehouse.scratch(spark).publish(name, build(_complete_orders(spark, data_dir)))
+    orders = read_table(spark, data_dir, "staged_orders").where(is_complete())
+    return Warehouse.scratch(spark).publish(name, build(orders))

@@ -10,6 +10,7 @@ from orderhouse.sources.snapshot import TABLE_SCHEMAS, table_path
 
 def open_snapshot(data_dir):
     database = duckdb.connect()
+    database.sql("SET enable_progress_bar = false")
     database.sql("SET TimeZone = 'UTC'")
     for name in TABLE_SCHEMAS:
         database.read_parquet(table_path(data_dir, name)).create_view(name)
