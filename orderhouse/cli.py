@@ -113,10 +113,11 @@ def _watermark(spark: SparkSession, options: _Options) -> None:
 
 def _compact(spark: SparkSession, options: _Options) -> None:
     """Fold each table's batches together, and print the folders that are no longer needed."""
-    for table in map(_warehouse(spark, options).table, STORED_TABLES):
-        table.compact()
-        for path in table.obsolete_paths():
-            print(path)
+    warehouse = _warehouse(spark, options)
+    for spec in STORED_TABLES:
+        warehouse.table(spec).compact()
+    for path in warehouse.obsolete_paths():
+        print(path)
 
 
 def _export_database(spark: SparkSession, options: _Options) -> None:

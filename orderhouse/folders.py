@@ -9,19 +9,23 @@ class Folder:
     """A folder on the file system that its path names, such as HDFS, S3 or the local disk."""
 
     def __init__(self, context: SparkContext, path: str):
-        self._jvm = context._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._context = context
+        self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(path)
         self._file_system = root.getFileSystem(context._jsc.hadoopConfiguration())
         self.path = self._file_system.makeQualified(root).toString()
 
-    def folders(self, holding: str = "") -> list[str]:
+    def folder_names(self, holding: str = "") -> list[str]:
         """The sorted names of the subfolders, or of those that hold a file of the given name."""
         matches = self._file_system.globStatus(self._child(f"*/{holding}")) or []
         if holding:
             return sorted(match.getPath().getParent().getName() for match in matches)
         return sorted(match.getPath().getName() for match in matches if match.isDirectory())
 
+    def subfolders(self) -> list["Folder"]:
+        """The subfolders in name order."""
+        return [Folder(self._context, f"{self.path}/{name}") for name in self.folder_names()]
+
     def size(self, name: str = "") -> int:
         """The bytes of all files in this folder, or in the entry ``name``."""
         return self._file_system.getContentSummary(self._child(name)).getLength()

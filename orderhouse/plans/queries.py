@@ -189,8 +189,7 @@ def monthly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliveries(spark: SparkSession, data_dir: str) -> list[str]:
     """The feed's deliveries as CSV folders, oldest first."""
-    inbox = export_deliveries(spark, data_dir)
-    return [f"{inbox.path}/{name}" for name in inbox.folders()]
+    return [delivery.path for delivery in export_deliveries(spark, data_dir).subfolders()]
 
 
 def _valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:

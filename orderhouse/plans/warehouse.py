@@ -8,6 +8,7 @@ from orderhouse.runtime import scratch_folder
 from orderhouse.schemas import TableSpec
 from orderhouse.sources.snapshot import STORED_TABLES, table_path
 from orderhouse.sources.tables import StoredTable
+from orderhouse.sources.versions import obsolete_paths, parse_versions
 
 
 class Warehouse:
@@ -71,3 +72,13 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """Read a table that :meth:`publish` or :meth:`append` wrote."""
         return StoredTable.without_key(self.spark, f"{self.root}/{name}").read()
+
+    def obsolete_paths(self) -> list[str]:
+        """The superseded folders of all tables. They may go once no running job still reads them.
+
+        Every read lists a table's folders, so a long-running stream needs this done regularly.
+        """
+        tables = Folder(self.spark.sparkContext, self.root).subfolders()
+        groups = [folder for folder in tables if not parse_versions(folder.folder_names())]
+        tables += [table for group in groups for table in group.subfolders()]
+        return [path for table in tables for path in obsolete_paths(table)]

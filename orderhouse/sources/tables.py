@@ -4,8 +4,8 @@ Rewriting a huge table for every batch would dominate a load. So an upsert write
 a new version, and a read lays those batches over the last whole version with an anti join. A write
 that fails leaves the table as it was, and a DataFrame that was read earlier stays valid.
 
-A table has one writer at a time. Nothing is ever deleted here; :meth:`StoredTable.obsolete_paths`
-says what a retention job may remove.
+A table has one writer at a time. Nothing is ever deleted here;
+:func:`orderhouse.sources.versions.obsolete_paths` says what a retention job may remove.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from orderhouse.folders import Folder
 from orderhouse.schemas import LONG, TableSpec, schema_of
-from orderhouse.sources.versions import FINISHED, History, Version, parse_versions
+from orderhouse.sources.versions import FINISHED, History, Version
 
 _ADOPTED_PATH = "_ADOPTED_PATH"
 
@@ -129,12 +129,6 @@ class StoredTable:
         if len(parts) > 1 or needs_buckets:
             self._save_whole(self.read(lineage=True), "compacted", self.position)
 
-    def obsolete_paths(self) -> list[str]:
-        """The folders that a later whole version has superseded, finished or not."""
-        base, _ = History(self._folder).content()
-        everything = parse_versions(self._folder.folders())
-        return [self._path(version) for version in everything if version.number < base.number]
-
     def _read_base(self, base: Version) -> DataFrame:
         schema = self.spec.stored_schema
         if base.kind == "empty":

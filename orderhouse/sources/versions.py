@@ -50,7 +50,7 @@ class History:
 
     def __init__(self, folder: Folder):
         self._path = folder.path
-        self._versions = [_UNWRITTEN, *parse_versions(folder.folders(holding=FINISHED))]
+        self._versions = [_UNWRITTEN, *parse_versions(folder.folder_names(holding=FINISHED))]
         self.latest = self._versions[-1]
 
     def content(self, number: int | None = None) -> tuple[Version, list[Version]]:
@@ -80,3 +80,10 @@ class History:
         notes = "".join(f"-{k}{n}" for k, n in (("at", position), ("in", buckets)) if n is not None)
         name = f"{number:08d}-{kind}{notes}-{uuid.uuid4().hex[:12]}"
         return Version(name, number, kind, position, buckets)
+
+
+def obsolete_paths(table: Folder) -> list[str]:
+    """The table's folders that a later whole version has superseded, finished or not."""
+    base, _ = History(table).content()
+    everything = parse_versions(table.folder_names())
+    return [f"{table.path}/{old.name}" for old in everything if old.number < base.number]

@@ -6,11 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderhouse.models import queries
 from orderhouse.models.cancellation import backtest_cancellations, cancellation_label
 from orderhouse.models.demand import backtest_demand, daily_units
 from orderhouse.models.segments import segment_customers
+from orderhouse.plain_sql import plain_sql
 from orderhouse.plans.star import fact_rows
 from orderhouse.sources.snapshot import CUTOFF_DATE, read_table
+from tests.awkward_snapshot import awkward_tables, write_snapshot
+from tests.comparison import assert_same_result, open_snapshot
 from tests.orders import frame, march, order, rows_of
 
 
@@ -119,3 +123,17 @@ def test_the_forecast_learns_weekends_and_ignores_a_bulk_order_and_the_test_peri
     assert [(row.forecast_date, row.actual_units) for row in result if row.actual_units] == [
         (days[-1], 777)
     ]
+
+
+@pytest.mark.parametrize(
+    ("query", "learned", "bounds", "sql"),
+    [
+        (queries.customer_segments, "segment", (0, 4), "customer_activity"),
+        (queries.cancellation_risk, "cancel_probability", (0, 1), "later_cancellation_labels"),
+        (queries.product_demand_forecast, "forecast_units", (0, 1e12), "latest_daily_units"),
+    ],
+)
+def test_all_but_the_learned_column_is_exact(spark, tmp_path, query, learned, bounds, sql):
+    data_dir = write_snapshot(tmp_path, awkward_tables(seed=3))
+    result = query(spark, data_dir).where(F.col(learned).between(*bounds))
+    assert_same_result(result.drop(learned), open_snapshot(data_dir), plain_sql(sql))

@@ -15,8 +15,8 @@ STOCK = TableSpec("stock", schema_of(item=TEXT, units=INT), key=("item",))
 
 
 @pytest.fixture
-def path(tmp_path):
-    return str(tmp_path / "stock")
+def path(warehouse):
+    return f"{warehouse.root}/stock"
 
 
 @pytest.fixture
@@ -96,12 +96,12 @@ def test_changes_are_known_across_compaction_but_not_across_replacement(table, s
     assert table.changes_since(table.version + 1) is None
 
 
-def test_obsolete_folders_can_go_and_their_loss_is_noticed(table, stock):
+def test_obsolete_folders_can_go_and_their_loss_is_noticed(warehouse, table, stock):
     table.replace(stock(a=1))
     table.upsert(stock(b=2), position=7)
-    assert table.obsolete_paths() == []
+    assert warehouse.obsolete_paths() == []
     table.compact()
-    for path in table.obsolete_paths():
+    for path in warehouse.obsolete_paths():
         shutil.rmtree(path.removeprefix("file:"))
     assert (table.position, rows_of(table.read())) == (7, [("a", 1), ("b", 2)])
     assert table.changes_since(1) is None
@@ -110,6 +110,13 @@ def test_obsolete_folders_can_go_and_their_loss_is_noticed(table, stock):
     assert rows_of(table.read(version=2)) == rows_of(table.read())
 
 
+def test_obsolete_folders_of_grouped_tables_are_found_too(warehouse, stock):
+    for units in (1, 2):
+        warehouse.publish("counts/monday", stock(a=units))
+    (obsolete,) = warehouse.obsolete_paths()
+    assert "/counts/monday/00000001-full-" in obsolete
+
+
 def test_many_batches_are_compacted_unasked(table, stock, monkeypatch):
     monkeypatch.setattr("orderhouse.sources.tables._COMPACT_ABOVE_BYTES", 10 * 2**20)
     for units in range(3):
@@ -124,7 +131,7 @@ def test_a_position_is_appended_once(warehouse, stock):
     assert rows_of(warehouse.read("log")) == [("a", 1), ("a", 2)]
 
 
-def test_adopted_files_are_never_changed(spark, table, stock, tmp_path):
+def test_adopted_files_are_never_changed(spark, warehouse, table, stock, tmp_path):
     original = str(tmp_path / "original")
     stock(a=1, b=1).write.parquet(original)
     table.adopt(original)
@@ -132,7 +139,7 @@ def test_adopted_files_are_never_changed(spark, table, stock, tmp_path):
     table.compact()
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
     assert rows_of(spark.read.parquet(original)) == [("a", 1), ("b", 1)]
-    assert not any("original" in path for path in table.obsolete_paths())
+    assert not any("original" in path for path in warehouse.obsolete_paths())
 
 
 def test_a_bucketed_table_shuffles_only_its_batches(spark, path, stock, as_if_large):
