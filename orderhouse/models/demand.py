@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.orders import has_status
+from orderhouse.functions.times import date_literal
 from orderhouse.runtime import materialize
 
 _WEEK = 7
 _PATTERN_DAYS = 16 * _WEEK
 _LEVEL_DAYS = 4 * _WEEK
+_GROWTH_WEEKS = 8
 _MAX_DAILY_GROWTH = 0.005
 
 
@@ -34,7 +36,7 @@ def forecast_demand(daily: DataFrame, start: date, days: int = 4 * _WEEK) -> Dat
     levels = history.groupBy("product_id").agg(F.median(recent_level).alias("level"))
     return levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
         "product_id",
-        F.date_add(F.lit(start), "day").alias("forecast_date"),
+        F.date_add(date_literal(start), "day").alias("forecast_date"),
         F.greatest(F.col("level") * shape, F.lit(0.0)).alias("forecast_units"),
     )
 
@@ -53,7 +55,7 @@ def backtest_demand(facts: DataFrame, days: int = 4 * _WEEK) -> DataFrame:
 def _recent_days(daily: DataFrame, start: date) -> DataFrame:
     """Each product's units on every recent ``day`` since its first; day -1 precedes ``start``."""
     day = F.col("day")
-    earlier = daily.withColumn("day", F.datediff("order_date", F.lit(start))).where(day < 0)
+    earlier = daily.withColumn("day", F.datediff("order_date", date_literal(start))).where(day < 0)
     recent = F.collect_list(F.when(day >= -_PATTERN_DAYS, F.struct("day", "units")))
     products = earlier.groupBy("product_id").agg(
         F.greatest(F.min(day), F.lit(-_PATTERN_DAYS)).alias("first_day"),
@@ -65,22 +67,23 @@ def _recent_days(daily: DataFrame, start: date) -> DataFrame:
 
 
 def _seasonal_shape(history: DataFrame) -> Column:
-    """The factor for a ``day``, learned from all products together: weekday index times growth."""
+    """The factor for a ``day``, learned from all products together: weekday index times growth.
+
+    A weekday's index is how it usually compares with the median day of its week. Growth is how a
+    day usually compares with the same weekday some weeks before.
+    """
     day = F.col("day")
-    weekday, week = F.pmod(day, F.lit(_WEEK)), Window.partitionBy(F.floor(day / _WEEK))
-    shop = (
-        history.groupBy(day)
-        .agg(F.sum("units").alias("units"))
-        .withColumn("index", F.try_divide("units", F.percentile("units", 0.5).over(week)))
+    weekday = F.pmod(day, F.lit(_WEEK))
+    week_median = F.percentile("units", 0.5).over(Window.partitionBy(F.floor(day / _WEEK)))
+    weeks_before = F.lag("units", _GROWTH_WEEKS).over(Window.partitionBy(weekday).orderBy(day))
+    shop = history.groupBy(day).agg(F.sum("units").alias("units"))
+    ratios = shop.select(
+        day,
+        F.try_divide("units", week_median).alias("index"),
+        (F.log(F.try_divide("units", weeks_before)) / (_GROWTH_WEEKS * _WEEK)).alias("growth"),
     )
-    earlier = F.lag("units", _PATTERN_DAYS // _WEEK // 2).over(
-        Window.partitionBy(weekday).orderBy(day)
-    )
-    growth = F.log(F.try_divide("units", earlier)) / (_PATTERN_DAYS // 2)
     indices = [F.median(F.when(weekday == n, F.col("index"))) for n in range(_WEEK)]
-    daily_growth, *weekday_indices = (
-        shop.withColumn("growth", growth).agg(F.median("growth"), *indices).first()
-    )
+    daily_growth, *weekday_indices = ratios.agg(F.median("growth"), *indices).first()
 
     daily_growth = max(-_MAX_DAILY_GROWTH, min(daily_growth or 0.0, _MAX_DAILY_GROWTH))
     weekday_indices = [1.0 if index is None else index for index in weekday_indices]

@@ -41,12 +41,9 @@ class RowRules:
 
         Columns other than the nine are carried along.
         """
-        kinds = {field.name: field.dataType for field in rows.schema}
-        if all(kinds[name] == kind for name, kind in _PARSED.items()):
-            typed = rows.withColumns({_raw(name): F.col(name).cast(TEXT) for name in _PARSED})
-        else:
-            as_text = rows.withColumns({_raw(name): F.col(name).cast(TEXT) for name in _PARSED})
-            typed = compute_once(as_text.drop(*_PARSED), self._parsed_cells)
+        typed = rows.withColumns({_raw(name): F.col(name).cast(TEXT) for name in _PARSED})
+        if any(rows.schema[name].dataType != kind for name, kind in _PARSED.items()):
+            typed = compute_once(typed.drop(*_PARSED), self._parsed_cells)
         return Screened(self, typed.withColumn("is_valid", self._is_valid), tuple(rows.columns))
 
     @cached_property

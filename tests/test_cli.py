@@ -1,11 +1,13 @@
 """The command line, end to end."""
 
 import json
+from dataclasses import replace
 
 from orderhouse.cli import main
 from orderhouse.plans.warehouse import Warehouse
-from orderhouse.schemas import CHANGE_SCHEMA, FACT_ORDERS
+from orderhouse.schemas import CHANGE_SCHEMA, FACT_ORDERS, STAGED_ORDERS
 from orderhouse.sources.jdbc import Database, embedded_database_url
+from orderhouse.sources.snapshot import STORED_TABLES
 from tests.orders import change, frame, order, rows_of, values_of, write_delivery
 
 
@@ -57,6 +59,17 @@ def test_every_way_in_reaches_the_same_warehouse(spark, tmp_path, capsys, monkey
     assert rows_of(Database(spark, url).read_table(FACT_ORDERS)) == rows_of(facts)
 
 
+def test_a_database_with_other_table_names_is_taken_over(spark, warehouse, monkeypatch):
+    database = Database(spark, embedded_database_url(spark))
+    monkeypatch.setenv("DATABASE_URL", database.url)
+    for spec in STORED_TABLES:
+        database.create_table(spec)
+    database.create_table(replace(STAGED_ORDERS, name="inbox"), frame(spark, [order()]))
+
+    assert main(["import-database", warehouse.root, "--table", "staged_orders", "inbox"]) == 0
+    assert values_of(warehouse.staging.read(), "order_id") == ["ORD-000001"]
+
+
 def test_sql_and_ready_made_queries_print_their_result(spark, tmp_path, data_root, capsys):
     location = write_delivery(tmp_path / "orders.csv", [order(1), order(2)])
     assert main(["sql", location, "SELECT sum(quantity * unit_price) AS yen FROM {files}"]) == 0
