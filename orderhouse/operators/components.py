@@ -6,9 +6,11 @@ that a task merges whole components of the links that it holds instead of single
 
 import itertools
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from orderhouse.runtime import materialize
 
 _LINKS_PER_GROUP = 500_000
 
+# Tasks receive this module's functions by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(links: DataFrame, links_per_group: int = _LINKS_PER_GROUP) -> DataFrame:
     """Label every linked ``node`` with a ``root``: one node shared by its whole component.
@@ -26,7 +31,7 @@ def connected_components(links: DataFrame, links_per_group: int = _LINKS_PER_GRO
     logarithmically many. Links are grouped by their own hash, so a hub overloads no task.
 
     Args:
-        links: Undirected links between the string columns ``a`` and ``b``.
+        links: Undirected links between the columns ``a`` and ``b``, both strings or both integers.
         links_per_group: How many links one task holds in memory at a time.
     """
     merges = []
@@ -46,6 +51,17 @@ def connected_components(links: DataFrame, links_per_group: int = _LINKS_PER_GRO
     return roots
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the links ``a``-``b`` connect each one to."""
+    root = np.arange(node_count)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
@@ -61,7 +77,6 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def _merge_neighbours(links: DataFrame, groups: int, seed: int) -> DataFrame:
     """Give each node the lowest-drawn node that some group of links connects it to."""
 
-    # Defined here so that it is shipped by value and executors need not import this package.
     def roots_within_group(group: pa.Table) -> pa.Table:
         ends = pa.chunked_array(group["a"].chunks + group["b"].chunks).combine_chunks()
         encoded = ends.dictionary_encode()
@@ -71,21 +86,15 @@ def _merge_neighbours(links: DataFrame, groups: int, seed: int) -> DataFrame:
         by_draw = np.argsort(draws)
         nodes = nodes.take(by_draw)
         a, b = np.split(np.argsort(by_draw)[codes], 2)
+        return pa.table({"node": nodes, "root": nodes.take(lowest_connected(a, b, len(nodes)))})
 
-        root = np.arange(len(nodes))
-        while (apart := root[a] != root[b]).any():
-            a, b = root[a[apart]], root[b[apart]]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"node": nodes, "root": nodes.take(root)})
-
+    node_type = links.schema["a"].dataType.simpleString()
     draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     return (
         links.withColumns({**draws, "group": F.pmod(F.hash("a", "b"), F.lit(groups))})
         .repartitionById(groups, "group")
         .groupBy("group")
-        .applyInArrow(roots_within_group, "node string, root string")
+        .applyInArrow(roots_within_group, f"node {node_type}, root {node_type}")
         .groupBy("node")
         .agg(F.min_by("root", F.struct(F.xxhash64(F.lit(seed), "root"), "root")).alias("root"))
     )

@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key, such as a guest account, holds much of a table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ def lookup(
     key: str,
     how: str = "left",
     count_keys_in: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per ``key``.
 
@@ -45,14 +48,17 @@ def lookup(
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         count_keys_in: Where to look for hot keys, if that is cheaper to read than ``rows``.
+        spread_by: The columns that tell the rows of one key apart. By default all of them.
     """
     if is_small(table):
         return rows.join(table, key, how)
     hot = hot_keys(rows if count_keys_in is None else count_keys_in, key)
-    return salted_join(rows, table, key, hot, how)
+    return salted_join(rows, table, key, hot, how, spread_by)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: list, how: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join on ``key``, scattering the rows of ``hot`` keys and copying their ``table`` row.
 
     The salt is a hash of the row and its partition. That parts even exact copies, and unlike a
@@ -60,7 +66,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str
     """
     salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin(hot)
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *(spread_by or rows.columns)), F.lit(salts))
     row_salt = F.when(is_hot | F.isnull(key), scattered).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (

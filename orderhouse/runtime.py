@@ -38,13 +38,13 @@ def _scratch_root(context: SparkContext, shared: str | None) -> str:
     return local.new_subfolder("orderhouse", remove_at_exit=True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write ``rows`` to shared scratch space, with the given Parquet options, and read them back.
 
     This cuts the lineage in a way that outlives any executor, and gives the planner the true size.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
