@@ -112,7 +112,7 @@ def _watermark(spark: SparkSession, options: _Options) -> None:
 
 
 def _compact(spark: SparkSession, options: _Options) -> None:
-    """Fold each table's batches together, and print the folders that are no longer needed."""
+    """Fold each table's deltas together, and print the folders that are no longer needed."""
     warehouse = _warehouse(spark, options)
     for spec in STORED_TABLES:
         warehouse.table(spec).compact()

@@ -29,7 +29,7 @@ def cancellation_label() -> Column:
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """A fitted model. Its two tables are stored, so it can score any number of batches."""
+    """A fitted model. Its two tables are stored, so it can score any number of increments."""
 
     overall_rate: float
     baskets: DataFrame

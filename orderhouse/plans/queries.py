@@ -27,7 +27,7 @@ _LOAD_METRICS = schema_of(
     extracted_rows=LONG,
     rejected_rows=LONG,
     late_rows=LONG,
-    batch_rows=LONG,
+    new_rows=LONG,
     failures=LONG,
     watermark=DATE,
 )
@@ -209,7 +209,7 @@ def _stored_details(warehouse: Warehouse) -> DataFrame:
 
 
 def _explain_upsert(table: StoredTable, before: int) -> DataFrame:
-    """Read the stored table, with what the batches since version ``before`` did to each row."""
+    """Read the stored table, with what the increments since version ``before`` did to each row."""
     written = table.changes_since(before)
     return upsert_with_actions(table.read(version=before), written, table.spec.key)
 

@@ -1,8 +1,8 @@
-WITH batches AS (SELECT * FROM (${valid_feed_rows}) WHERE order_date > DATE '2023-01-01'),
+WITH increments AS (SELECT * FROM (${valid_feed_rows}) WHERE order_date > DATE '2023-01-01'),
 loaded AS (
-    SELECT * EXCLUDE (line_id, delivery_date) FROM batches
+    SELECT * EXCLUDE (line_id, delivery_date) FROM increments
     WHERE delivery_date IN (
-        SELECT delivery_date FROM batches GROUP BY delivery_date
+        SELECT delivery_date FROM increments GROUP BY delivery_date
         HAVING count(*) = count(DISTINCT order_id) AND NOT bool_or(${is_overlong_order})
     )
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivery_date DESC) = 1

@@ -1,4 +1,4 @@
--- The null-free rows of staging as it stood after each run that loaded a batch.
+-- The null-free rows of staging as it stood after each run that loaded an increment.
 WITH loads AS (SELECT * FROM (${load_runs}) WHERE outcome = 'loaded'),
 written AS (
     SELECT 0 AS written_by, * FROM staged_orders

@@ -1,6 +1,6 @@
 WITH valid AS (${valid_feed_rows}),
 runs AS (${load_runs}),
-batch_orders AS (
+new_orders AS (
     SELECT delivery_date, count(*) AS copies,
            CAST(copies > 1 AS INTEGER)
            + count(*) FILTER (length(order_id) > 20) + count(*) FILTER (length(customer_id) > 10)
@@ -14,13 +14,13 @@ counts AS (
     SELECT *,
         (SELECT count(*) FROM order_feed WHERE delivery_date = r.delivery_date) AS extracted_rows,
         (SELECT count(*) FROM valid WHERE delivery_date = r.delivery_date) AS valid_rows,
-        (SELECT CAST(coalesce(sum(copies), 0) AS BIGINT) FROM batch_orders
-         WHERE delivery_date = r.delivery_date) AS batch_rows,
-        (SELECT CAST(coalesce(sum(failed), 0) AS BIGINT) FROM batch_orders
+        (SELECT CAST(coalesce(sum(copies), 0) AS BIGINT) FROM new_orders
+         WHERE delivery_date = r.delivery_date) AS new_rows,
+        (SELECT CAST(coalesce(sum(failed), 0) AS BIGINT) FROM new_orders
          WHERE delivery_date = r.delivery_date) AS failures
     FROM runs r
 )
 SELECT delivery_date, outcome, extracted_rows, extracted_rows - valid_rows AS rejected_rows,
-       valid_rows - batch_rows AS late_rows, batch_rows, failures,
+       valid_rows - new_rows AS late_rows, new_rows, failures,
        NULLIF(watermark, DATE '-infinity') AS watermark
 FROM counts

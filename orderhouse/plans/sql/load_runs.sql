@@ -1,5 +1,5 @@
 -- One row per run of the recurring load, with the watermark before it (since) and after it.
--- A batch is refused exactly when the watermark lies before its delivery's last spoilt date.
+-- An increment is refused exactly when the watermark lies before its delivery's last spoilt date.
 WITH RECURSIVE ranked AS (
     SELECT *, row_number() OVER (PARTITION BY delivery_date, order_id ORDER BY order_date DESC) AS n
     FROM (${valid_feed_rows})

@@ -18,7 +18,7 @@ class Warehouse:
 
     Args:
         buckets: How many buckets to keep the tables that are keyed by order in. Choose about one
-            per gigabyte of facts once a batch's order ids are too many to broadcast.
+            per gigabyte of facts once an increment's order ids are too many to broadcast.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):

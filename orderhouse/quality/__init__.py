@@ -1,5 +1,5 @@
 """Validation in two layers, table constraints, feed profiles and reconciliation.
 
 Layer one (:mod:`.rows`) sets single rows aside and lets the rest go on. Layer two
-(:mod:`.batches`) refuses a whole batch whose remaining rows could not be stored together.
+(:mod:`.increments`) refuses a whole increment whose remaining rows could not be stored together.
 """

@@ -1,4 +1,4 @@
-"""Layer two of validation: a batch that repeats an order or has overlong text is refused whole."""
+"""Layer two of validation: an increment that repeats an order or has overlong text is refused whole."""
 
 from collections.abc import Sequence
 
@@ -33,20 +33,20 @@ def repeated_order_ids(orders: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def batch_failures(valid: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Every reason to refuse a batch of valid rows.
+def increment_failures(valid: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Every reason to refuse an increment of valid rows.
 
     Args:
-        per: Columns that tell several batches apart, so that all are checked in one job.
+        per: Columns that tell several increments apart, so that all are checked in one job.
     """
     overlong = list_failures(valid, width_rules(), keep=[*per, "order_id"])
     return repeated_order_ids(valid, per).unionByName(overlong)
 
 
-def without_refused(valid: DataFrame, failures: DataFrame, batch_column: str) -> DataFrame:
-    """The rows of those batches that have no failure."""
-    refused = materialize_if_large(failures.select(batch_column).distinct(), "refused-batches")
-    return lookup(valid, refused, batch_column, "left_anti")
+def without_refused(valid: DataFrame, failures: DataFrame, increment_column: str) -> DataFrame:
+    """The rows of those increments that have no failure."""
+    refused = materialize_if_large(failures.select(increment_column).distinct(), "refused-increments")
+    return lookup(valid, refused, increment_column, "left_anti")
 
 
 def describe_repeats(valid: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.cells import parse_date
 from orderhouse.functions.orders import is_complete
 from orderhouse.plans.warehouse import Warehouse
-from orderhouse.quality import batches, profiles, reconcile, tables
+from orderhouse.quality import increments, profiles, reconcile, tables
 from orderhouse.quality.rows import STANDARD_RULES, check_custom_rules
 from orderhouse.quality.rules import Rule, Verdict, count_failures
 from orderhouse.runtime import run_together
@@ -42,14 +42,14 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each delivery in both layers, store what fails, and return the rows that pass."""
     warehouse = Warehouse.scratch(spark)
     screened = STANDARD_RULES.screen(_feed(spark, data_dir))
-    failures = batches.batch_failures(screened.valid, per=["delivery_date"])
+    failures = increments.increment_failures(screened.valid, per=["delivery_date"])
     stored_failures, _ = run_together(
         spark,
-        lambda: warehouse.publish("batch_failures", failures),
+        lambda: warehouse.publish("increment_failures", failures),
         lambda: warehouse.publish("rejected_rows", screened.rejected),
     )
     logger.info("Rejected rows and the failures of refused deliveries are in %s", warehouse.root)
-    accepted = batches.without_refused(screened.valid, stored_failures, "delivery_date")
+    accepted = increments.without_refused(screened.valid, stored_failures, "delivery_date")
     return accepted.select(*FEED_SCHEMA.names)
 
 
@@ -67,12 +67,12 @@ def validate_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that a delivery repeats, telling exact copies from conflicts."""
-    return batches.describe_repeats(STANDARD_RULES.screen(_feed(spark, data_dir)).valid)
+    return increments.describe_repeats(STANDARD_RULES.screen(_feed(spark, data_dir)).valid)
 
 
 def check_storage_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the feed cells that would not fit the staging table."""
-    return batches.oversized_cells(_feed(spark, data_dir), keep=["line_id"])
+    return increments.oversized_cells(_feed(spark, data_dir), keep=["line_id"])
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the export against all rules of an order table, and return every failure."""
     failures = tables.table_failures(
-        read_table(spark, data_dir, "order_export"), table_rules=[batches.repeated_order_ids]
+        read_table(spark, data_dir, "order_export"), table_rules=[increments.repeated_order_ids]
     )
     stored = Warehouse.scratch(spark).publish("failures", failures)
     return _log_verdict("The order table check", stored)

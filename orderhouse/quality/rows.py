@@ -37,7 +37,7 @@ class RowRules:
     extra: Sequence[Rule] = ()
 
     def screen(self, rows: DataFrame) -> "Screened":
-        """Apply the rules to order rows, raw or typed, in a batch or a stream.
+        """Apply the rules to order rows, raw or typed, in a table or a stream.
 
         Columns other than the nine are carried along.
         """

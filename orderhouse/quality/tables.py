@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderhouse.operators.skew import lookup
-from orderhouse.quality.batches import repeated_order_ids
+from orderhouse.quality.increments import repeated_order_ids
 from orderhouse.quality.rules import Refused, Rule, list_failures
 from orderhouse.runtime import materialize, materialize_if_large
 from orderhouse.schemas import ORDER_COLUMNS, ORDER_SCHEMA, PRODUCT_IDS, STATUSES

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 # The shop's range: product id, name and list price in yen.
 CATALOGUE = (
-    ("P001", "Wireless earphones", 8800),
-    ("P002", "Smart watch", 24800),
-    ("P003", "Power bank", 3980),
-    ("P004", "USB hub", 2480),
-    ("P005", "Webcam", 6800),
-    ("P006", "Keyboard", 9800),
-    ("P007", "Mouse", 3200),
-    ("P008", "Headset", 12800),
-    ("P009", "External SSD", 14800),
-    ("P010", "Laptop stand", 4500),
+    ("P001", "Rice cooker", 8800),
+    ("P002", "Espresso machine", 24800),
+    ("P003", "Cast-iron teapot", 3980),
+    ("P004", "Bamboo steamer", 2480),
+    ("P005", "Carving knife", 6800),
+    ("P006", "Stock pot", 9800),
+    ("P007", "Pepper mill", 3200),
+    ("P008", "Bread maker", 12800),
+    ("P009", "Copper pan", 14800),
+    ("P010", "Chopping board", 4500),
 )
 # Common Japanese family and given names, combined at random.
 _FAMILY_NAMES = ("佐藤", "鈴木", "高橋", "田中", "伊藤", "渡辺", "山本", "中村", "小林", "加藤")

@@ -1,7 +1,7 @@
-"""Parquet tables that can be upserted safely, at a cost that follows the size of the batch.
+"""Parquet tables that can be upserted safely, at a cost that follows the size of the delta.
 
-Rewriting a huge table for every batch would dominate a load. So an upsert writes only its rows, as
-a new version, and a read lays those batches over the last whole version with an anti join. A write
+Rewriting a huge table for every delta would dominate a load. So an upsert writes only its rows, as
+a new version, and a read lays those deltas over the last whole version with an anti join. A write
 that fails leaves the table as it was, and a DataFrame that was read earlier stays valid.
 
 A table has one writer at a time. Nothing is ever deleted here;
@@ -18,23 +18,23 @@ from orderhouse.sources.versions import FINISHED, History, Version
 
 _ADOPTED_PATH = "_ADOPTED_PATH"
 
-# Batches are folded into a whole version once their burden on a read passes both limits. It is a
+# Deltas are folded into a whole version once their burden on a read passes both limits. It is a
 # fixed amount for opening each, plus their size where they have to be merged by key.
 _COMPACT_ABOVE_BYTES = 128 * 2**20
 _COMPACT_ABOVE_SHARE = 0.1
-_BATCH_OVERHEAD_BYTES = 4 * 2**20
+_DELTA_OVERHEAD_BYTES = 4 * 2**20
 
 
 class StoredTable:
     """A table in the folder ``path``. One that was never written reads as empty.
 
     A write can record a *position*: how far into its source it brings the table, such as a
-    stream's batch number. It is stored in the same step as the rows, so a job that is run again
+    stream's trigger number. It is stored in the same step as the rows, so a job that is run again
     can tell exactly what it has already applied.
 
     Args:
-        buckets: Bucket whole versions by key from now on, so that laying batches over them
-            shuffles only the batches. This is for tables whose changed keys are too many to
+        buckets: Bucket whole versions by key from now on, so that laying deltas over them
+            shuffles only the deltas. This is for tables whose changed keys are too many to
             broadcast. Spark knows buckets only through its catalog, so each such version is
             registered there.
     """
@@ -71,10 +71,10 @@ class StoredTable:
 
     def read(self, *, version: int | None = None, lineage: bool = False) -> DataFrame:
         """The table's rows, now or as of an earlier ``version``."""
-        base, batches = History(self._folder).content(version)
+        base, deltas = History(self._folder).content(version)
         rows = self._read_base(base)
-        if batches:
-            rows = self._overlay(rows, batches)
+        if deltas:
+            rows = self._overlay(rows, deltas)
         return rows.select(*(self.spec.stored_schema if lineage else self.spec.schema).names)
 
     def changes_since(self, version: int | None) -> DataFrame | None:
@@ -83,11 +83,11 @@ class StoredTable:
         Returns None if those rows do not tell the whole story, as when the table was replaced in
         between or their folders are gone. The caller then has to read the whole table.
         """
-        batches = None if version is None else History(self._folder).batches_after(version)
-        if batches is None:
+        deltas = None if version is None else History(self._folder).deltas_after(version)
+        if deltas is None:
             return None
-        rows = self._read_batches(batches)
-        if self.spec.key and len(batches) > 1:
+        rows = self._read_deltas(deltas)
+        if self.spec.key and len(deltas) > 1:
             rows = self._without_outranked(rows)
         return rows.select(*self.spec.columns)
 
@@ -112,19 +112,19 @@ class StoredTable:
         """Overwrite or add ``rows``, which must have distinct keys."""
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert by")
-        self._save_batch(rows, position)
+        self._save_delta(rows, position)
 
     def append(self, rows: DataFrame, position: int) -> None:
         """Add ``rows`` to a table without a key, unless it has already reached ``position``."""
         if self.spec.key:
             raise ValueError(f"{self.spec.name} has a key; upsert into it instead")
         if not self.has_reached(position):
-            self._save_batch(rows, position)
+            self._save_delta(rows, position)
 
     def compact(self) -> None:
-        """Fold the batches into one whole version, after which a read is a plain Parquet scan."""
-        base, batches = History(self._folder).content()
-        parts = [part for part in (base, *batches) if part.kind != "empty"]
+        """Fold the deltas into one whole version, after which a read is a plain Parquet scan."""
+        base, deltas = History(self._folder).content()
+        parts = [part for part in (base, *deltas) if part.kind != "empty"]
         needs_buckets = self._buckets and any(part.buckets != self._buckets for part in parts)
         if len(parts) > 1 or needs_buckets:
             self._save_whole(self.read(lineage=True), "compacted", self.position)
@@ -143,26 +143,26 @@ class StoredTable:
         )
         return self.spark.table(_catalog_name(base))
 
-    def _read_batches(self, batches: list[Version]) -> DataFrame:
+    def _read_deltas(self, deltas: list[Version]) -> DataFrame:
         schema = schema_of(self.spec.stored_schema, _version=LONG)
-        if not batches:
+        if not deltas:
             return self._no_rows(schema)
-        return self.spark.read.schema(schema).parquet(*(self._path(batch) for batch in batches))
+        return self.spark.read.schema(schema).parquet(*(self._path(delta) for delta in deltas))
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def _overlay(self, base: DataFrame, batches: list[Version]) -> DataFrame:
+    def _overlay(self, base: DataFrame, deltas: list[Version]) -> DataFrame:
         key = list(self.spec.key)
         base = base.withColumn("_version", F.lit(0).cast(LONG))
-        changed = self._read_batches(batches)
+        changed = self._read_deltas(deltas)
         if not key:
             return base.unionByName(changed)
         untouched = base.join(changed.select(*key), key, "left_anti")
         if self.spec.precedence:
             changed = changed.unionByName(base.join(changed.select(*key), key, "left_semi"))
-        if self.spec.precedence or len(batches) > 1:
+        if self.spec.precedence or len(deltas) > 1:
             changed = self._without_outranked(changed)
         return untouched.unionByName(changed)
 
@@ -194,10 +194,10 @@ class StoredTable:
         base, _ = history.content()
         self._save(rows, history.next(kind, position, self._buckets or base.buckets))
 
-    def _save_batch(self, rows: DataFrame, position: int | None) -> None:
-        batch = History(self._folder).next("changes", position)
-        number = F.lit(batch.number).cast(LONG)
-        self._save(self._conform(rows).withColumn("_version", number), batch)
+    def _save_delta(self, rows: DataFrame, position: int | None) -> None:
+        delta = History(self._folder).next("changes", position)
+        number = F.lit(delta.number).cast(LONG)
+        self._save(self._conform(rows).withColumn("_version", number), delta)
         if self._is_due_for_compaction():
             self.compact()
 
@@ -214,11 +214,11 @@ class StoredTable:
             writer.save()
 
     def _is_due_for_compaction(self) -> bool:
-        base, batches = History(self._folder).content()
-        burden = _BATCH_OVERHEAD_BYTES * len(batches)
+        base, deltas = History(self._folder).content()
+        burden = _DELTA_OVERHEAD_BYTES * len(deltas)
         if self.spec.key:
-            burden += sum(self._folder.size(batch.name) for batch in batches)
-        if len(batches) < 2 or burden <= _COMPACT_ABOVE_BYTES:
+            burden += sum(self._folder.size(delta.name) for delta in deltas)
+        if len(deltas) < 2 or burden <= _COMPACT_ABOVE_BYTES:
             return False
         if base.kind == "empty":
             return True

@@ -5,7 +5,7 @@ once Spark has put its ``_SUCCESS`` file there. The name says all there is to kn
 
     fact_orders/
         00000001-full-in512-3f9c21aa07d5/     all rows, in 512 buckets
-        00000002-changes-at7-90b1d4e25c68/    a batch of new and changed rows, up to position 7
+        00000002-changes-at7-90b1d4e25c68/    a delta of new and changed rows, up to position 7
 
 The random ending keeps a write clear of an earlier attempt that failed.
 """
@@ -54,19 +54,19 @@ class History:
         self.latest = self._versions[-1]
 
     def content(self, number: int | None = None) -> tuple[Version, list[Version]]:
-        """The whole version, and the batches after it, that make up the table at ``number``."""
+        """The whole version, and the deltas after it, that make up the table at ``number``."""
         number = self.latest.number if number is None else number
         if any(v.number == number + 1 and v.kind == "compacted" for v in self._versions):
             return self.content(number + 1)
         reached = [version for version in self._versions if version.number <= number]
         base = next(version for version in reversed(reached) if version.kind != "changes")
-        batches = [version for version in reached if version.number > base.number]
-        if base.number + len(batches) != number:
+        deltas = [version for version in reached if version.number > base.number]
+        if base.number + len(deltas) != number:
             raise FileNotFoundError(f"Version {number} of {self._path} is incomplete")
-        return base, batches
+        return base, deltas
 
-    def batches_after(self, number: int) -> list[Version] | None:
-        """The batches since ``number``, or None if some are gone or the table was replaced."""
+    def deltas_after(self, number: int) -> list[Version] | None:
+        """The deltas since ``number``, or None if some are gone or the table was replaced."""
         later = [version for version in self._versions if version.number > number]
         if len(later) != self.latest.number - number:
             return None

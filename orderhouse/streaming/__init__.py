@@ -2,5 +2,5 @@
 
 Changes can be days late and none may be dropped, so no event-time watermark could ever free a
 state store. What a job must remember per order or change therefore lives in stored tables. Every
-micro-batch can be handled twice without harm, so a job resumes from its checkpoint after any stop.
+trigger can be handled twice without harm, so a job resumes from its checkpoint after any stop.
 """

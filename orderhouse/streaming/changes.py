@@ -73,16 +73,16 @@ def keep_current_orders(
     """Keep each order's last valid change in ``CURRENT_ORDERS``, and set invalid ones aside.
 
     The table ranks an order's rows by update time, so a late change displaces no newer one and a
-    micro-batch is written without reading what is stored.
+    trigger is written without reading what is stored.
     """
     current = warehouse.table(CURRENT_ORDERS)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        screened = rules.screen(batch)
+    def merge(arrivals: DataFrame, trigger: int) -> None:
+        screened = rules.screen(arrivals)
         run_together(
             warehouse.spark,
             lambda: set_changes_aside(warehouse, screened.rejected),
-            lambda: current.upsert(latest_changes(screened.valid), batch_id),
+            lambda: current.upsert(latest_changes(screened.valid), trigger),
         )
 
     return start_stream(changes, warehouse, "current_orders", merge, every)
@@ -94,9 +94,9 @@ def total_statuses(
     """Keep ``STATUS_TOTALS`` current, moving each changed order out of its old status."""
     states, totals = warehouse.table(ORDER_STATES), warehouse.table(STATUS_TOTALS)
 
-    def restate(batch: DataFrame, batch_id: int) -> None:
-        priced = batch.withColumn("amount", F.zeroifnull(order_amount()))
-        states.upsert(latest_changes(priced.select(*ORDER_STATES.columns)), batch_id)
+    def restate(arrivals: DataFrame, trigger: int) -> None:
+        priced = arrivals.withColumn("amount", F.zeroifnull(order_amount()))
+        states.upsert(latest_changes(priced.select(*ORDER_STATES.columns)), trigger)
         follow_table(totals, states, _status_moves)
 
     return start_stream(changes, warehouse, "status_totals", restate, every)
@@ -130,12 +130,12 @@ def count_hourly_changes(
     """Keep ``HOURLY_COUNTS`` current, counting each change once in the UTC hour it was made."""
     seen, hours = warehouse.table(SEEN_CHANGES), warehouse.table(HOURLY_COUNTS)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*SEEN_CHANGES.columns).distinct()
+    def count(arrivals: DataFrame, trigger: int) -> None:
+        arrived = arrivals.select(*SEEN_CHANGES.columns).distinct()
         # Ids grow with the log, so this bound lets the scan skip nearly all that were seen before.
-        (oldest,) = batch.agg(F.min("change_id")).first()
+        (oldest,) = arrivals.agg(F.min("change_id")).first()
         recent = seen.read().where(F.col("change_id") >= oldest)
-        seen.append(arrived.join(recent, "change_id", "left_anti"), batch_id)
+        seen.append(arrived.join(recent, "change_id", "left_anti"), trigger)
         follow_table(hours, seen, lambda _, fresh: _hourly_shares(fresh))
 
     return start_stream(changes, warehouse, "hourly_counts", count, every)
@@ -159,16 +159,16 @@ def enrich_changes(
     is delivered again, however much later, is still there only once.
     """
 
-    def enrich(batch: DataFrame, batch_id: int) -> None:
+    def enrich(arrivals: DataFrame, trigger: int) -> None:
         customers = warehouse.dim_customer.read().toDF("customer_id", "stored_customer_name")
         products = warehouse.dim_product.read().toDF("product_id", "stored_product_name", "listed")
         enriched = (
-            batch.select("change_id", "order_id", "customer_id", "product_id", "unit_price")
+            arrivals.select("change_id", "order_id", "customer_id", "product_id", "unit_price")
             .distinct()
-            .transform(lookup, customers, "customer_id", count_keys_in=batch)
-            .transform(lookup, products, "product_id", count_keys_in=batch)
+            .transform(lookup, customers, "customer_id", count_keys_in=arrivals)
+            .transform(lookup, products, "product_id", count_keys_in=arrivals)
             .withColumn("price_difference", F.col("unit_price").cast(LONG) - F.col("listed"))
         )
-        warehouse.table(ENRICHED_CHANGES).upsert(enriched, batch_id)
+        warehouse.table(ENRICHED_CHANGES).upsert(enriched, trigger)
 
     return start_stream(changes, warehouse, "enriched_changes", enrich, every)

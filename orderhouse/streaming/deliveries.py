@@ -10,7 +10,7 @@ from orderhouse.operators.merge import latest_per_key
 from orderhouse.plans.loads import store_orders
 from orderhouse.plans.totals import MONTHLY_TOTALS, add_to_totals
 from orderhouse.plans.warehouse import Warehouse
-from orderhouse.quality.batches import batch_failures, without_refused
+from orderhouse.quality.increments import increment_failures, without_refused
 from orderhouse.quality.rows import STANDARD_RULES, RowRules
 from orderhouse.reports.orders import sales_by_month
 from orderhouse.runtime import run_together
@@ -34,7 +34,7 @@ VALID_ROWS = "valid_rows"
 QUARANTINED_ROWS = "quarantined_rows"
 REFUSED_DELIVERIES = TableSpec(
     "refused_deliveries",
-    schema_of(FAILURE_SCHEMA, delivery_date=DATE, batch_id=INT),
+    schema_of(FAILURE_SCHEMA, delivery_date=DATE, trigger=INT),
 )
 OUTCOME_COUNTS = TableSpec(
     "outcome_counts",
@@ -49,7 +49,7 @@ def read_deliveries(
 ) -> DataFrame:
     """Stream the CSV files in the ``delivery_date=yyyy-MM-dd`` folders of ``inbox``.
 
-    Senders must move each folder in whole, oldest first. A micro-batch takes all new files, so a
+    Senders must move each folder in whole, oldest first. A trigger takes all new files, so a
     delivery is never split between two. A header that disagrees with ``schema`` stops the stream.
     """
     reader = spark.readStream.schema(schema).options(**READ_OPTIONS, multiLine=True)
@@ -71,15 +71,15 @@ def load_arrivals(
     warehouse.create_tables()
     refusals = warehouse.table(REFUSED_DELIVERIES)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with rules.screen(batch).cached() as screened:
-            failures = batch_failures(screened.valid, per=["delivery_date"])
+    def load(arrivals: DataFrame, trigger: int) -> None:
+        with rules.screen(arrivals).cached() as screened:
+            failures = increment_failures(screened.valid, per=["delivery_date"])
             run_together(
                 warehouse.spark,
-                lambda: refusals.append(failures.withColumn("batch_id", F.lit(batch_id)), batch_id),
-                lambda: warehouse.append(STREAM_REJECTS, screened.rejected, batch_id),
+                lambda: refusals.append(failures.withColumn("trigger", F.lit(trigger)), trigger),
+                lambda: warehouse.append(STREAM_REJECTS, screened.rejected, trigger),
             )
-            refused = refusals.read().where(F.col("batch_id") == batch_id)
+            refused = refusals.read().where(F.col("trigger") == trigger)
             accepted = without_refused(screened.valid, refused, "delivery_date")
             store_orders(warehouse, latest_per_key(accepted, ["order_id"], ["delivery_date"]))
 
@@ -97,8 +97,8 @@ def quarantine_rows(
     A row's outcome is ``valid`` or the name of its first failing field.
     """
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        with rules.screen(batch).cached() as screened:
+    def route(arrivals: DataFrame, trigger: int) -> None:
+        with rules.screen(arrivals).cached() as screened:
             valid = screened.valid
             rejected = screened.rejected.withColumnRenamed("error_column", "outcome")
             outcomes = (
@@ -108,9 +108,9 @@ def quarantine_rows(
             )
             run_together(
                 warehouse.spark,
-                lambda: warehouse.append(VALID_ROWS, valid, batch_id),
-                lambda: warehouse.append(QUARANTINED_ROWS, rejected, batch_id),
-                lambda: add_to_totals(warehouse.table(OUTCOME_COUNTS), outcomes, batch_id),
+                lambda: warehouse.append(VALID_ROWS, valid, trigger),
+                lambda: warehouse.append(QUARANTINED_ROWS, rejected, trigger),
+                lambda: add_to_totals(warehouse.table(OUTCOME_COUNTS), outcomes, trigger),
             )
 
     return start_stream(feed, warehouse, "quarantine_rows", route, every)
@@ -121,8 +121,8 @@ def total_completed_sales(
 ) -> StreamingQuery:
     """Keep the completed sales per month current. Spark's state store holds one row per month."""
 
-    def publish(months: DataFrame, batch_id: int) -> None:
-        warehouse.table(COMPLETED_SALES).replace(months, batch_id)
+    def publish(months: DataFrame, trigger: int) -> None:
+        warehouse.table(COMPLETED_SALES).replace(months, trigger)
 
     months = sales_by_month(orders.where(has_status("completed")))
     return start_stream(months, warehouse, "completed_sales", publish, every, "complete")

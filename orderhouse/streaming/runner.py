@@ -12,7 +12,7 @@ def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle_batch: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -26,7 +26,7 @@ def start_stream(
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/stream_checkpoints/{name}")
-        .foreachBatch(handle_batch)
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start()
     )

@@ -29,24 +29,24 @@ def track_settlements(
     """Keep in ``SETTLEMENTS`` each order's first pending change and the first closing one after it.
 
     A late pending change can move an order's start back past closing changes that did not count
-    before, so all of those are kept. A micro-batch recomputes only the orders that it names.
+    before, so all of those are kept. A trigger recomputes only the orders that it names.
     """
     settlements, closings = warehouse.table(SETTLEMENTS), warehouse.table(CLOSING_CHANGES)
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        closings.append(batch.where(has_status("completed") | has_status("cancelled")), batch_id)
-        pending = _first_pending(batch, settlements.read(lineage=True))
+    def settle(arrivals: DataFrame, trigger: int) -> None:
+        closings.append(arrivals.where(has_status("completed") | has_status("cancelled")), trigger)
+        pending = _first_pending(arrivals, settlements.read(lineage=True))
         pending = materialize_if_large(pending, "first-pending")
-        settlements.upsert(_with_settlement(pending, closings.read()), batch_id)
+        settlements.upsert(_with_settlement(pending, closings.read()), trigger)
 
     return start_stream(changes, warehouse, "settlements", settle, every)
 
 
-def _first_pending(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The earliest ``pending`` change so far of each order in ``batch`` that has one."""
-    known = stored.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+def _first_pending(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The earliest ``pending`` change so far of each order in ``arrivals`` that has one."""
+    known = stored.join(arrivals.select("order_id").distinct(), "order_id", "left_semi")
     return (
-        batch.where(has_status("pending"))
+        arrivals.where(has_status("pending"))
         .select("order_id", *CHANGE_ORDER)
         .union(known.select("order_id", "pending_at", "pending_change_id"))
         .groupBy("order_id")

@@ -116,8 +116,8 @@ def _with_copies(draw, rows):
     return rows
 
 
-def _batch(draw, flaw, days_later=0):
-    """Raw rows with distinct ids, but for the ``flaw`` that gets a batch refused."""
+def _increment(draw, flaw, days_later=0):
+    """Raw rows with distinct ids, but for the ``flaw`` that gets an increment refused."""
     orders = [{**_order(draw), "order_id": id_} for id_ in draw.sample(_ids(draw), 50)]
     for order in orders:
         order["order_date"] += timedelta(draw.choice([0, days_later]))
@@ -133,7 +133,7 @@ def _feed(draw):
     rows = [
         {"delivery_date": date(2024, 1, 1) + timedelta(30 * n), **row}
         for n, flaw in enumerate([None, "repeats", None, "overlong", None])
-        for row in _batch(draw, flaw, days_later=4 * n)
+        for row in _increment(draw, flaw, days_later=4 * n)
     ]
     draw.shuffle(rows)
     rows.append({"delivery_date": date(2024, 1, 2), **dict.fromkeys(ORDER_COLUMNS)})
@@ -177,7 +177,7 @@ def _records(draw):
     broken = [None, "", " ", "a,b", ",,,,,,,,", '"open', 'a"b,,,,,,,,', '"a"b,,,,,,,,', "," * 20]
     rows = [{"file_id": 0, "record_no": 2, "record_text": record(usual)}]
     for file_id, (columns, header, flaw) in enumerate(files, start=1):
-        texts = [record(row.get(name) for name in columns) for row in _batch(draw, flaw)]
+        texts = [record(row.get(name) for name in columns) for row in _increment(draw, flaw)]
         for record_no, text in enumerate([header, *texts, *broken, header], start=1):
             rows.append({"file_id": file_id, "record_no": record_no, "record_text": text})
     draw.shuffle(rows)

@@ -18,7 +18,7 @@ def test_generate_load_and_report(spark, tmp_path, capsys):
     assert main(["generate", feed, "--rows", "500"]) == 0
     assert main(["load", warehouse, feed]) == 0
     report = json.loads(capsys.readouterr().out)
-    assert (report["outcome"], report["batch_rows"]) == ("loaded", 500)
+    assert (report["outcome"], report["new_rows"]) == ("loaded", 500)
 
     assert main(["report", warehouse, "statuses", "--output", from_star]) == 0
     assert main(["report-files", feed, "statuses", "--output", from_files]) == 0

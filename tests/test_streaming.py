@@ -1,4 +1,4 @@
-"""Streaming jobs under late rows, crashes and micro-batches that are handled twice."""
+"""Streaming jobs under late rows, crashes and triggers that are handled twice."""
 
 import os
 
@@ -126,7 +126,7 @@ def test_older_and_invalid_changes_displace_nothing(send, warehouse):
     assert values_of(warehouse.table(changes.CURRENT_ORDERS).read(), "quantity") == [5]
 
 
-def test_the_status_totals_are_current_after_every_batch(send, warehouse):
+def test_the_status_totals_are_current_after_every_trigger(send, warehouse):
     totals = warehouse.table(changes.STATUS_TOTALS)
     send(changes.total_statuses, change(2, 10, status="pending"))
     assert rows_of(totals.read()) == [("pending", 1, 1000)]

@@ -117,7 +117,7 @@ def test_obsolete_folders_of_grouped_tables_are_found_too(warehouse, stock):
     assert "/counts/monday/00000001-full-" in obsolete
 
 
-def test_many_batches_are_compacted_unasked(table, stock, monkeypatch):
+def test_many_deltas_are_compacted_unasked(table, stock, monkeypatch):
     monkeypatch.setattr("orderhouse.sources.tables._COMPACT_ABOVE_BYTES", 10 * 2**20)
     for units in range(3):
         table.upsert(stock(a=units))
@@ -142,7 +142,7 @@ def test_adopted_files_are_never_changed(spark, warehouse, table, stock, tmp_pat
     assert not any("original" in path for path in warehouse.obsolete_paths())
 
 
-def test_a_bucketed_table_shuffles_only_its_batches(spark, path, stock, as_if_large):
+def test_a_bucketed_table_shuffles_only_its_deltas(spark, path, stock, as_if_large):
     table = StoredTable(spark, path, STOCK)
     table.replace(stock(old=1))
     StoredTable(spark, path, STOCK, buckets=4).compact()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.functions.cells import parse_date, parse_integer
-from orderhouse.quality.batches import batch_failures
+from orderhouse.quality.increments import increment_failures
 from orderhouse.quality.rows import STANDARD_RULES, RowRules
 from orderhouse.quality.rules import Refused, Rule, Verdict
 from orderhouse.quality.tables import require_schema, table_failures
@@ -71,12 +71,12 @@ def test_callers_widen_the_catalogue_and_add_rules_on_typed_values(spark):
     assert rows_of(screened.rejected, "error_kind", "error_value") == [("bulk", "100.0")]
 
 
-def test_the_batch_check_sees_only_valid_rows_and_counts_code_points(spark):
+def test_the_increment_check_sees_only_valid_rows_and_counts_code_points(spark):
     passing = [order(1), order(1, quantity=0), order(2, customer_name="𠮷" * 100)]
-    assert batch_failures(screen(spark, passing).valid).isEmpty()
+    assert increment_failures(screen(spark, passing).valid).isEmpty()
 
     failing = [order(1), order(1), order(2, customer_id="C-000000001", product_name="x" * 101)]
-    assert rows_of(batch_failures(screen(spark, failing).valid), "column_name", "check_name") == [
+    assert rows_of(increment_failures(screen(spark, failing).valid), "column_name", "check_name") == [
         ("customer_id", "too_long"),
         ("order_id", "unique"),
         ("product_name", "too_long"),
