@@ -28,6 +28,7 @@ from orderhouse.operators.skew import lookup
 from orderhouse.runtime import materialize
 
 _BLOCK_BITS = 31
+_BLOCK_MASK = (1 << _BLOCK_BITS) - 1
 _CHECK_BITS = 5
 _COVERING_RADIUS = 1
 # Visits grow about sevenfold with every two bits of distance.
@@ -75,7 +76,7 @@ def _replicate(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     for block, threshold in enumerate([max_distance // 2, (max_distance - 1) // 2]):
         if threshold < 0:
             continue
-        bits = F.shiftrightunsigned("fingerprint", block * _BLOCK_BITS) % (1 << _BLOCK_BITS)
+        bits = F.shiftrightunsigned("fingerprint", block * _BLOCK_BITS).bitwiseAND(_BLOCK_MASK)
         for is_visitor, reach in ((False, _COVERING_RADIUS), (True, _COVERING_RADIUS + threshold)):
             by_syndrome = constant(_flips_by_syndrome(reach), "array<array<long>>")
             flips = F.get(by_syndrome, _syndrome(bits))
