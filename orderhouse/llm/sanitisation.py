@@ -39,7 +39,8 @@ class Policy:
         max_disclosure: The share of an entity's information that a term may reveal.
         window: How many terms on each side of a mention count as occurring with it.
         min_texts: In how many different texts a term must occur with an entity to be judged.
-            Every rare word is unique to its one document, which shows no link to anything.
+            At 1, even a word that occurs just once counts: whoever can search the original corpus
+            finds the entity by it. Raise this to spare such words.
         protected_terms: Lower-case terms, such as surnames, that are entities themselves.
         taxonomy: The broader term for a lower-case term, such as a town's region.
         prefix_length: Any other term generalises to this many characters and a ``*``.
@@ -47,7 +48,7 @@ class Policy:
 
     max_disclosure: float = 0.9
     window: int = 20
-    min_texts: int = 3
+    min_texts: int = 1
     protected_terms: frozenset[str] = frozenset()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
     prefix_length: int = 3

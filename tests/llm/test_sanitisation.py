@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from orderhouse.llm.sanitisation import Policy, disclosures, sanitise
 from tests.llm.corpus import by_id, documents, open_corpus, prose, with_clashing_columns
 
 CARD = "4111 1111 1111 1111"
+LENIENT = Policy(min_texts=3)
 
 
 def plain_identifiers(text):
@@ -73,15 +75,22 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark):
 
 
 def test_revealing_terms_are_generalised_or_else_removed(spark, as_if_large):
-    rows = {row.row.doc_id: row for row in sanitise(clinic_corpus(spark)).collect()}
+    rows = {row.row.doc_id: row for row in sanitise(clinic_corpus(spark), LENIENT).collect()}
     assert rows[0].text == f"{prose(0, 3)} [REMOVED] onc*, the [EMAIL]"
     assert [span.kind for span in rows[0].spans] == ["email", "generalised", "removed"]
     assert all(rows[n].text == rows[n].row.text and not rows[n].spans for n in range(4, 40))
 
 
+def test_a_unique_word_goes_only_within_the_window(spark):
+    texts = ["quokka the the quorum 10.0.0.1", *["the quota"] * 9]
+    (row,) = sanitise(documents(spark, texts), Policy(window=2)).where("size(spans) > 0").collect()
+    assert row.text == "quokka the the quo* [IP]"
+
+
 def test_protected_terms_and_a_taxonomy(spark):
     texts = [f"“Okabe” of Ely {prose(n, 2)}" for n in range(3)] + ["of York"] * 20 + ["of"] * 9
-    policy = Policy(protected_terms=frozenset({"okabe"}), taxonomy={"ely": "town", "york": "town"})
+    towns = {"ely": "town", "york": "town"}
+    policy = replace(LENIENT, protected_terms=frozenset({"okabe"}), taxonomy=towns)
     rows = {row.row.doc_id: row for row in sanitise(documents(spark, texts), policy).collect()}
     assert rows[0].text == f"“[ENTITY]” of [town] {prose(0, 2)}"
     assert rows[3].text == "of York"
@@ -92,7 +101,7 @@ def test_odd_rows(spark):
     repeated = [(4, "rare a@b.example")] * 3
     rows = [(0, None), (1, ""), (None, "😀 10.0.0.1"), (2, f"{long_text} {CARD}"), *repeated]
     docs = with_clashing_columns(documents(spark, [*rows, (5, f"{CARD} 7@b.example")]))
-    result = sanitise(docs)
+    result = sanitise(docs, LENIENT)
     assert result.schema["row"].dataType.names == docs.columns
     assert sorted((row.text for row in result.collect()), key=str) == sorted(
         [None, "", "😀 [IP]", f"{long_text} [CARD]", *["rare [EMAIL]"] * 3, "[EXPOSED] [EMAIL]"],
