@@ -24,23 +24,23 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
     return target.join(source, list(key), "left_anti").unionByName(source).select(*target.columns)
 
 
-def upsert_with_actions(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The result of :func:`upsert`, with an ``action`` that says what happened to each row.
+def with_actions(
+    after: DataFrame, before: DataFrame, written: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Add to the rows ``after`` an upsert an ``action`` that says what it did to each.
 
     It is ``inserted`` for a new key, ``updated`` if a value changed, ``unchanged`` if the row was
-    overwritten with equal values (null equals null), and ``kept`` if ``source`` lacks the key.
+    overwritten with equal values (null equals null), and ``kept`` if ``written`` lacks the key.
     """
-    values = F.struct(*(name for name in target.columns if name not in key))
-    old, new = F.col("_old"), F.col("_new")
+    values = F.struct(*(name for name in after.columns if name not in key))
     action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "kept")
-        .when(old == new, "unchanged")
-        .otherwise("updated")
+        F.when(F.isnull("_old"), "inserted")
+        .when(F.col("_old") != values, "updated")
+        .when(F.col("_written"), "unchanged")
+        .otherwise("kept")
     )
     return (
-        target.select(*key, values.alias("_old"))
-        .join(source.select(*key, values.alias("_new")), list(key), "full")
-        .select(*key, F.coalesce(new, old).alias("_row"), action.alias("action"))
-        .select(*key, "_row.*", "action")
+        after.join(before.select(*key, values.alias("_old")), list(key), "left")
+        .join(written.select(*key, F.lit(True).alias("_written")), list(key), "left")
+        .select(*after.columns, action.alias("action"))
     )

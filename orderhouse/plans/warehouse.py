@@ -8,7 +8,7 @@ from orderhouse.runtime import scratch_folder
 from orderhouse.schemas import TableSpec
 from orderhouse.sources.snapshot import STORED_TABLES, table_path
 from orderhouse.sources.tables import StoredTable
-from orderhouse.sources.versions import obsolete_paths, parse_versions
+from orderhouse.sources.versions import History, obsolete_paths, parse_versions
 
 
 class Warehouse:
@@ -17,14 +17,19 @@ class Warehouse:
     One job at a time may load a warehouse; any number may read it meanwhile.
 
     Args:
-        buckets: How many buckets to keep the tables that are keyed by order in. Choose about one
-            per gigabyte of facts once an increment's order ids are too many to broadcast.
+        buckets: How many buckets to keep the large tables in; about one per gigabyte of facts.
+            By default a table keeps its number, and a new one gets one per shuffle partition.
+        sole_writer: See :meth:`as_sole_writer`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, buckets: int | None = None, sole_writer: bool = False
+    ):
         self.spark = spark
         self.root = root
         self.buckets = buckets
+        self._sole_writer = sole_writer
+        self._tables: dict[TableSpec, StoredTable] = {}
         self.staging = self.table(schemas.STAGED_ORDERS)
         self.dim_customer = self.table(schemas.DIM_CUSTOMER)
         self.dim_product = self.table(schemas.DIM_PRODUCT)
@@ -50,9 +55,15 @@ class Warehouse:
                 warehouse.table(spec).adopt(original.path)
         return warehouse
 
+    def as_sole_writer(self) -> "Warehouse":
+        """This warehouse for the length of one load. It lists each table's folders only once."""
+        return Warehouse(self.spark, self.root, self.buckets, sole_writer=True)
+
     def table(self, spec: TableSpec) -> StoredTable:
-        buckets = self.buckets if spec.key == ("order_id",) else None
-        return StoredTable(self.spark, f"{self.root}/{spec.name}", spec, buckets)
+        if spec not in self._tables:
+            path, buckets = f"{self.root}/{spec.name}", self.buckets if spec.is_bucketed else None
+            self._tables[spec] = StoredTable(self.spark, path, spec, buckets, self._sole_writer)
+        return self._tables[spec]
 
     def create_tables(self) -> None:
         """Create whichever of the staging, star and watermark tables are missing."""
@@ -71,7 +82,12 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """Read a table that :meth:`publish` or :meth:`append` wrote."""
-        return StoredTable.without_key(self.spark, f"{self.root}/{name}").read()
+        folder = Folder(self.spark.sparkContext, f"{self.root}/{name}")
+        latest = History(folder).latest
+        if not latest.number:
+            raise FileNotFoundError(f"No table has been written to {folder.path}")
+        files = self.spark.read.parquet(f"{folder.path}/{latest.name}")
+        return self.table(TableSpec(name, files.drop("_version").schema)).read()
 
     def obsolete_paths(self) -> list[str]:
         """The superseded folders of all tables. They may go once no running job still reads them.

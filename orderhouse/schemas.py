@@ -82,6 +82,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether the table grows with the business, so that no read should have to shuffle it."""
+        return self.key in (("order_id",), ("customer_id",), ("change_id",))
+
     @property
     def stored_schema(self) -> StructType:
         return schema_of(self.schema, self.lineage)

@@ -8,11 +8,14 @@ A table has one writer at a time. Nothing is ever deleted here;
 :func:`orderhouse.sources.versions.obsolete_paths` says what a retention job may remove.
 """
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderhouse.folders import Folder
+from orderhouse.operators.skew import shuffle_partitions
 from orderhouse.schemas import LONG, TableSpec, schema_of
 from orderhouse.sources.versions import FINISHED, History, Version
 
@@ -33,36 +36,35 @@ class StoredTable:
     can tell exactly what it has already applied.
 
     Args:
-        buckets: Bucket whole versions by key from now on, so that laying deltas over them
-            shuffles only the deltas. This is for tables whose changed keys are too many to
-            broadcast. Spark knows buckets only through its catalog, so each such version is
-            registered there.
+        buckets: Bucket whole versions by key, so that laying deltas over them shuffles only the
+            deltas. Spark knows buckets only through its catalog, so they are registered there.
+        sole_writer: List the versions only once, since all later ones come through this object.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        buckets: int | None = None,
+        sole_writer: bool = False,
+    ):
         self.spark = spark
         self.spec = spec
         self._buckets = buckets
         self._folder = Folder(spark.sparkContext, path)
-
-    @classmethod
-    def without_key(cls, spark: SparkSession, path: str) -> "StoredTable":
-        """Open a written table that has no key, taking its columns from its files."""
-        latest = History(Folder(spark.sparkContext, path)).latest
-        if not latest.number:
-            raise FileNotFoundError(f"No table has been written to {path}")
-        files = spark.read.parquet(f"{path}/{latest.name}")
-        return cls(spark, path, TableSpec(path, files.drop("_version").schema))
+        list_versions = partial(History, self._folder)
+        self._history = cache(list_versions) if sole_writer else list_versions
 
     @property
     def version(self) -> int:
         """The number of the latest finished write, or 0 if the table does not exist."""
-        return History(self._folder).latest.number
+        return self._history().latest.number
 
     @property
     def position(self) -> int | None:
         """The position that the latest write recorded, if any."""
-        return History(self._folder).latest.position
+        return self._history().latest.position
 
     def has_reached(self, position: int) -> bool:
         """Tell whether the table already holds its source up to ``position``."""
@@ -71,7 +73,7 @@ class StoredTable:
 
     def read(self, *, version: int | None = None, lineage: bool = False) -> DataFrame:
         """The table's rows, now or as of an earlier ``version``."""
-        base, deltas = History(self._folder).content(version)
+        base, deltas = self._history().content(version)
         rows = self._read_base(base)
         if deltas:
             rows = self._overlay(rows, deltas)
@@ -83,30 +85,30 @@ class StoredTable:
         Returns None if those rows do not tell the whole story, as when the table was replaced in
         between or their folders are gone. The caller then has to read the whole table.
         """
-        deltas = None if version is None else History(self._folder).deltas_after(version)
+        deltas = None if version is None else self._history().deltas_after(version)
         if deltas is None:
             return None
         rows = self._read_deltas(deltas)
         if self.spec.key and len(deltas) > 1:
-            rows = self._without_outranked(rows)
+            rows = self._without_outranked(rows, rows)
         return rows.select(*self.spec.columns)
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        history = History(self._folder)
-        if not history.latest.number:
-            self._folder.write_text(f"{history.next('empty').name}/{FINISHED}", "")
+        if not self.version:
+            self._write("empty")
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
-        name = History(self._folder).next("adopted").name
-        adopted = Folder(self.spark.sparkContext, path)
-        self._folder.write_text(f"{name}/{_ADOPTED_PATH}", adopted.path)
-        self._folder.write_text(f"{name}/{FINISHED}", "")
+        self._write("adopted", notes={_ADOPTED_PATH: Folder(self.spark.sparkContext, path).path})
+
+    def skip_to(self, position: int) -> None:
+        """Record that the source holds nothing for this table up to ``position``."""
+        self._write("unchanged", position)
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._save_whole(self._conform(rows), "full", position)
+        self._write("full", position, self._conform(rows))
 
     def upsert(self, rows: DataFrame, position: int | None = None) -> None:
         """Overwrite or add ``rows``, which must have distinct keys."""
@@ -123,14 +125,13 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold the deltas into one whole version, after which a read is a plain Parquet scan."""
-        base, deltas = History(self._folder).content()
+        base, deltas = self._history().content()
         parts = [part for part in (base, *deltas) if part.kind != "empty"]
-        needs_buckets = self._buckets and any(part.buckets != self._buckets for part in parts)
-        if len(parts) > 1 or needs_buckets:
-            self._save_whole(self.read(lineage=True), "compacted", self.position)
+        if len(parts) > 1 or any(part.buckets != self._bucket_count(base) for part in parts):
+            self._write("compacted", self.position, self.read(lineage=True))
 
     def _read_base(self, base: Version) -> DataFrame:
-        schema = self.spec.stored_schema
+        schema = schema_of(self.spec.stored_schema, _version=LONG)
         if base.kind == "empty":
             return self._no_rows(schema)
         if not base.buckets:
@@ -154,25 +155,23 @@ class StoredTable:
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def _overlay(self, base: DataFrame, deltas: list[Version]) -> DataFrame:
-        key = list(self.spec.key)
-        base = base.withColumn("_version", F.lit(0).cast(LONG))
-        changed = self._read_deltas(deltas)
-        if not key:
+        changed = rivals = self._read_deltas(deltas)
+        if not self.spec.key:
             return base.unionByName(changed)
-        untouched = base.join(changed.select(*key), key, "left_anti")
+        standing = self._without_outranked(base, changed)
         if self.spec.precedence:
-            changed = changed.unionByName(base.join(changed.select(*key), key, "left_semi"))
+            rivals = changed.unionByName(base.join(changed, list(self.spec.key), "left_semi"))
         if self.spec.precedence or len(deltas) > 1:
-            changed = self._without_outranked(changed)
-        return untouched.unionByName(changed)
+            changed = self._without_outranked(changed, rivals)
+        return standing.unionByName(changed)
 
-    def _without_outranked(self, rows: DataFrame) -> DataFrame:
+    def _without_outranked(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         """Keep each key's winning row. A key has at most one row per version, so none is hot.
 
         Unlike an aggregate, an anti join lets a reader's filters and columns reach the scan.
         """
         key, rank = self.spec.key, F.struct(*self.spec.precedence, "_version")
-        rivals = rows.select(*key, rank).toDF(*(f"_rival_{name}" for name in (*key, "rank")))
+        rivals = rivals.select(*key, rank).toDF(*(f"_rival_{name}" for name in (*key, "rank")))
         same_key = [F.col(name) == F.col(f"_rival_{name}") for name in key]
         return rows.join(rivals, [*same_key, F.col("_rival_rank") > rank], "left_anti")
 
@@ -189,18 +188,29 @@ class StoredTable:
                 raise TypeError(f"{self.spec.name} needs the column {field.simpleString()}")
         return rows.select(*columns)
 
-    def _save_whole(self, rows: DataFrame, kind: str, position: int | None) -> None:
-        history = History(self._folder)
-        base, _ = history.content()
-        self._save(rows, history.next(kind, position, self._buckets or base.buckets))
+    def _bucket_count(self, base: Version) -> int | None:
+        default = shuffle_partitions(self.spark) if self.spec.is_bucketed else None
+        return self._buckets or base.buckets or default
 
     def _save_delta(self, rows: DataFrame, position: int | None) -> None:
-        delta = History(self._folder).next("changes", position)
-        number = F.lit(delta.number).cast(LONG)
-        self._save(self._conform(rows).withColumn("_version", number), delta)
+        self._write("changes", position, self._conform(rows))
         if self._is_due_for_compaction():
             self.compact()
 
+    def _write(
+        self, kind: str, position: int | None = None, rows: DataFrame | None = None, notes=()
+    ) -> None:
+        history = self._history()
+        is_whole = rows is not None and kind != "changes"
+        buckets = self._bucket_count(history.content()[0]) if is_whole else None
+        version = history.next(kind, position, buckets)
+        if rows is None:
+            for name, text in {**dict(notes), FINISHED: ""}.items():
+                self._folder.write_text(f"{version.name}/{name}", text)
+        else:
+            self._save(rows.withColumn("_version", F.lit(version.number).cast(LONG)), version)
+        history.add(version)
+
     def _save(self, rows: DataFrame, version: Version) -> None:
         if version.buckets:
             rows = rows.repartition(version.buckets, *self.spec.key)
@@ -214,11 +224,11 @@ class StoredTable:
             writer.save()
 
     def _is_due_for_compaction(self) -> bool:
-        base, deltas = History(self._folder).content()
+        base, deltas = self._history().content()
         burden = _DELTA_OVERHEAD_BYTES * len(deltas)
         if self.spec.key:
             burden += sum(self._folder.size(delta.name) for delta in deltas)
-        if len(deltas) < 2 or burden <= _COMPACT_ABOVE_BYTES:
+        if burden <= _COMPACT_ABOVE_BYTES:
             return False
         if base.kind == "empty":
             return True

@@ -6,6 +6,7 @@ once Spark has put its ``_SUCCESS`` file there. The name says all there is to kn
     fact_orders/
         00000001-full-in512-3f9c21aa07d5/     all rows, in 512 buckets
         00000002-changes-at7-90b1d4e25c68/    a delta of new and changed rows, up to position 7
+        00000003-unchanged-at8-5be07c1d92f4/  no rows, since position 8 brought none
 
 The random ending keeps a write clear of an earlier attempt that failed.
 """
@@ -18,13 +19,14 @@ from orderhouse.folders import Folder
 
 FINISHED = "_SUCCESS"
 _NAME = re.compile(
-    r"(\d+)-(empty|adopted|full|compacted|changes)(?:-at(\d+))?(?:-in(\d+))?-[0-9a-f]+"
+    r"(\d+)-(empty|adopted|full|compacted|changes|unchanged)(?:-at(-?\d+))?(?:-in(\d+))?-[0-9a-f]+"
 )
+_PARTIAL = ("changes", "unchanged")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One folder. All kinds but ``changes`` stand for the table's whole content."""
+    """One folder. All kinds but ``changes`` and ``unchanged`` stand for the whole content."""
 
     name: str
     number: int
@@ -51,7 +53,14 @@ class History:
     def __init__(self, folder: Folder):
         self._path = folder.path
         self._versions = [_UNWRITTEN, *parse_versions(folder.folder_names(holding=FINISHED))]
-        self.latest = self._versions[-1]
+
+    @property
+    def latest(self) -> Version:
+        return self._versions[-1]
+
+    def add(self, finished: Version) -> None:
+        """Take note of a write, which saves listing the folders again."""
+        self._versions.append(finished)
 
     def content(self, number: int | None = None) -> tuple[Version, list[Version]]:
         """The whole version, and the deltas after it, that make up the table at ``number``."""
@@ -59,11 +68,11 @@ class History:
         if any(v.number == number + 1 and v.kind == "compacted" for v in self._versions):
             return self.content(number + 1)
         reached = [version for version in self._versions if version.number <= number]
-        base = next(version for version in reversed(reached) if version.kind != "changes")
-        deltas = [version for version in reached if version.number > base.number]
-        if base.number + len(deltas) != number:
+        base = next(version for version in reversed(reached) if version.kind not in _PARTIAL)
+        later = [version for version in reached if version.number > base.number]
+        if base.number + len(later) != number:
             raise FileNotFoundError(f"Version {number} of {self._path} is incomplete")
-        return base, deltas
+        return base, [version for version in later if version.kind == "changes"]
 
     def deltas_after(self, number: int) -> list[Version] | None:
         """The deltas since ``number``, or None if some are gone or the table was replaced."""

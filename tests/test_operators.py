@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.operators.components import connected_components
-from orderhouse.operators.merge import upsert_with_actions
+from orderhouse.operators.merge import upsert, with_actions
 from orderhouse.operators.ranking import rank_descending
 from orderhouse.operators.skew import hot_keys, lookup
 from orderhouse.reports.changes import transition_summary
@@ -55,7 +55,7 @@ def test_a_large_table_is_joined_evenly(skewed, names, as_if_large, configure, h
 def test_merge_actions_treat_null_as_a_value(spark):
     target = frame(spark, [order(1), order(2, status=None), order(3)])
     source = frame(spark, [order(2, status=None), order(3, status=None), order(4)])
-    merged = upsert_with_actions(target, source, ["order_id"])
+    merged = with_actions(upsert(target, source, ["order_id"]), target, source, ["order_id"])
     assert [row[1:] for row in rows_of(merged, "order_id", "status", "action")] == [
         ("completed", "kept"),
         (None, "unchanged"),

@@ -125,6 +125,13 @@ def test_many_deltas_are_compacted_unasked(table, stock, monkeypatch):
     assert "Join" not in physical_plan(table.read())
 
 
+def test_a_single_large_delta_is_compacted_too(table, stock, monkeypatch):
+    monkeypatch.setattr("orderhouse.sources.tables._COMPACT_ABOVE_BYTES", 0)
+    table.replace(stock(a=1))
+    table.upsert(stock(a=2, b=2))
+    assert "Join" not in physical_plan(table.read())
+
+
 def test_a_position_is_appended_once(warehouse, stock):
     for position, units in [(0, 1), (0, 1), (1, 2), (0, 1)]:
         warehouse.append("log", stock(a=units), position)
