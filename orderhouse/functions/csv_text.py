@@ -13,18 +13,27 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # A stray quote spoils its own record but does not open a field, so the next line starts afresh.
 _LENIENT_FIELD = rf'(?:{_OPEN_QUOTED}"|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf"\A(?:{_LENIENT_FIELD},)*+{_OPEN_QUOTED}\z"
+_FIELD_IN_FILE = rf'(?:{_OPEN_QUOTED}"?+)?+[^,\n]*+'
+_RECORD_IN_FILE = rf"\G(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\n|\z)"
 
 
-def split_fields(record: Column) -> Column:
-    """The record's fields with their quotes still on, or null if it is blank or badly quoted.
+def split_records(file: Column) -> Column:
+    """The records of a whole file: it is cut at every line feed outside a quoted field."""
+    return F.regexp_extract_all(file, F.lit(_RECORD_IN_FILE))
+
+
+def is_well_quoted(record: Column) -> Column:
+    """False if a quote stays open, stands in an unquoted field, or is followed by text."""
+    return record.rlike(_WELL_QUOTED)
 
-    Quoting is bad if a quote stays open, stands in an unquoted field, or is followed by text.
-    """
+
+def split_fields(record: Column) -> Column:
+    """The record's fields with their quotes still on, or null if it is blank or badly quoted."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return (
         F.when(record == "", None)
         .when(~record.contains('"'), F.split(record, ","))
-        .when(record.rlike(_WELL_QUOTED), quoted_fields)
+        .when(is_well_quoted(record), quoted_fields)
     )
 
 

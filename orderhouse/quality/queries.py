@@ -41,7 +41,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each delivery in both layers, store what fails, and return the rows that pass."""
     warehouse = Warehouse.scratch(spark)
-    screened = STANDARD_RULES.screen(_feed(spark, data_dir))
+    screened = STANDARD_RULES.screen(_feed(spark, data_dir)).stored()
     failures = increments.increment_failures(screened.valid, per=["delivery_date"])
     stored_failures, _ = run_together(
         spark,

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from orderhouse.functions.logic import all_of, fails
 from orderhouse.operators.columns import compute_once
 from orderhouse.operators.skew import lookup
 from orderhouse.quality.rules import Rule, list_failures
-from orderhouse.runtime import cached
+from orderhouse.runtime import cached, materialize
 from orderhouse.schemas import ORDER_COLUMNS, ORDER_SCHEMA, PRODUCT_IDS, STATUSES, TEXT
 
 _PARSED = {field.name: field.dataType for field in ORDER_SCHEMA if field.dataType != TEXT}
@@ -122,6 +122,10 @@ class Screened:
         described = self.marked.where("NOT is_valid").select(*as_sent, *self.rules.errors)
         return described.select(*self.columns, "first_error.*", "error_count")
 
+    def stored(self) -> "Screened":
+        """Parse the input once into shared scratch space, for all later uses."""
+        return replace(self, marked=materialize(self.marked, "screened"))
+
     @contextmanager
     def cached(self) -> Iterator["Screened"]:
         """Read and parse the input only once for all uses within a ``with`` block."""

@@ -5,60 +5,136 @@ it starts inside quotes. Here every block of a file is scanned under both assump
 a second, tiny pass over one summary row per block settles which of them was true.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderhouse.functions.csv_text import ends_in_quotes
+from orderhouse.functions.csv_text import ends_in_quotes, is_well_quoted, split_records
+from orderhouse.operators.columns import compute_once
 from orderhouse.runtime import materialize, materialize_if_large
+from orderhouse.sources import csv_records
+
+_BLOCK = ("source", "file_path", "block_start")
+_RECORD = ("source", "file_path", "file_id", "record_no")
+# A file up to this size is no more than a block, so one task cuts it without any shuffle.
+_WHOLE_FILE_BYTES = 16 << 20
+_COMPRESSED = r"\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$"
 
-_BLOCK = ("file_path", "block_start")
+Location = str | list[str]
 
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """Read a file, folder or glob as ``file_id``, ``record_no`` and ``record_text``.
+def read_records(spark: SparkSession, location: Location) -> DataFrame:
+    """Read files, folders or globs as ``file_id``, ``record_no`` and ``record_text``.
 
     Files are numbered from 1 by modification time and then by path. Lines may end in LF or CRLF;
-    line breaks inside quoted fields are kept as they are. A quote that is never closed makes one
-    record of all lines up to the next quote, as it would for any CSV reader.
+    line breaks inside quoted fields are kept as they are. A badly quoted record may reach to the
+    end of its file, so its lines are never gathered: it is given by its first.
     """
-    lines = materialize(_scan_blocks(spark, location), "csv-lines")
-    lines = lines.join(materialize_if_large(_block_starts(lines), "csv-blocks"), list(_BLOCK))
-    starts_quoted = F.col("block_starts_quoted")
-    numbered = lines.select(
-        "file_id",
-        "block_start",
-        "line_no",
-        "line",
-        (F.col("records_before") + _either(starts_quoted, "records")).alias("record_no"),
-        (_either(starts_quoted, "starts") | _either(starts_quoted, "ends")).alias("is_part"),
+    records = _cut_in_blocks([_scan_lines(spark, location, 0)])
+    return records.select("file_id", "record_no", "record_text")
+
+
+def read_bound_records(
+    spark: SparkSession,
+    sources: Sequence[Location],
+    accepts: csv_records.HeaderRule = csv_records.names_each_column_once,
+) -> DataFrame:
+    """Read the files of one or more ``sources`` strictly, each under its own header.
+
+    Returns:
+        One row per record, headers included: the number of its ``source``, its ``file_path``,
+        ``record_no`` and ``record_text``, and what :func:`.csv_records.bind_cells` adds.
+    """
+    files = [_scan_files(spark, location, number) for number, location in enumerate(sources)]
+    laid_out = _cut_whole(reduce(DataFrame.union, files), accepts)
+
+    scans = (_scan_lines(spark, place, n, ~_is_small_file()) for n, place in enumerate(sources))
+    if large := [scan for scan in scans if scan.rdd.getNumPartitions()]:
+        records = materialize(_cut_in_blocks(large), "csv-records")
+        laid_out = laid_out.unionByName(csv_records.with_layouts(records, accepts).drop("file_id"))
+    return csv_records.bind_cells(laid_out)
+
+
+def _is_small_file() -> Column:
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    return (F.col("_metadata.file_size") <= _WHOLE_FILE_BYTES) & ~is_compressed
+
+
+def _scan_files(spark: SparkSession, location: Location, source: int) -> DataFrame:
+    files = spark.read.text(location, wholetext=True).where(_is_small_file())
+    return files.selectExpr(f"{source} AS source", "_metadata.file_path", "value")
+
+
+def _scan_lines(
+    spark: SparkSession, location: Location, source: int, of_files: Column | bool = True
+) -> DataFrame:
+    lines = spark.read.text(location, lineSep="\n").where(F.lit(of_files))
+    return lines.selectExpr(
+        f"{source} AS source",
+        "_metadata.file_path",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+    )
+
+
+def _cut_whole(files: DataFrame, accepts: csv_records.HeaderRule) -> DataFrame:
+    cut = compute_once(files, {"records": split_records(F.col("value"))})
+    layout = csv_records.layout_of(_without_line_end(F.get("records", 0)), accepts)
+    text = F.col("text")
+    is_runaway = text.contains("\n") & ~is_well_quoted(_without_line_end(text))
+    text = F.when(is_runaway, F.substring_index(text, "\n", 1)).otherwise(text)
+    return (
+        compute_once(cut, layout)
+        .select("source", "file_path", *layout, F.posexplode("records").alias("place", "text"))
+        .withColumn("record_no", F.col("place").cast("bigint") + 1)
+        .transform(compute_once, {"record_text": _without_line_end(text)})
+        .drop("place", "text")
     )
 
-    whole = numbered.where(~F.col("is_part")).select("file_id", "record_no", "line")
-    parts = F.array_sort(F.collect_list(F.struct("block_start", "line_no", "line")))
+
+def _cut_in_blocks(scans: Sequence[DataFrame]) -> DataFrame:
+    lines = materialize(_scan_blocks(reduce(DataFrame.union, scans)), "csv-lines")
+    lines = lines.join(materialize(_block_starts(lines), "csv-blocks"), list(_BLOCK))
+    starts_quoted = F.col("block_starts_quoted")
+    starts, ends = _either(starts_quoted, "starts"), _either(starts_quoted, "ends")
+    record_no = F.col("records_before") + _either(starts_quoted, "records")
+    lines = lines.withColumn("record_no", record_no)
+    whole, parts = lines.where(~starts & ~ends), lines.where(starts | ends)
+
+    # A record of several lines is sound if it ends and each line is, once its quotes are completed.
+    completed = F.concat_ws("", F.when(starts, '"'), "line", F.when(ends, '"'))
+    is_sound = F.bool_or(~ends) & F.bool_and(is_well_quoted(_without_line_end(completed)))
+    first_line = F.max(F.when(~starts, F.col("line"))).alias("line")
+    judged = parts.groupBy(*_RECORD).agg(is_sound.alias("is_sound"), first_line)
+    runaway = materialize_if_large(judged.where("NOT is_sound"), "runaway-records")
+
+    in_order = F.array_sort(F.collect_list(F.struct("block_start", "line_no", "line")))
     rejoined = (
-        numbered.where("is_part")
-        .groupBy("file_id", "record_no")
-        .agg(F.array_join(parts["line"], "\n").alias("line"))
+        parts.join(runaway, list(_RECORD), "left_anti")
+        .groupBy(*_RECORD)
+        .agg(F.array_join(in_order["line"], "\n").alias("line"))
     )
-    record_text = F.regexp_replace("line", r"\r\z", "").alias("record_text")
-    return whole.unionByName(rejoined).select("file_id", "record_no", record_text)
+    record_text = _without_line_end(F.col("line")).alias("record_text")
+    kinds = (rows.select(*_RECORD, record_text) for rows in (whole, rejoined, runaway))
+    return reduce(DataFrame.union, kinds)
+
 
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
-def _scan_blocks(spark: SparkSession, location: str) -> DataFrame:
+
+def _scan_blocks(lines: DataFrame) -> DataFrame:
     """Describe each line twice: if its block starts outside quotes, and if it starts inside.
 
     ``starts_*`` and ``ends_*`` tell whether the line starts and ends inside quotes, and
     ``records_*`` counts the records that the block has begun up to and including the line.
     """
-    lines = spark.read.text(location, lineSep="\n").select(
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        ends_in_quotes(F.col("value")).alias("opens"),
-        ends_in_quotes(F.concat(F.lit('"'), "value")).alias("stays_open"),
-    )
+    stays_open = ends_in_quotes(F.concat(F.lit('"'), "line"))
+    lines = lines.withColumns({"opens": ends_in_quotes(F.col("line")), "stays_open": stays_open})
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     lines = _follow_quotes(lines, in_block)
     starts = {
@@ -83,9 +159,9 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         F.col("ends_outside").alias("opens"),
         F.col("ends_inside").alias("stays_open"),
     )
-    in_file = Window.partitionBy("file_path").orderBy("block_start")
+    in_file = Window.partitionBy("source", "file_path").orderBy("block_start")
     # One row per block, which is no more than the file listing that Spark itself holds.
-    all_files = Window.orderBy("modified_at", "file_path")
+    all_files = Window.orderBy("source", "modified_at", "file_path")
     begun = _either(F.col("block_starts_quoted"), "records")
     return (
         _follow_quotes(blocks, in_file)

@@ -1,9 +1,8 @@
 """Order files in the feed's format: UTF-8, a header, RFC 4180 quoting and ``yyyy-MM-dd`` dates.
 
-Names may hold line breaks, so by default each file is read by one task and a large delivery
-should come as many files. For one huge file, pass ``multiline=False`` if no field has a line
-break, or else use :mod:`orderhouse.sources.csv_records`, which also takes files with differing
-headers.
+Files from outside are read with :func:`read_orders`, which checks every record and splits a large
+file over many tasks. The other readers are Spark's own, for files that can be trusted. They are
+faster, but since names may hold line breaks they take one task per file, unless told otherwise.
 """
 
 from collections.abc import Sequence
@@ -15,8 +14,11 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.cells import parse_cell, parse_date
 from orderhouse.functions.times import date_literal
-from orderhouse.quality.rules import Refused
+from orderhouse.quality.rules import Refused, Verdict
+from orderhouse.runtime import materialize
 from orderhouse.schemas import ORDER_COLUMNS, ORDER_SCHEMA
+from orderhouse.sources import csv_records
+from orderhouse.sources.csv_blocks import read_bound_records
 
 # Spark's defaults escape quotes with a backslash and trust the position of a column over its name.
 READ_OPTIONS = {
@@ -34,7 +36,7 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_RECORDS_PER_FILE = 500_000
+_RECORDS_PER_FILE = 100_000
 
 
 def read_raw_orders(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
@@ -70,10 +72,25 @@ def undated_rows(raw: DataFrame) -> DataFrame:
 
 
 def read_orders(
-    spark: SparkSession, location: str, since: date | None = None, multiline: bool = True
+    spark: SparkSession,
+    location: str,
+    since: date | None = None,
+    accepts: csv_records.HeaderRule = csv_records.names_each_column_once,
 ) -> DataFrame:
-    """Read untrusted files by column name into typed rows, without validating them."""
-    return dated_after(parse_orders(read_raw_orders(spark, location, multiline)), since)
+    """Read untrusted files, each by its own header, into typed rows without validating them.
+
+    Raises:
+        Refused: A header is not accepted, or a record is badly quoted or has the wrong number of
+            fields. The message tells where.
+    """
+    problem = F.coalesce(csv_records.file_fault(), "problem").alias("problem")
+    position = F.when(problem.isNotNull(), csv_records.describe_position()).alias("position")
+    is_order = F.col("is_bound") & (F.col("record_no") > 1)
+    records = read_bound_records(spark, [location], accepts).where(is_order | (problem != "blank"))
+    rows = materialize(parse_orders(records.select(problem, position, *ORDER_COLUMNS)), "orders")
+    faults = rows.where(F.isnotnull("problem")).select("problem", "position")
+    Verdict.of(f"The check of {location}", faults).require()
+    return dated_after(rows.select(*ORDER_COLUMNS), since)
 
 
 def read_typed_orders(

@@ -5,6 +5,8 @@ record 1 is the file's header. Each header is joined to its file's records, so n
 gathered in one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,28 +17,51 @@ from orderhouse.operators.skew import lookup
 from orderhouse.runtime import materialize_if_large
 from orderhouse.schemas import ORDER_COLUMNS
 
+# Tells from a header's column names whether its file can be read as orders.
+HeaderRule = Callable[[Column], Column]
+
+
+def names_each_column_once(names: Column) -> Column:
+    """The rule of validated loads. The position of a column and extra columns do not matter."""
+    return F.forall(_required(), lambda name: _occurrences(names, name) == 1)
+
+
+def names_the_order_date(names: Column) -> Column:
+    """The rule of full reloads. Absent columns are null, and a repeated one is read once."""
+    return F.array_contains(names, "order_date")
+
+
+def layout_of(header: Column, accepts: HeaderRule) -> dict[str, Column]:
+    """The number of ``header_fields``, and if it is accepted the order columns' ``positions``."""
+    names = _column_names(header)
+    positions = F.transform(_required(), lambda name: F.array_position(names, name).cast("int") - 1)
+    return {"header_fields": F.array_size(names), "positions": F.when(accepts(names), positions)}
+
+
+def with_layouts(records: DataFrame, accepts: HeaderRule = names_each_column_once) -> DataFrame:
+    """Give every record the :func:`layout_of` its file's header, or nulls if there is none."""
+    headers = records.where(F.col("record_no") == 1).select("file_id", "record_text")
+    layouts = headers.withColumns(layout_of(F.col("record_text"), accepts)).drop("record_text")
+    return lookup(records, materialize_if_large(layouts, "csv-layouts"), "file_id")
+
 
-def bind_records(records: DataFrame) -> DataFrame:
-    """Split every record after a header and pick the nine order cells from it by column name.
+def bind_records(records: DataFrame, accepts: HeaderRule = names_each_column_once) -> DataFrame:
+    """Apply :func:`bind_cells` to every record after a header."""
+    return bind_cells(with_layouts(records, accepts).where(F.col("record_no") > 1))
+
+
+def bind_cells(laid_out: DataFrame) -> DataFrame:
+    """Split records that have their file's layout, and pick the nine order cells by column name.
 
     Returns the record's own columns and:
 
     * ``problem``: why it cannot be split, or null. The first that applies of ``no_header``,
       ``blank``, ``bad_quoting``, ``too_few_fields`` and ``too_many_fields``.
     * ``header_fields`` and ``found_fields``: the field counts, where they can be told.
-    * ``is_bound``: it has no problem, and its header names each order column exactly once.
+    * ``header_passes``, and ``is_bound`` if the record has no problem either.
     * The nine order columns as text, meaningful where ``is_bound``.
     """
-    names, fields = F.col("names"), F.col("fields")
-    positions = F.transform(_required(), lambda name: F.array_position(names, name).cast("int") - 1)
-    layouts = _headers(records).select(
-        "file_id",
-        F.array_size(names).alias("header_fields"),
-        F.when(_names_each_column_once(names), positions).alias("positions"),
-    )
-    layouts = materialize_if_large(layouts, "csv-layouts")
-    body = lookup(records.where(F.col("record_no") > 1), layouts, "file_id")
-
+    fields = F.col("fields")
     expected, found = F.col("header_fields"), F.array_size(fields)
     problem = (
         F.when(expected.isNull(), "no_header")
@@ -45,8 +70,9 @@ def bind_records(records: DataFrame) -> DataFrame:
         .when(found < expected, "too_few_fields")
         .when(found > expected, "too_many_fields")
     )
-    picked = compute_once(body, {"fields": split_fields(F.col("record_text"))}).select(
-        *records.columns,
+    picked = compute_once(laid_out, {"fields": split_fields(F.col("record_text"))}).select(
+        *laid_out.drop("header_fields", "positions").columns,
+        F.isnotnull("positions").alias("header_passes"),
         problem.alias("problem"),
         expected,
         F.when(expected.isNotNull(), found).alias("found_fields"),
@@ -68,6 +94,25 @@ def malformed_records(bound: DataFrame) -> DataFrame:
     )
 
 
+def file_fault() -> Column:
+    """For a bound record: ``bad_header`` or ``bad_quoting`` if it spoils its file, or else null.
+
+    After a bad quote, nobody can tell where the records that follow it begin.
+    """
+    by_header = F.when(~F.col("header_passes"), "bad_header")
+    return by_header.when(F.col("problem") == "bad_quoting", "bad_quoting")
+
+
+def has_wrong_field_count() -> Column:
+    """For a bound record: whether it has more or fewer fields than its header."""
+    return F.col("problem").isin("too_few_fields", "too_many_fields").eqNullSafe(True)
+
+
+def describe_position() -> Column:
+    """For a record that was read from a file: where it is, and its text."""
+    return F.format_string("%s, record %d: %s", "file_path", "record_no", "record_text")
+
+
 def check_headers(records: DataFrame) -> DataFrame:
     """Compare each file's header with the nine order columns, and count its other records.
 
@@ -94,16 +139,11 @@ def check_headers(records: DataFrame) -> DataFrame:
         F.array_join(missing, ",").alias("missing_columns"),
         F.array_join(repeated, ",").alias("repeated_columns"),
         F.array_join(extra, ",").alias("extra_columns"),
-        _names_each_column_once(names).alias("passes"),
+        names_each_column_once(names).alias("passes"),
         "data_records",
     )
 
 
-def _headers(records: DataFrame) -> DataFrame:
-    names = _column_names(F.col("record_text"))
-    return records.where(F.col("record_no") == 1).select("file_id", names.alias("names"))
-
-
 def _column_names(header: Column) -> Column:
     return F.transform(split_fields(without_byte_order_mark(header)), unquote)
 
@@ -114,7 +154,3 @@ def _required() -> Column:
 
 def _occurrences(names: Column, name: Column) -> Column:
     return F.array_size(names) - F.array_size(F.array_remove(names, name))
-
-
-def _names_each_column_once(names: Column) -> Column:
-    return F.forall(_required(), lambda name: _occurrences(names, name) == 1)

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 from orderhouse.plans.warehouse import Warehouse
 
+pytest.register_assert_rewrite("tests.comparison")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -58,3 +61,11 @@ def as_if_large(configure, monkeypatch):
     """Take the paths meant for big data: nothing is broadcast, and a few rows make a key hot."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("orderhouse.operators.skew._MIN_HOT_ROWS", 2)
+
+
+@pytest.fixture(params=["whole files", "files in blocks"])
+def any_file_size(request, configure, monkeypatch):
+    """Run a test twice, the second time reading its small CSV files as large ones are read."""
+    if request.param == "files in blocks":
+        monkeypatch.setattr("orderhouse.sources.csv_blocks._WHOLE_FILE_BYTES", 0)
+        configure("spark.sql.files.maxPartitionBytes", 20_000)

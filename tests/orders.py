@@ -2,6 +2,7 @@
 
 import csv
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,6 +57,13 @@ def write_delivery(path, orders, columns=ORDER_COLUMNS):
     return str(path)
 
 
+def spoil(location, sound, broken):
+    """Corrupt a file on purpose, at the first place that reads ``sound``."""
+    file = Path(location)
+    file.write_bytes(file.read_bytes().replace(sound.encode(), broken.encode(), 1))
+    return location
+
+
 def rows_of(rows, *columns):
     """A DataFrame's rows as tuples in a fixed order."""
     selected = rows.select(*columns) if columns else rows

@@ -4,14 +4,15 @@ import csv
 import io
 import itertools
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.schemas import ORDER_COLUMNS, RECORD_SCHEMA
-from orderhouse.sources import csv_files, csv_records
+from orderhouse.sources import csv_blocks, csv_files, csv_records
 from orderhouse.sources.archive import archive_by_month
-from orderhouse.sources.csv_blocks import read_records
+from orderhouse.sources.csv_blocks import read_bound_records, read_records
 from tests.orders import frame, march, order, physical_plan, rows_of, values_of, write_delivery
 
 HEADER = ",".join(ORDER_COLUMNS)
@@ -41,11 +42,17 @@ def test_files_are_quoted_minimally_and_read_back_unchanged(spark, tmp_path):
     assert rows_of(csv_files.read_orders(spark, location)) == rows_of(orders)
 
 
-@pytest.mark.parametrize("read", [csv_files.read_orders, csv_files.read_typed_orders])
-@pytest.mark.parametrize("multiline", [True, False])
-def test_since_is_strict(spark, tmp_path, read, multiline):
+@pytest.mark.parametrize(
+    "read",
+    [
+        csv_files.read_orders,
+        csv_files.read_typed_orders,
+        partial(csv_files.read_typed_orders, multiline=False),
+    ],
+)
+def test_since_is_strict(spark, tmp_path, read):
     location = write_delivery(tmp_path / "orders.csv", [order(1, 20), order(2, 10)])
-    counts = [read(spark, location, day, multiline).count() for day in (None, march(10), march(20))]
+    counts = [read(spark, location, day).count() for day in (None, march(10), march(20))]
     assert counts == [2, 1, 0]
 
 
@@ -93,8 +100,28 @@ def test_records_are_the_same_wherever_blocks_are_cut(
         draw.shuffle(texts)
         texts.append('cut,"off\nhere')
         (tmp_path / f"{file_id}.csv").write_bytes(line_end.join(texts).encode())
-        expected += [(file_id, number, text) for number, text in enumerate(texts, start=1)]
+        runaway = {'"text"after,"two\nlines"': '"text"after,"two', 'cut,"off\nhere': 'cut,"off'}
+        expected += [(file_id, n, runaway.get(text, text)) for n, text in enumerate(texts, start=1)]
     assert sorted(rows_of(read_records(spark, str(tmp_path)))) == expected
+    whole = read_bound_records(spark, [str(tmp_path / "1.csv"), str(tmp_path / "2.csv")])
+    assert sorted(rows_of(whole, whole.source + 1, "record_no", "record_text")) == expected
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr("orderhouse.sources.csv_blocks._WHOLE_FILE_BYTES", 10_000)
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    tasks, scan_blocks = [], csv_blocks._scan_blocks
+
+    def note_and_scan(lines):
+        tasks.append(lines.rdd.getNumPartitions())
+        return scan_blocks(lines)
+
+    monkeypatch.setattr(csv_blocks, "_scan_blocks", note_and_scan)
+    orders = [order(n, customer_name="two\nlines") for n in range(1000)]
+    write_delivery(tmp_path / "large.csv", orders[1:], columns=ORDER_COLUMNS[::-1])
+    write_delivery(tmp_path / "small.csv", orders[:1])
+    assert rows_of(csv_files.read_orders(spark, str(tmp_path))) == rows_of(frame(spark, orders))
+    assert tasks == [8]
 
 
 def test_the_archive_has_a_folder_per_month_and_can_be_rewritten(spark, tmp_path):
