@@ -1,7 +1,5 @@
 """Stored totals that follow a changing table by adding differences instead of recounting."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,30 +23,11 @@ def add_to_totals(totals: StoredTable, differences: DataFrame, position: int) ->
     totals all return to zero is dropped.
     """
     if not totals.has_reached(position):
-        totals.replace(_summed(totals.spec, totals.read().unionByName(differences)), position)
-
-
-def follow_table(
-    totals: StoredTable,
-    source: StoredTable,
-    differences: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Bring ``totals`` in step with ``source``, however many writes behind it is.
-
-    Args:
-        differences: Given the rows of ``source`` that the totals already count and those written
-            since, returns what to add. Where that is unknown, everything is counted anew.
-    """
-    counted, version = totals.position, source.version
-    changed = source.changes_since(counted)
-    if changed is None:
-        rows = source.read()
-        totals.replace(_summed(totals.spec, differences(rows.limit(0), rows)), version)
-    else:
-        add_to_totals(totals, differences(source.read(version=counted), changed), version)
+        totals.replace(summed(totals.spec, totals.read().unionByName(differences)), position)
 
 
-def _summed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def summed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Total ``rows`` by the table's key, leaving out keys whose totals are all zero."""
     measures = [name for name in spec.columns if name not in spec.key]
     sums = rows.groupBy(*spec.key).agg(*(F.sum(name).alias(name) for name in measures))
     return sums.where(~all_of(F.col(name) == 0 for name in measures))

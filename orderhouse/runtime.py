@@ -77,12 +77,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of Spark's SQL settings for the length of a ``with`` block."""
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

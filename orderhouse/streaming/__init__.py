@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as orders and changes arrive.
 
-Changes can be days late and none may be dropped, so no event-time watermark could ever free a
-state store. What a job must remember per order or change therefore lives in stored tables. Every
+Changes can be days late and none may be dropped, so what a job remembers per order never expires.
+It lives in Spark's RocksDB state store, where a trigger touches only the keys that arrive. Every
 trigger can be handled twice without harm, so a job resumes from its checkpoint after any stop.
 """

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderhouse.functions.orders import has_status, order_amount
+from orderhouse.functions.orders import has_status
 from orderhouse.functions.times import utc_hour
 from orderhouse.operators.skew import lookup
 from orderhouse.plans.change_log import latest_changes, set_changes_aside
-from orderhouse.plans.totals import follow_table
+from orderhouse.plans.totals import add_to_totals, summed
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.quality.rows import STANDARD_RULES, RowRules
-from orderhouse.runtime import run_together
+from orderhouse.runtime import materialize, run_together
 from orderhouse.schemas import (
     CHANGE_ORDER,
     LONG,
@@ -21,6 +21,7 @@ from orderhouse.schemas import (
     TableSpec,
     schema_of,
 )
+from orderhouse.streaming.memory import remember_per_order
 from orderhouse.streaming.runner import start_stream
 
 CURRENT_ORDERS = TableSpec(
@@ -29,21 +30,11 @@ CURRENT_ORDERS = TableSpec(
     key=("order_id",),
     precedence=CHANGE_ORDER,
 )
-ORDER_STATES = TableSpec(
-    "order_states",
-    schema_of(order_id=TEXT, updated_at=TIMESTAMP, change_id=LONG, status=TEXT, amount=LONG),
-    key=("order_id",),
-    precedence=CHANGE_ORDER,
-)
 STATUS_TOTALS = TableSpec(
     "status_totals",
     schema_of(status=TEXT, order_count=LONG, total_amount=LONG),
     key=("status",),
 )
-SEEN_CHANGES = TableSpec(
-    "seen_changes",
-    schema_of(change_id=LONG, updated_at=TIMESTAMP, status=TEXT),
-)
 HOURLY_COUNTS = TableSpec(
     "hourly_counts",
     schema_of(hour_start=TIMESTAMP, change_count=LONG, completed_count=LONG, cancelled_count=LONG),
@@ -92,53 +83,40 @@ def total_statuses(
     changes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``STATUS_TOTALS`` current, moving each changed order out of its old status."""
-    states, totals = warehouse.table(ORDER_STATES), warehouse.table(STATUS_TOTALS)
-
-    def restate(arrivals: DataFrame, trigger: int) -> None:
-        priced = arrivals.withColumn("amount", F.zeroifnull(order_amount()))
-        states.upsert(latest_changes(priced.select(*ORDER_STATES.columns)), trigger)
-        follow_table(totals, states, _status_moves)
-
-    return start_stream(changes, warehouse, "status_totals", restate, every)
+    moves = remember_per_order(changes, lambda known: [max(known)])
+    entering, leaving = _shares_of_totals("after", +1), _shares_of_totals("before", -1)
+    shares = moves.select(F.inline(F.concat(entering, leaving)))
+    return _keep_totals(shares, warehouse, STATUS_TOTALS, every)
+
+
+def _shares_of_totals(states: str, sign: int) -> Column:
+    def share(state: Column) -> Column:
+        return F.struct(
+            state.status.alias("status"),
+            F.lit(sign).alias("order_count"),
+            (sign * state.amount).alias("total_amount"),
+        )
 
+    return F.transform(states, share)
 
-def _status_moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each arrived order leaves the state that it was known in and enters its latest one."""
-    state = F.struct(*CHANGE_ORDER, "status", "amount")
-    moves = (
-        known.join(arrived, "order_id", "left_semi")
-        .withColumn("was", state)
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(F.max("was").alias("was"), F.max(state).alias("now"))
-    )
-    both = F.array(_share_of_totals(F.col("now"), +1), _share_of_totals(F.col("was"), -1))
-    return moves.select(F.inline(both))
 
+def _keep_totals(
+    shares: DataFrame, warehouse: Warehouse, spec: TableSpec, every: str | None
+) -> StreamingQuery:
+    def add(arrivals: DataFrame, trigger: int) -> None:
+        # Summed even if the table has them already, as only that commits the trigger's state.
+        differences = materialize(summed(spec, arrivals), "differences")
+        add_to_totals(warehouse.table(spec), differences, trigger)
 
-def _share_of_totals(state: Column, sign: int) -> Column:
-    return F.struct(
-        state["status"].alias("status"),
-        F.when(state.isNotNull(), sign).otherwise(0).alias("order_count"),
-        (sign * F.zeroifnull(state["amount"])).alias("total_amount"),
-    )
+    return start_stream(shares, warehouse, spec.name, add, every)
 
 
 def count_hourly_changes(
     changes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``HOURLY_COUNTS`` current, counting each change once in the UTC hour it was made."""
-    seen, hours = warehouse.table(SEEN_CHANGES), warehouse.table(HOURLY_COUNTS)
-
-    def count(arrivals: DataFrame, trigger: int) -> None:
-        arrived = arrivals.select(*SEEN_CHANGES.columns).distinct()
-        # Ids grow with the log, so this bound lets the scan skip nearly all that were seen before.
-        (oldest,) = arrivals.agg(F.min("change_id")).first()
-        recent = seen.read().where(F.col("change_id") >= oldest)
-        seen.append(arrived.join(recent, "change_id", "left_anti"), trigger)
-        follow_table(hours, seen, lambda _, fresh: _hourly_shares(fresh))
-
-    return start_stream(changes, warehouse, "hourly_counts", count, every)
+    distinct = changes.select("change_id", "updated_at", "status").dropDuplicates(["change_id"])
+    return _keep_totals(_hourly_shares(distinct), warehouse, HOURLY_COUNTS, every)
 
 
 def _hourly_shares(changes: DataFrame) -> DataFrame:

@@ -1,33 +1,27 @@
 """Streams of arriving order files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from orderhouse.functions.orders import has_status
 from orderhouse.operators.merge import latest_per_key
+from orderhouse.plans.intake import take_in
 from orderhouse.plans.loads import store_orders
 from orderhouse.plans.totals import MONTHLY_TOTALS, add_to_totals
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.quality.increments import increment_failures, without_refused
 from orderhouse.quality.rows import STANDARD_RULES, RowRules
 from orderhouse.reports.orders import sales_by_month
-from orderhouse.runtime import run_together
-from orderhouse.schemas import (
-    DATE,
-    FAILURE_SCHEMA,
-    INT,
-    LONG,
-    RAW_ORDER_SCHEMA,
-    TEXT,
-    TableSpec,
-    schema_of,
-)
-from orderhouse.sources.csv_files import READ_OPTIONS
+from orderhouse.runtime import materialize, run_together
+from orderhouse.schemas import DATE, FAILURE_SCHEMA, INT, LONG, TEXT, TableSpec, schema_of
 from orderhouse.streaming.runner import start_stream
 
-DELIVERY_SCHEMA = schema_of(RAW_ORDER_SCHEMA, delivery_date=DATE)
+_DELIVERED_FILE = """
+    path string, modificationTime timestamp, length long, content binary, delivery_date date
+"""
 
 STREAM_REJECTS = "stream_rejected_rows"
 VALID_ROWS = "valid_rows"
@@ -44,17 +38,15 @@ OUTCOME_COUNTS = TableSpec(
 COMPLETED_SALES = TableSpec("completed_sales", MONTHLY_TOTALS.schema)
 
 
-def read_deliveries(
-    spark: SparkSession, inbox: str, schema: StructType = DELIVERY_SCHEMA
-) -> DataFrame:
-    """Stream the CSV files in the ``delivery_date=yyyy-MM-dd`` folders of ``inbox``.
+def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """Stream the ``path`` of each file in the ``delivery_date=yyyy-MM-dd`` folders of ``inbox``.
 
     Senders must move each folder in whole, oldest first. A trigger takes all new files, so a
-    delivery is never split between two. A header that disagrees with ``schema`` stops the stream.
+    delivery is never split between two. Their content is left to the load's strict reader.
     """
-    reader = spark.readStream.schema(schema).options(**READ_OPTIONS, multiLine=True)
+    reader = spark.readStream.format("binaryFile").schema(_DELIVERED_FILE)
     # By default Spark silently skips a file that was written a week before the newest one.
-    return reader.option("maxFileAge", "36500d").csv(inbox)
+    return reader.option("maxFileAge", "36500d").load(inbox).select("path", "delivery_date")
 
 
 def load_arrivals(
@@ -69,23 +61,37 @@ def load_arrivals(
     checked on its own; a refused one is logged with its failures and the stream goes on.
     """
     warehouse.create_tables()
-    refusals = warehouse.table(REFUSED_DELIVERIES)
 
-    def load(arrivals: DataFrame, trigger: int) -> None:
-        with rules.screen(arrivals).cached() as screened:
-            failures = increment_failures(screened.valid, per=["delivery_date"])
-            run_together(
-                warehouse.spark,
-                lambda: refusals.append(failures.withColumn("trigger", F.lit(trigger)), trigger),
-                lambda: warehouse.append(STREAM_REJECTS, screened.rejected, trigger),
-            )
-            refused = refusals.read().where(F.col("trigger") == trigger)
-            accepted = without_refused(screened.valid, refused, "delivery_date")
-            store_orders(warehouse, latest_per_key(accepted, ["order_id"], ["delivery_date"]))
+    def load(files: DataFrame, trigger: int) -> None:
+        arrived = sorted(files.groupBy("delivery_date").agg(F.collect_list("path")).collect())
+        if not arrived:
+            return
+        writer = warehouse.as_sole_writer()
+        intake = take_in(writer.spark, [list(map(_as_glob, paths)) for _, paths in arrived], rules)
+        days = F.lit([day.isoformat() for day, _ in arrived]).cast("array<date>")
+
+        def dated(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("delivery_date", F.get(days, "source")).drop("source")
+
+        valid = dated(intake.valid)
+        reasons = increment_failures(valid, per=["delivery_date"]).unionByName(dated(intake.faults))
+        failures, _ = run_together(
+            writer.spark,
+            lambda: materialize(reasons.withColumn("trigger", F.lit(trigger)), "failures"),
+            lambda: writer.append(STREAM_REJECTS, dated(intake.rejected), trigger),
+        )
+        writer.table(REFUSED_DELIVERIES).append(failures, trigger)
+        accepted = without_refused(valid, failures, "delivery_date")
+        store_orders(writer, latest_per_key(accepted, ["order_id"], ["delivery_date"]))
 
     return start_stream(deliveries, warehouse, "load_arrivals", load, every)
 
 
+def _as_glob(path: str) -> str:
+    """The pattern that matches only this path."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def quarantine_rows(
     feed: DataFrame,
     warehouse: Warehouse,

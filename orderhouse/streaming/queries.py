@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderhouse.folders import Folder
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.runtime import scratch_folder
-from orderhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, FEED_SCHEMA, TableSpec
+from orderhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, TableSpec
 from orderhouse.sources.snapshot import export_deliveries, read_table
-from orderhouse.streaming import changes, deliveries, settlement
+from orderhouse.streaming import changes, deliveries, files, settlement
 from orderhouse.streaming.replay import replay_folders, replay_rows
 
 _Job = Callable[[DataFrame, Warehouse], StreamingQuery]
@@ -26,13 +26,20 @@ def streaming_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = Folder(spark.sparkContext, scratch_folder(spark, "inbox"))
 
     def start() -> StreamingQuery:
-        arriving = deliveries.read_deliveries(spark, inbox.path, FEED_SCHEMA)
-        return deliveries.load_arrivals(arriving, warehouse)
+        return deliveries.load_arrivals(deliveries.read_deliveries(spark, inbox.path), warehouse)
 
     replay_folders(export_deliveries(spark, data_dir), inbox, start, runs=2)
     return warehouse.facts.read()
 
 
+def streaming_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw, possibly broken files into an empty warehouse, and return their receipts."""
+    warehouse = Warehouse.scratch(spark)
+    records = read_table(spark, data_dir, "csv_records")
+    replay_rows(records, lambda stream: files.load_files(stream, warehouse), in_order_of="file_id")
+    return warehouse.table(files.RECEIPTS).read()
+
+
 def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving feed rows to a valid and a rejected table, and return the running counts."""
     feed = read_table(spark, data_dir, "order_feed")

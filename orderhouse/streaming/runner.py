@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderhouse.plans.warehouse import Warehouse
+from orderhouse.runtime import session_setting
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHECKPOINT_ONLY_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def start_stream(
@@ -23,10 +28,14 @@ def start_stream(
             what has arrived and ends, which suits a scheduler.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/stream_checkpoints/{name}")
         .foreachBatch(handle)
         .trigger(**trigger)
-        .start()
     )
+    with (
+        session_setting(stream.sparkSession, _STATE_STORE, _ROCKS_DB),
+        session_setting(stream.sparkSession, _CHECKPOINT_ONLY_CHANGES, "true"),
+    ):
+        return writer.start()

@@ -4,22 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderhouse.functions.orders import has_status
-from orderhouse.operators.skew import lookup
 from orderhouse.plans.warehouse import Warehouse
-from orderhouse.runtime import materialize_if_large
-from orderhouse.schemas import CHANGE_ORDER, LONG, TEXT, TIMESTAMP, TableSpec, schema_of
+from orderhouse.schemas import STATUSES, TEXT, TIMESTAMP, TableSpec, schema_of
+from orderhouse.streaming.memory import Change, remember_per_order
 from orderhouse.streaming.runner import start_stream
 
 SETTLEMENTS = TableSpec(
     "settlements",
     schema_of(order_id=TEXT, pending_at=TIMESTAMP, settled_status=TEXT, settled_at=TIMESTAMP),
     key=("order_id",),
-    lineage=schema_of(pending_change_id=LONG),
-)
-CLOSING_CHANGES = TableSpec(
-    "closing_changes",
-    schema_of(order_id=TEXT, updated_at=TIMESTAMP, change_id=LONG, status=TEXT),
 )
 
 
@@ -29,47 +22,30 @@ def track_settlements(
     """Keep in ``SETTLEMENTS`` each order's first pending change and the first closing one after it.
 
     A late pending change can move an order's start back past closing changes that did not count
-    before, so all of those are kept. A trigger recomputes only the orders that it names.
+    before, so those are remembered too. Nothing after the settlement can ever count.
     """
-    settlements, closings = warehouse.table(SETTLEMENTS), warehouse.table(CLOSING_CHANGES)
-
-    def settle(arrivals: DataFrame, trigger: int) -> None:
-        closings.append(arrivals.where(has_status("completed") | has_status("cancelled")), trigger)
-        pending = _first_pending(arrivals, settlements.read(lineage=True))
-        pending = materialize_if_large(pending, "first-pending")
-        settlements.upsert(_with_settlement(pending, closings.read()), trigger)
-
-    return start_stream(changes, warehouse, "settlements", settle, every)
 
-
-def _first_pending(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The earliest ``pending`` change so far of each order in ``arrivals`` that has one."""
-    known = stored.join(arrivals.select("order_id").distinct(), "order_id", "left_semi")
-    return (
-        arrivals.where(has_status("pending"))
-        .select("order_id", *CHANGE_ORDER)
-        .union(known.select("order_id", "pending_at", "pending_change_id"))
-        .groupBy("order_id")
-        .agg(F.min(F.struct(*CHANGE_ORDER)).alias("pending"))
-    )
-
-
-def _with_settlement(pending: DataFrame, closings: DataFrame) -> DataFrame:
-    closing = F.struct(*CHANGE_ORDER, "status")
-    candidates = (
-        lookup(closings, pending, "order_id", "inner")
-        .where(F.struct(*CHANGE_ORDER) > F.col("pending"))
-        .select("order_id", closing.alias("settled"))
-    )
-    earliest = (
-        pending.unionByName(candidates, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(F.min("pending").alias("pending"), F.min("settled").alias("settled"))
-    )
-    return earliest.select(
+    def up_to_settlement(known: set[Change]) -> list[Change]:
+        kept, is_pending = [], False
+        for change in sorted(known):
+            closes = change[2] != "pending"
+            if closes or not is_pending:
+                kept.append(change)
+            if closes and is_pending:
+                break
+            is_pending = is_pending or not closes
+        return kept
+
+    def store(settlements: DataFrame, trigger: int) -> None:
+        warehouse.table(SETTLEMENTS).upsert(settlements, trigger)
+
+    orders = remember_per_order(changes.where(F.col("status").isin(*STATUSES)), up_to_settlement)
+    place = F.array_position("after.status", "pending").cast("int") - 1
+    pending, settled = F.get("after", place), F.get("after", place + 1)
+    settlements = orders.where(place >= 0).select(
         "order_id",
-        F.col("pending.updated_at").alias("pending_at"),
-        F.col("pending.change_id").alias("pending_change_id"),
-        F.col("settled.status").alias("settled_status"),
-        F.col("settled.updated_at").alias("settled_at"),
+        F.timestamp_micros(pending.made_at).alias("pending_at"),
+        settled.status.alias("settled_status"),
+        F.timestamp_micros(settled.made_at).alias("settled_at"),
     )
+    return start_stream(settlements, warehouse, "settlements", store, every)

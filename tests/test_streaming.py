@@ -12,7 +12,18 @@ from orderhouse.sources.tables import StoredTable
 from orderhouse.streaming import changes, deliveries, replay, settlement
 from tests.awkward_snapshot import awkward_tables, write_snapshot
 from tests.comparison import assert_same_result, open_snapshot
-from tests.orders import at, change, frame, march, order, raw, rows_of, values_of, write_delivery
+from tests.orders import (
+    at,
+    change,
+    frame,
+    march,
+    order,
+    raw,
+    rows_of,
+    spoil,
+    values_of,
+    write_delivery,
+)
 
 STREAMING = [name for name in QUERIES if name.startswith("streaming_")]
 
@@ -24,7 +35,9 @@ def send(spark, warehouse, tmp_path):
 
     def run(job, *rows, schema=CHANGE_SCHEMA):
         frame(spark, list(rows), schema).write.mode("append").parquet(inbox)
-        job(spark.readStream.schema(schema).parquet(inbox), warehouse).awaitTermination()
+        query = job(spark.readStream.schema(schema).parquet(inbox), warehouse)
+        query.awaitTermination()
+        return query.recentProgress
 
     return run
 
@@ -64,19 +77,21 @@ def test_a_crash_after_any_table_write_loses_and_doubles_nothing(
 
 def test_a_resumed_load_reads_only_new_deliveries_and_takes_late_rows(spark, warehouse, tmp_path):
     def deliver(day, *orders, columns=ORDER_COLUMNS):
-        write_delivery(tmp_path / f"inbox/delivery_date={march(day)}/orders.csv", orders, columns)
+        file = tmp_path / f"inbox/delivery_date={march(day)}/orders [1].csv"
+        return write_delivery(file, orders, columns)
 
     def run():
+        """Give the number of files that the run took."""
         stream = deliveries.read_deliveries(spark, str(tmp_path / "inbox"))
         query = deliveries.load_arrivals(stream, warehouse)
         query.awaitTermination()
         return sum(progress.numInputRows for progress in query.recentProgress)
 
     deliver(20, order(1, status="pending"), order(2, quantity=0))
-    assert run() == 2
+    assert run() == 1
     deliver(21, order(1, 3), order(3, 1))
     deliver(22, order(1, status="cancelled"), order(4), order(4))
-    assert run() == 5
+    assert run() == 2
     assert run() == 0
 
     assert rows_of(warehouse.facts.read(), "order_id", "order_date", "status") == [
@@ -88,8 +103,18 @@ def test_a_resumed_load_reads_only_new_deliveries_and_takes_late_rows(spark, war
     assert values_of(warehouse.read(deliveries.STREAM_REJECTS), "order_id") == ["ORD-000002"]
 
     deliver(23, order(5), columns=ORDER_COLUMNS[::-1])
-    with pytest.raises(StreamingQueryException, match="header"):
-        run()
+    spoil(deliver(24, order(6), order(7), order(8)), "ORD-000007", '"ORD-000007')
+    deliver(25, order(9), columns=ORDER_COLUMNS[1:])
+    spoil(deliver(26, order(10), order(11), order(12)), "\r\nORD-000012", ",ORD-000012")
+    assert run() == 4
+    assert values_of(warehouse.facts.read(), "order_id")[2:] == ["ORD-000005", "ORD-000010"]
+    refused = warehouse.table(deliveries.REFUSED_DELIVERIES).read()
+    assert rows_of(refused, "delivery_date", "check_name")[1:] == [
+        (march(24), "bad_quoting"),
+        (march(25), "bad_header"),
+    ]
+    rejects = warehouse.read(deliveries.STREAM_REJECTS)
+    assert values_of(rejects, "error_kind") == ["not_positive", "too_many_fields"]
 
 
 def test_a_running_load_starts_on_an_empty_inbox_and_takes_old_files(spark, warehouse, tmp_path):
@@ -148,3 +173,24 @@ def test_a_late_pending_change_reveals_an_earlier_settlement(send, warehouse):
     assert settled() == ["completed"]
     send(settlement.track_settlements, change(1, 10, status="pending"))
     assert settled() == ["cancelled"]
+
+
+@pytest.mark.parametrize(
+    "job", [changes.total_statuses, changes.count_hourly_changes, settlement.track_settlements]
+)
+def test_a_triggers_work_stays_flat_as_history_grows_tenfold(send, monkeypatch, job):
+    rows_read, read = [], StoredTable.read
+
+    def count_and_read(table, **options):
+        rows_read.append(read(table, **options).count())
+        return read(table, **options)
+
+    def work_for_one_change(history):
+        send(job, *(change(n, 0, number=n, status="pending") for n in history))
+        rows_read.clear()
+        (progress,) = send(job, change(-history.stop, 1, history.start, status="pending"))
+        return progress.numInputRows, progress.stateOperators[0].numRowsUpdated, sum(rows_read)
+
+    monkeypatch.setattr(StoredTable, "read", count_and_read)
+    early, late = work_for_one_change(range(20)), work_for_one_change(range(20, 200))
+    assert early == late <= (1, 1, 1)
