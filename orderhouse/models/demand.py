@@ -1,8 +1,10 @@
 """Daily demand per product: its recent level, times the shop's weekday pattern and growth.
 
-Medians are used throughout, so that one bulk order or a closed day does not move a forecast.
+All history counts, each day the less the older it is. Weighted medians are used throughout, so
+that one bulk order or a closed day does not move a forecast.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +15,22 @@ from orderhouse.functions.times import date_literal
 from orderhouse.runtime import materialize
 
 _WEEK = 7
-_PATTERN_DAYS = 16 * _WEEK
-_LEVEL_DAYS = 4 * _WEEK
-_GROWTH_WEEKS = 8
-_MAX_DAILY_GROWTH = 0.005
+_WEIGHT_OF_TODAY = 2**30
+
+
+@dataclass(frozen=True)
+class Memory:
+    """How fast the forecast forgets.
+
+    Attributes:
+        level_half_life: After so many days, a day counts half for a product's level.
+        pattern_half_life: The same for the shop's weekday pattern and growth.
+        growth_weeks: Growth is measured between days that are this far apart.
+    """
+
+    level_half_life: float = 2 * _WEEK
+    pattern_half_life: float = 12 * _WEEK
+    growth_weeks: int = 8
 
 
 def daily_units(facts: DataFrame) -> DataFrame:
@@ -25,15 +39,17 @@ def daily_units(facts: DataFrame) -> DataFrame:
     return facts.groupBy("product_id", "order_date").agg(F.sum(units).alias("units"))
 
 
-def forecast_demand(daily: DataFrame, start: date, days: int = 4 * _WEEK) -> DataFrame:
+def forecast_demand(
+    daily: DataFrame, start: date, days: int = 4 * _WEEK, memory: Memory = Memory()
+) -> DataFrame:
     """Forecast ``days`` from ``start`` on, for each product with earlier rows in ``daily``.
 
     Nothing dated ``start`` or later is looked at.
     """
-    history = _recent_days(daily, start)
-    shape = _seasonal_shape(history)
-    recent_level = F.when(F.col("day") >= -_LEVEL_DAYS, F.try_divide("units", shape))
-    levels = history.groupBy("product_id").agg(F.median(recent_level).alias("level"))
+    history = _every_day(daily, start)
+    shape = _seasonal_shape(history, memory)
+    level = _fading_median(F.try_divide("units", shape), memory.level_half_life)
+    levels = history.groupBy("product_id").agg(level.alias("level"))
     return levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
         "product_id",
         F.date_add(date_literal(start), "day").alias("forecast_date"),
@@ -52,21 +68,23 @@ def backtest_demand(facts: DataFrame, days: int = 4 * _WEEK) -> DataFrame:
     )
 
 
-def _recent_days(daily: DataFrame, start: date) -> DataFrame:
-    """Each product's units on every recent ``day`` since its first; day -1 precedes ``start``."""
+def _every_day(daily: DataFrame, start: date) -> DataFrame:
+    """Each product's units on every ``day`` since its first; day -1 precedes ``start``."""
     day = F.col("day")
     earlier = daily.withColumn("day", F.datediff("order_date", date_literal(start))).where(day < 0)
-    recent = F.collect_list(F.when(day >= -_PATTERN_DAYS, F.struct("day", "units")))
-    products = earlier.groupBy("product_id").agg(
-        F.greatest(F.min(day), F.lit(-_PATTERN_DAYS)).alias("first_day"),
-        F.map_from_entries(recent).alias("sold"),
-    )
-    return products.withColumn("day", F.explode(F.sequence("first_day", F.lit(-1)))).select(
-        "product_id", "day", F.zeroifnull(F.try_element_at("sold", day)).alias("units")
+    first_days = earlier.groupBy("product_id").agg(F.min(day).alias("first_day"))
+    calendar = first_days.withColumn("day", F.explode(F.sequence("first_day", F.lit(-1))))
+    return calendar.join(earlier, ["product_id", "day"], "left").select(
+        "product_id", "day", F.zeroifnull("units").alias("units")
     )
 
 
-def _seasonal_shape(history: DataFrame) -> Column:
+def _fading_median(value: Column, half_life: float) -> Column:
+    weight = F.greatest(F.ceil(_WEIGHT_OF_TODAY * F.pow(2, F.col("day") / half_life)), F.lit(1))
+    return F.percentile(value, 0.5, weight)
+
+
+def _seasonal_shape(history: DataFrame, memory: Memory) -> Column:
     """The factor for a ``day``, learned from all products together: weekday index times growth.
 
     A weekday's index is how it usually compares with the median day of its week. Growth is how a
@@ -75,16 +93,17 @@ def _seasonal_shape(history: DataFrame) -> Column:
     day = F.col("day")
     weekday = F.pmod(day, F.lit(_WEEK))
     week_median = F.percentile("units", 0.5).over(Window.partitionBy(F.floor(day / _WEEK)))
-    weeks_before = F.lag("units", _GROWTH_WEEKS).over(Window.partitionBy(weekday).orderBy(day))
+    weeks = memory.growth_weeks
+    weeks_before = F.lag("units", weeks).over(Window.partitionBy(weekday).orderBy(day))
     shop = history.groupBy(day).agg(F.sum("units").alias("units"))
     ratios = shop.select(
         day,
         F.try_divide("units", week_median).alias("index"),
-        (F.log(F.try_divide("units", weeks_before)) / (_GROWTH_WEEKS * _WEEK)).alias("growth"),
+        (F.log(F.try_divide("units", weeks_before)) / (weeks * _WEEK)).alias("growth"),
     )
-    indices = [F.median(F.when(weekday == n, F.col("index"))) for n in range(_WEEK)]
-    daily_growth, *weekday_indices = ratios.agg(F.median("growth"), *indices).first()
+    figures = [F.col("growth"), *(F.when(weekday == n, F.col("index")) for n in range(_WEEK))]
+    medians = (_fading_median(figure, memory.pattern_half_life) for figure in figures)
+    daily_growth, *weekday_indices = ratios.agg(*medians).first()
 
-    daily_growth = max(-_MAX_DAILY_GROWTH, min(daily_growth or 0.0, _MAX_DAILY_GROWTH))
     weekday_indices = [1.0 if index is None else index for index in weekday_indices]
-    return F.get(F.lit(weekday_indices), weekday) * F.exp(daily_growth * day)
+    return F.get(F.lit(weekday_indices), weekday) * F.exp((daily_growth or 0.0) * day)

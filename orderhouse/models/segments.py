@@ -9,8 +9,7 @@ from orderhouse.functions.orders import has_status
 from orderhouse.runtime import materialize
 
 _MEASURES = ("recency_days", "order_count", "total_amount")
-_MAX_ITERATIONS = 50
-_SETTLED_SHIFT = 0.02
+_MAX_ITERATIONS = 1000
 _MAX_STARTS = 10
 
 
@@ -65,10 +64,15 @@ def _standardised_point(customers: DataFrame) -> Column:
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """Run k-means, starting over in the rare case that it leaves a cluster unused."""
-    k_means = KMeans(k=clusters, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT)
+    """Run k-means until no centre moves, starting over if that leaves a cluster unused.
+
+    Raises:
+        RuntimeError: No start gave a settled model that uses every cluster.
+    """
+    k_means = KMeans(k=clusters, weightCol="count", maxIter=_MAX_ITERATIONS)
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == clusters and model.summary.numIter < _MAX_ITERATIONS:
+            return model
+    raise RuntimeError(f"K-means did not settle on {clusters} segments in {_MAX_STARTS} starts.")
