@@ -6,7 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +14,14 @@ from orderhouse.catalog import QUERIES
 from orderhouse.plans import loads
 from orderhouse.plans.change_log import load_changes
 from orderhouse.plans.database_copy import export_star, import_tables
-from orderhouse.plans.recurring import load_deliveries
+from orderhouse.plans.database_warehouse import DatabaseWarehouse
+from orderhouse.plans.recurring import LoadReport, load_deliveries, load_into_database
 from orderhouse.plans.star import refresh_star
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.plans.watermarks import ORDERS_JOB, get_watermark, set_watermarks
 from orderhouse.quality.rows import RowRules
 from orderhouse.quality.rules import Refused
+from orderhouse.reports import database as database_reports
 from orderhouse.reports import orders as order_reports
 from orderhouse.reports import star as star_reports
 from orderhouse.schemas import CHANGE_SCHEMA, PRODUCT_IDS
@@ -43,6 +45,11 @@ _STAR_REPORTS = {
     "products": lambda w: star_reports.product_ranking(w.facts.read(), w.dim_product.read()),
     "statuses": lambda w: star_reports.status_summary(w.facts.read()),
 }
+_DATABASE_REPORTS = {
+    "months": database_reports.monthly_sales,
+    "products": database_reports.product_ranking,
+    "statuses": database_reports.status_summary,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -68,7 +75,25 @@ def _load(spark: SparkSession, options: _Options) -> None:
         options.job,
         RowRules(options.products),
         rewind_to=options.rewind_to,
+        count_affected=options.count,
+    )
+    _print_runs(reports)
+
+
+def _load_database(spark: SparkSession, options: _Options) -> None:
+    """Like load, but into a relational database. The warehouse only keeps what is set aside."""
+    reports = load_into_database(
+        DatabaseWarehouse(_database(spark)),
+        _warehouse(spark, options),
+        options.locations,
+        options.job,
+        RowRules(options.products),
+        options.rewind_to,
     )
+    _print_runs(reports)
+
+
+def _print_runs(reports: Sequence[LoadReport]) -> None:
     for report in reports:
         print(json.dumps(asdict(report), default=str))
     if refused := [report.location for report in reports if report.outcome == "refused"]:
@@ -82,9 +107,11 @@ def _load_folder(spark: SparkSession, options: _Options) -> None:
 
 
 def _load_changes(spark: SparkSession, options: _Options) -> None:
-    """Load what is new in a Parquet change log."""
+    """Load what is new in a Parquet change log, and print a JSON line with what came too late."""
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(options.location)
-    load_changes(_warehouse(spark, options), changes, options.job, rules=RowRules(options.products))
+    rules = RowRules(options.products)
+    report = load_changes(_warehouse(spark, options), changes, options.job, options.until, rules)
+    print(json.dumps(asdict(report), default=str))
 
 
 def _stream(spark: SparkSession, options: _Options) -> None:
@@ -135,6 +162,14 @@ def _report(spark: SparkSession, options: _Options) -> None:
     _deliver(_STAR_REPORTS[options.by](_warehouse(spark, options)), options)
 
 
+def _report_database(spark: SparkSession, options: _Options) -> None:
+    """Have a relational database that holds the star schema report its sales, or a watermark."""
+    if options.by == "watermark":
+        print(DatabaseWarehouse(_database(spark)).get_watermark(options.job))
+    else:
+        _deliver(_DATABASE_REPORTS[options.by](_database(spark)), options)
+
+
 def _report_files(spark: SparkSession, options: _Options) -> None:
     """Report straight from unvalidated CSV files. Sales count completed orders only."""
     _deliver(_FILE_REPORTS[options.by](csv_files.read_orders(spark, options.location)), options)
@@ -168,6 +203,11 @@ def _database(spark: SparkSession) -> Database:
     return Database(spark, os.environ["DATABASE_URL"])
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _deliver(result: DataFrame, options: _Options) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -176,11 +216,13 @@ def _deliver(result: DataFrame, options: _Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    stored, located, job, rules, output = groups
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    stored, located, delivered, job, rules, output = groups
     stored.add_argument("warehouse", help="the warehouse's folder")
     stored.add_argument("--buckets", type=int, help="bucket staging and the facts by order id")
     located.add_argument("location", help="the file, folder or glob")
+    delivered.add_argument("locations", nargs="+", help="one file, folder or glob per delivery")
+    delivered.add_argument("--rewind-to", type=date.fromisoformat, help="backfill after this date")
     job.add_argument("--job", default=ORDERS_JOB, help="whose watermark or cursor to use")
     rules.add_argument("--products", nargs="+", default=PRODUCT_IDS, help="the ids to accept")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -194,11 +236,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    load = command("load", _load, stored, job, rules)
-    load.add_argument("locations", nargs="+", help="one file, folder or glob per delivery")
-    load.add_argument("--rewind-to", type=date.fromisoformat, help="backfill after this date")
+    load = command("load", _load, stored, delivered, job, rules)
+    load.add_argument("--count", action="store_true", help="count each table's affected rows")
+    command("load-database", _load_database, stored, delivered, job, rules)
     command("load-folder", _load_folder, stored, located, job, rules)
-    command("load-changes", _load_changes, stored, located, job, rules)
+    from_log = command("load-changes", _load_changes, stored, located, job, rules)
+    from_log.add_argument("--until", type=_utc_time, help="leave changes after this UTC time")
     stream = command("stream", _stream, stored, located, rules)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command("replace", _replace, stored, located)
@@ -212,6 +255,8 @@ def _parser() -> argparse.ArgumentParser:
     takeover = command("import-database", _import_database, stored)
     takeover.add_argument("--table", nargs=2, action="append", metavar=("OURS", "THEIRS"))
     command("report", _report, stored, output).add_argument("by", choices=_STAR_REPORTS)
+    from_database = command("report-database", _report_database, job, output)
+    from_database.add_argument("by", choices=[*_DATABASE_REPORTS, "watermark"])
     report_files = command("report-files", _report_files, located, output)
     report_files.add_argument("by", choices=_FILE_REPORTS)
     command("sql", _sql, located, output).add_argument("statement")

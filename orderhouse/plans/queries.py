@@ -5,24 +5,29 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderhouse import schemas
 from orderhouse.functions.orders import is_complete
-from orderhouse.operators.merge import upsert_with_actions
+from orderhouse.functions.times import date_literal
+from orderhouse.operators.merge import with_actions
 from orderhouse.plans import change_log, history, loads, star, watermarks
-from orderhouse.plans.recurring import load_deliveries
+from orderhouse.plans.database_warehouse import DatabaseWarehouse
+from orderhouse.plans.dimensions import merge_dimensions
+from orderhouse.plans.recurring import LoadReport, load_deliveries, load_into_database
 from orderhouse.plans.restart_drill import load_with_stops
 from orderhouse.plans.totals import refresh_monthly_totals
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.quality.rows import STANDARD_RULES
+from orderhouse.reports import database as database_reports
 from orderhouse.reports.star import order_details
 from orderhouse.schemas import DATE, LONG, ORDER_COLUMNS, TEXT, schema_of
+from orderhouse.sources.jdbc import Database, embedded_database_url
 from orderhouse.sources.snapshot import CUTOFF_DATE, export_as_csv, export_deliveries, read_table
 from orderhouse.sources.tables import StoredTable
 
 _WHOLE_RANGE = tuple(f"P{number:03d}" for number in range(1, 11))
 _LOAD_METRICS = schema_of(
-    location=TEXT,
     outcome=TEXT,
     extracted_rows=LONG,
     rejected_rows=LONG,
@@ -30,7 +35,10 @@ _LOAD_METRICS = schema_of(
     new_rows=LONG,
     failures=LONG,
     watermark=DATE,
+    inserted_rows=LONG,
+    updated_rows=LONG,
 )
+_ROWS_AFFECTED = schema_of(table_name=TEXT, inserted_rows=LONG, updated_rows=LONG, total_rows=LONG)
 
 
 def incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +49,34 @@ def incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the recurring load on each delivery, and account for every row that each run read."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
-    reports = load_deliveries(warehouse, _deliveries(spark, data_dir))
-    runs = spark.createDataFrame([asdict(report) for report in reports], _LOAD_METRICS)
-    delivery_date = F.substring_index("location", "=", -1).cast(DATE).alias("delivery_date")
-    return runs.select(delivery_date, "*").drop("location")
+    """Run the recurring load on each delivery, and account for every row that it read and wrote."""
+    runs = [
+        {
+            **asdict(report),
+            "inserted_rows": sum(table.inserted_rows for table in report.affected.values()),
+            "updated_rows": sum(table.updated_rows for table in report.affected.values()),
+        }
+        for report in _counted_runs(spark, data_dir)
+    ]
+    return _by_delivery(spark, runs, _LOAD_METRICS)
+
+
+def load_rows_affected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many rows each run of the recurring load inserted and updated in each table."""
+    counts = [
+        {"location": report.location, "table_name": name, **asdict(affected)}
+        for report in _counted_runs(spark, data_dir)
+        for name, affected in report.affected.items()
+    ]
+    return _by_delivery(spark, counts, _ROWS_AFFECTED)
+
+
+def jdbc_warehouse_load(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Run the recurring load into a database, and return its orders with their current names."""
+    target = DatabaseWarehouse(Database(spark, url or embedded_database_url(spark)))
+    load_into_database(target, Warehouse.scratch(spark), _deliveries(spark, data_dir))
+    orders = database_reports.order_details(target.database)
+    return orders.withColumn("last_loaded_at", date_literal(target.get_watermark()))
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +119,13 @@ def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.staging.read()
 
 
+def full_reload_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace staging from raw files with differing headers, unvalidated, and return it."""
+    warehouse = Warehouse.working_copy(spark, data_dir, schemas.STAGED_ORDERS)
+    loads.replace_staging_leniently(warehouse, read_table(spark, data_dir, "csv_records"))
+    return warehouse.staging.read()
+
+
 def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the star schema up to date from staging, and return each fact with its dimensions."""
     warehouse = Warehouse.working_copy(spark, data_dir)
@@ -126,7 +163,7 @@ def upsert_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add staging's order dates to the date dimension, and tell which are new."""
     dates, staging = _copy_with_staging(spark, data_dir, schemas.DIM_DATE)
     kept = dates.read().select("date_id", F.lit("kept").alias("action"))
-    star.add_dates(dates, staging)
+    merge_dimensions([dates], staging)
     return dates.read().join(kept, "date_id", "left").fillna("inserted", ["action"])
 
 
@@ -209,16 +246,28 @@ def _stored_details(warehouse: Warehouse) -> DataFrame:
 
 
 def _explain_upsert(table: StoredTable, before: int) -> DataFrame:
-    """Read the stored table, with what the increments since version ``before`` did to each row."""
+    """Read the stored table, with what the writes since version ``before`` did to each row."""
     written = table.changes_since(before)
-    return upsert_with_actions(table.read(version=before), written, table.spec.key)
+    return with_actions(table.read(), table.read(version=before), written, table.spec.key)
 
 
 def _merge_members_and_explain(table: StoredTable, staging: StoredTable) -> DataFrame:
     before = table.read()
-    star.merge_members(table, staging)
+    merge_dimensions([table], staging)
     written = table.read(lineage=True).where(F.isnotnull("source_order_id"))
-    return upsert_with_actions(before, written, table.spec.key)
+    return with_actions(table.read(), before, written, table.spec.key)
+
+
+def _counted_runs(spark: SparkSession, data_dir: str) -> list[LoadReport]:
+    warehouse = Warehouse.working_copy(spark, data_dir)
+    return load_deliveries(warehouse, _deliveries(spark, data_dir), count_affected=True)
+
+
+def _by_delivery(spark: SparkSession, runs: list[dict], schema: StructType) -> DataFrame:
+    """Figures about runs as a table, with each ``location`` turned into its delivery's date."""
+    rows = spark.createDataFrame(runs, schema_of(schema_of(location=TEXT), schema))
+    delivery_date = F.substring_index("location", "=", -1).cast(DATE).alias("delivery_date")
+    return rows.select(delivery_date, *schema.names)
 
 
 def _publish_history(

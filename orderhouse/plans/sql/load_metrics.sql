@@ -22,5 +22,10 @@ counts AS (
 )
 SELECT delivery_date, outcome, extracted_rows, extracted_rows - valid_rows AS rejected_rows,
        valid_rows - new_rows AS late_rows, new_rows, failures,
-       NULLIF(watermark, DATE '-infinity') AS watermark
-FROM counts
+       NULLIF(watermark, DATE '-infinity') AS watermark, inserted_rows, updated_rows
+FROM counts JOIN (
+    SELECT delivery_date, CAST(sum(inserted_rows) AS BIGINT) AS inserted_rows,
+           CAST(sum(updated_rows) AS BIGINT) AS updated_rows
+    FROM (${load_rows_affected})
+    GROUP BY delivery_date
+) USING (delivery_date)

@@ -18,7 +18,7 @@ def completed_amounts(orders: DataFrame) -> DataFrame:
 
 
 def sales_by_month(orders: DataFrame, *more: Column) -> DataFrame:
-    """Sales, orders and any ``more`` aggregates per calendar month, for an increment or a stream."""
+    """Sales, orders and any ``more`` aggregates per calendar month, for a table or a stream."""
     return orders.groupBy(*order_month()).agg(
         _total_amount(), F.count("*").alias("order_count"), *more
     )

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderhouse.functions.times import date_literal
 from orderhouse.operators.merge import latest_per_key
+from orderhouse.plans.database_warehouse import DatabaseWarehouse
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.quality.rows import STANDARD_RULES
-from orderhouse.reports import changes, estimates, orders, star
-from orderhouse.schemas import ARRIVAL_ORDER
+from orderhouse.reports import changes, database, estimates, orders, star
+from orderhouse.schemas import ARRIVAL_ORDER, DIM_DATE, DIM_PRODUCT, FACT_ORDERS, JOB_WATERMARKS
 from orderhouse.sources.csv_files import read_typed_orders
+from orderhouse.sources.jdbc import Database, embedded_database_url
 from orderhouse.sources.snapshot import export_as_csv, read_table
 
 
@@ -102,3 +105,12 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def _export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed_orders(spark, export_as_csv(spark, data_dir, "order_export"))
+
+
+def jdbc_star_reports(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Have a database total its facts by month, product and status, and add its watermark."""
+    held = Database(spark, url or embedded_database_url(spark))
+    for spec in (FACT_ORDERS, DIM_DATE, DIM_PRODUCT, JOB_WATERMARKS):
+        held.create_table(spec, read_table(spark, data_dir, spec.name))
+    watermark = date_literal(DatabaseWarehouse(held).get_watermark())
+    return database.all_reports(held).withColumn("last_loaded_at", watermark)

@@ -59,6 +59,24 @@ def test_every_way_in_reaches_the_same_warehouse(spark, tmp_path, capsys, monkey
     assert rows_of(Database(spark, url).read_table(FACT_ORDERS)) == rows_of(facts)
 
 
+def test_a_change_load_stops_at_the_given_time(spark, warehouse, tmp_path, capsys):
+    log = str(tmp_path / "log")
+    frame(spark, [change(1, 0), change(2, 90, number=2)], CHANGE_SCHEMA).write.parquet(log)
+    assert main(["load-changes", warehouse.root, log, "--until", "2024-03-01T01:00"]) == 0
+    report = json.loads(capsys.readouterr().out)
+    assert (report["new_rows"], report["skipped_rows"]) == (1, 0)
+
+
+def test_a_database_is_loaded_and_asked_directly(spark, warehouse, tmp_path, capsys, monkeypatch):
+    monkeypatch.setenv("DATABASE_URL", embedded_database_url(spark))
+    location = write_delivery(tmp_path / "orders.csv", [order(1), order(2)])
+    assert main(["load-database", warehouse.root, location]) == 0
+    assert main(["report-database", "statuses"]) == 0
+    assert "|completed|2          |2000        |" in capsys.readouterr().out
+    assert main(["report-database", "watermark"]) == 0
+    assert capsys.readouterr().out == "2024-03-15\n"
+
+
 def test_a_database_with_other_table_names_is_taken_over(spark, warehouse, monkeypatch):
     database = Database(spark, embedded_database_url(spark))
     monkeypatch.setenv("DATABASE_URL", database.url)
