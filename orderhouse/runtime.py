@@ -101,7 +101,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them end before the first failure is raised, so none is left writing in the background.
     """
-    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions) or None) as pool:
-        running = [pool.submit(with_job_properties(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -47,11 +47,12 @@ def read_bound_records(
         One row per record, headers included: the number of its ``source``, its ``file_path``,
         ``record_no`` and ``record_text``, and what :func:`.csv_records.bind_cells` adds.
     """
-    files = [_scan_files(spark, location, number) for number, location in enumerate(sources)]
-    laid_out = _cut_whole(reduce(DataFrame.union, files), accepts)
+    files = reduce(DataFrame.union, (_scan_files(spark, at, n) for n, at in enumerate(sources)))
+    laid_out = _cut_whole(files.where(_is_small_file()), accepts)
 
-    scans = (_scan_lines(spark, place, n, ~_is_small_file()) for n, place in enumerate(sources))
-    if large := [scan for scan in scans if scan.rdd.getNumPartitions()]:
+    # A filter on size and name is settled by the file listing, so this test reads nothing.
+    if files.where(~_is_small_file()).rdd.getNumPartitions():
+        large = [_scan_lines(spark, at, n, ~_is_small_file()) for n, at in enumerate(sources)]
         records = materialize(_cut_in_blocks(large), "csv-records")
         laid_out = laid_out.unionByName(csv_records.with_layouts(records, accepts).drop("file_id"))
     return csv_records.bind_cells(laid_out)
@@ -63,8 +64,8 @@ def _is_small_file() -> Column:
 
 
 def _scan_files(spark: SparkSession, location: Location, source: int) -> DataFrame:
-    files = spark.read.text(location, wholetext=True).where(_is_small_file())
-    return files.selectExpr(f"{source} AS source", "_metadata.file_path", "value")
+    files = spark.read.text(location, wholetext=True)
+    return files.selectExpr(f"{source} AS source", "_metadata", "_metadata.file_path", "value")
 
 
 def _scan_lines(
