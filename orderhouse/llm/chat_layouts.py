@@ -16,6 +16,7 @@ from orderhouse.llm.frames import constant, once, with_fields
 
 _TURNS = "array<struct<role: string, text: string>>"
 _PATH_DEPTH = 3
+_LAST_PART = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -142,6 +143,20 @@ def with_turns(
     return with_fields(records, once(F.try_parse_json(column), convert))
 
 
+def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+    """Gather a table of ``conv_id``, ``turn``, ``role`` and ``text`` into canonical ``turns``.
+
+    A long conversation comes back as several rows, numbered by ``part``, so that it burdens no
+    single task. Their formatted texts, end to end, are that of the whole conversation. Null roles
+    and texts are empty, null turns come last, ties go by role and then text, and repeats stay.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART)).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
+    turns = F.transform(in_order, lambda turn: turn.dropFields("turn"))
+    return rows.groupBy("conv_id", part).agg(turns.alias("turns"))
+
+
 def layout_inventory(
     records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Writing turns as one training text with a loss mask, and reading them back.
 
-Everything here is an expression of Spark's own functions over a single row.
+Only Spark's own functions are used. Writing and parsing work on a single row.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.llm.frames import once, with_fields
+from orderhouse.llm.frames import group_key, once, with_fields
+from orderhouse.operators.skew import lookup
+from orderhouse.runtime import materialize
 
 _ESCAPE = "\\"
 
@@ -118,25 +120,42 @@ def with_formatted_text(chats: DataFrame, template: ChatTemplate = ChatTemplate(
 
 
 def read_back_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add or replace digests of what a trainer would see, to check it against its source.
+    """Digest what a trainer would see of each conversation, to check it against its source.
 
-    They come from ``formatted`` and ``loss_spans`` alone: ``n_turns``; ``turns_sha256``, of each
-    role and text followed by a line feed; ``loss_chars`` and ``loss_sha256``, of the unescaped text
-    under the loss mask; and ``formatted_chars``.
+    Only conversations in several parts are shuffled, and only because SHA-256 takes one string.
+
+    Args:
+        chats: ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
+
+    Returns:
+        Per ``conv_id``: ``n_turns``; ``turns_sha256``, of each role and text followed by a line
+        feed; ``loss_chars`` and ``loss_sha256``, of the unescaped text under the loss mask; and
+        ``formatted_chars``.
     """
     formatted = F.col("formatted")
     turns = template.parse(formatted)
-    loss_text = template.text_under_loss(formatted, F.col("loss_spans"))
-
-    def digest(read: Column) -> Column:
-        lines = F.transform(read.turns, lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
-        return F.struct(
-            F.array_size(read.turns).cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-            F.length(read.loss_text).cast("long").alias("loss_chars"),
-            F.sha2(read.loss_text, 256).alias("loss_sha256"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
-        )
-
-    read = F.struct(turns.alias("turns"), loss_text.alias("loss_text"))
-    return with_fields(chats, once(read, digest))
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    read = F.struct(
+        "part",
+        lines.alias("lines"),
+        template.text_under_loss(formatted, F.col("loss_spans")).alias("trained"),
+        F.length(formatted).alias("length"),
+    )
+
+    keyed = chats.select(group_key("conv_id").alias("key"), "conv_id", "part", read.alias("read"))
+    split = materialize(keyed.groupBy("key").count().where("count > 1").select("key"), "long-chats")
+    short, long = (lookup(keyed, split, "key", how, spread_by=["part"]) for how in ("anti", "semi"))
+    gathered = long.groupBy("conv_id").agg(F.sort_array(F.collect_list("read")).alias("parts"))
+    conversations = short.select("conv_id", F.array("read").alias("parts")).union(gathered)
+
+    parts = F.col("parts")
+    all_lines, trained = F.flatten(parts.lines), F.array_join(parts.trained, "")
+    length = F.aggregate(parts["length"], F.lit(0).cast("long"), lambda total, own: total + own)
+    return conversations.select(
+        "conv_id",
+        F.array_size(all_lines).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        length.alias("formatted_chars"),
+    )

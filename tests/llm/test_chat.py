@@ -7,12 +7,20 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from orderhouse.llm.chat_layouts import Layout, Messages, Turn, layout_inventory, with_turns
+from orderhouse.llm.chat_layouts import (
+    Layout,
+    Messages,
+    Turn,
+    gather_turns,
+    layout_inventory,
+    with_turns,
+)
 from orderhouse.llm.chat_template import ChatTemplate, read_back_digests, with_formatted_text
 from tests.llm.corpus import runs_python, with_clashing_columns
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 TURNS = "id int, turns array<struct<role: string, text: string>>"
+TURN_ROWS = "conv_id long, turn long, role string, text string"
 
 
 def records(spark, values):
@@ -72,14 +80,30 @@ def test_odd_records_keep_their_rows(spark):
 
 
 def test_the_mask_covers_exactly_the_escaped_assistant_text(spark):
-    turns = [("user", "😀"), ("assistant", r"\ </turn>"), (None, None)]
-    row = read_back_digests(with_formatted_text(spark.createDataFrame([(0, turns)], TURNS))).first()
+    rows = [(7, 0, "user", "😀"), (7, None, None, None), (7, 1, "assistant", r"\ </turn>")]
+    table = with_clashing_columns(spark.createDataFrame(rows, TURN_ROWS))
+    formatted = with_formatted_text(gather_turns(table.fillna(2, ["turn"])))
+    row = formatted.first()
     assert row.formatted == (
         "<turn>user\n😀</turn>\n<turn>assistant\n\\x5c \\x3c/turn></turn>\n<turn>\n</turn>\n"
     )
     assert [row.formatted[start:end] for start, end in row.loss_spans] == [r"\x5c \x3c/turn>"]
-    assert (row.n_turns, row.loss_chars, row.formatted_chars) == (3, 9, len(row.formatted))
-    assert row.loss_sha256 == hashlib.sha256(rb"\ </turn>").hexdigest()
+
+    (digest,) = read_back_digests(formatted).collect()
+    assert (digest.n_turns, digest.loss_chars, digest.formatted_chars) == (3, 9, len(row.formatted))
+    assert digest.loss_sha256 == hashlib.sha256(rb"\ </turn>").hexdigest()
+    assert read_back_digests(with_formatted_text(gather_turns(table, 1))).collect() == [digest]
+
+
+def test_a_huge_conversation_is_formatted_in_parts(spark, as_if_large):
+    turns = spark.range(50_000).selectExpr(
+        "CAST(NULL AS BIGINT) AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text"
+    )
+    parts = with_formatted_text(gather_turns(turns))
+    assert parts.agg(F.max(F.size("turns"))).first()[0] == 256
+    (digest,) = read_back_digests(parts).collect()
+    whole = "".join(map(str, range(50_000)))
+    assert digest.loss_sha256 == hashlib.sha256(whole.encode()).hexdigest()
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|im_end|>")])
@@ -114,4 +138,6 @@ def test_markers_that_could_not_be_escaped_are_refused(start, end):
 
 
 def test_empty_table(spark):
-    assert read_back_digests(with_formatted_text(with_turns(records(spark, [])))).isEmpty()
+    assert with_formatted_text(with_turns(records(spark, []))).isEmpty()
+    no_turns = gather_turns(spark.createDataFrame([], TURN_ROWS))
+    assert read_back_digests(with_formatted_text(no_turns)).isEmpty()

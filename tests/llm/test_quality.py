@@ -51,7 +51,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_support(spark, as_if_larg
     kinds += [(lang, True, 0) for lang in (None, "code", "rare")]
     rows = [(n, text(n, has_symbols), lang) for n, (lang, has_symbols, _) in enumerate(kinds)]
     verdicts = by_id(judged(spark, rows, [(n, kind[2]) for n, kind in enumerate(kinds)]))
-    assert {n: row.broken_rules for n, row in verdicts.items() if not row.kept} == {420: ["symbols"]}
+    rejected = {n: row.broken_rules for n, row in verdicts.items() if not row.kept}
+    assert rejected == {420: ["symbols"]}
 
 
 def test_odd_rows(spark):

@@ -85,7 +85,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     rows = by_id(toxicity_scores(spark, data_dir))
     labels = open_corpus(data_dir).sql("SELECT doc_id, toxic FROM labels").fetchall()
-    outcomes = [(toxic, rows[doc_id].predicted) for doc_id, toxic in labels if rows[doc_id].held_out]
+    outcomes = [(toxic, rows[id_].predicted) for id_, toxic in labels if rows[id_].held_out]
     caught, missed, wronged = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) > 0.85
     assert caught / (caught + wronged) > 0.95
