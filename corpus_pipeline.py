@@ -6,6 +6,8 @@ ones included; the last stage adds ``copy``. A null text counts as empty, ids ma
 repeated, and no documents in give no documents out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with the three tables")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    run(builder.getOrCreate(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
