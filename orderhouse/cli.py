@@ -177,7 +177,8 @@ def _report_files(spark: SparkSession, options: _Options) -> None:
 
 def _sql(spark: SparkSession, options: _Options) -> None:
     """Answer a SQL statement over CSV files, which it calls {files}."""
-    _deliver(csv_files.query_files(spark, options.statement, options.location), options)
+    multiline = not options.no_line_breaks
+    _deliver(csv_files.query_files(spark, options.statement, options.location, multiline), options)
 
 
 def _query(spark: SparkSession, options: _Options) -> None:
@@ -259,7 +260,9 @@ def _parser() -> argparse.ArgumentParser:
     from_database.add_argument("by", choices=[*_DATABASE_REPORTS, "watermark"])
     report_files = command("report-files", _report_files, located, output)
     report_files.add_argument("by", choices=_FILE_REPORTS)
-    command("sql", _sql, located, output).add_argument("statement")
+    sql = command("sql", _sql, located, output)
+    sql.add_argument("statement")
+    sql.add_argument("--no-line-breaks", action="store_true", help="lets a large file be split")
     query = command("query", _query, located, output)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -73,7 +73,7 @@ def refresh_monthly_totals(warehouse: Warehouse) -> DataFrame:
 def _effects_of_upsert(before: DataFrame, changed: DataFrame) -> DataFrame:
     """Each changed fact enters its new month, and leaves its old one if it had one."""
     booking = F.struct("order_date", "amount")
-    # A semi join can broadcast a small increment, whereas the outer join alone would shuffle all facts.
+    # A semi join can broadcast a few changes, whereas the outer join alone would shuffle all facts.
     replaced = before.join(changed, "order_id", "left_semi")
     pairs = changed.select("order_id", booking.alias("new")).join(
         replaced.select("order_id", booking.alias("old")), "order_id", "left"

@@ -1,4 +1,4 @@
-"""Layer two of validation: an increment that repeats an order or has overlong text is refused whole."""
+"""Layer two of validation: an increment that repeats an order or has overlong text is refused."""
 
 from collections.abc import Sequence
 
@@ -45,7 +45,7 @@ def increment_failures(valid: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def without_refused(valid: DataFrame, failures: DataFrame, increment_column: str) -> DataFrame:
     """The rows of those increments that have no failure."""
-    refused = materialize_if_large(failures.select(increment_column).distinct(), "refused-increments")
+    refused = materialize_if_large(failures.select(increment_column).distinct(), "refused")
     return lookup(valid, refused, increment_column, "left_anti")
 
 

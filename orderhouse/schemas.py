@@ -64,8 +64,6 @@ class TableSpec:
         name: The table's folder within its warehouse.
         schema: The columns that readers see.
         key: The columns that identify a row. A table without a key can only be appended to.
-        precedence: Columns that decide between rows with one key; the greatest wins. Without
-            them, the row written last wins.
         lineage: Extra columns that say where a row came from. Writers may leave them out, and
             readers get them on request.
         partition_by: Columns that divide the table's files into folders.
@@ -74,7 +72,6 @@ class TableSpec:
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
-    precedence: tuple[str, ...] = ()
     lineage: StructType = schema_of()
     partition_by: tuple[str, ...] = ()
 

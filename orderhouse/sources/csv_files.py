@@ -40,7 +40,7 @@ _RECORDS_PER_FILE = 100_000
 
 
 def read_raw_orders(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
-    """Read a file, folder or glob as text cells, binding columns by the names in the header.
+    """Read well-formed files with one common header as text cells, binding columns by name.
 
     The columns may come in any order, and further ones are kept. Empty cells are null.
 
@@ -104,13 +104,15 @@ def read_typed_orders(
     return dated_after(reader.csv(location, mode="FAILFAST", dateFormat="yyyy-MM-dd"), since)
 
 
-def query_files(spark: SparkSession, sql: str, location: str, **parameters: Any) -> DataFrame:
+def query_files(
+    spark: SparkSession, sql: str, location: str, multiline: bool = True, **parameters: Any
+) -> DataFrame:
     """Answer ``sql`` over CSV files whose column types are inferred from their content.
 
     The statement calls the files ``{files}`` and its parameters ``:name``. Neither the location
     nor a parameter is pasted into the text.
     """
-    files = spark.read.options(**READ_OPTIONS, multiLine=True, inferSchema=True).csv(location)
+    files = spark.read.options(**READ_OPTIONS, multiLine=multiline, inferSchema=True).csv(location)
     return spark.sql(sql, args=parameters, files=files)
 
 

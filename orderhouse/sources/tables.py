@@ -8,7 +8,7 @@ A table has one writer at a time. Nothing is ever deleted here;
 :func:`orderhouse.sources.versions.obsolete_paths` says what a retention job may remove.
 """
 
-from functools import cache, partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +53,7 @@ class StoredTable:
         self.spec = spec
         self._buckets = buckets
         self._folder = Folder(spark.sparkContext, path)
-        list_versions = partial(History, self._folder)
-        self._history = cache(list_versions) if sole_writer else list_versions
+        self._history = lru_cache(maxsize=int(sole_writer))(partial(History, self._folder))
 
     @property
     def version(self) -> int:
@@ -76,7 +75,7 @@ class StoredTable:
         base, deltas = self._history().content(version)
         rows = self._read_base(base)
         if deltas:
-            rows = self._overlay(rows, deltas)
+            rows = self._not_overwritten(rows, deltas).unionByName(self._latest_rows(deltas))
         return rows.select(*(self.spec.stored_schema if lineage else self.spec.schema).names)
 
     def changes_since(self, version: int | None) -> DataFrame | None:
@@ -86,12 +85,7 @@ class StoredTable:
         between or their folders are gone. The caller then has to read the whole table.
         """
         deltas = None if version is None else self._history().deltas_after(version)
-        if deltas is None:
-            return None
-        rows = self._read_deltas(deltas)
-        if self.spec.key and len(deltas) > 1:
-            rows = self._without_outranked(rows, rows)
-        return rows.select(*self.spec.columns)
+        return None if deltas is None else self._latest_rows(deltas).select(*self.spec.columns)
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
@@ -154,26 +148,22 @@ class StoredTable:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def _overlay(self, base: DataFrame, deltas: list[Version]) -> DataFrame:
-        changed = rivals = self._read_deltas(deltas)
-        if not self.spec.key:
-            return base.unionByName(changed)
-        standing = self._without_outranked(base, changed)
-        if self.spec.precedence:
-            rivals = changed.unionByName(base.join(changed, list(self.spec.key), "left_semi"))
-        if self.spec.precedence or len(deltas) > 1:
-            changed = self._without_outranked(changed, rivals)
-        return standing.unionByName(changed)
+    def _latest_rows(self, deltas: list[Version]) -> DataFrame:
+        rows = self._read_deltas(deltas)
+        return self._not_overwritten(rows, deltas) if len(deltas) > 1 else rows
 
-    def _without_outranked(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
-        """Keep each key's winning row. A key has at most one row per version, so none is hot.
+    def _not_overwritten(self, rows: DataFrame, deltas: list[Version]) -> DataFrame:
+        """The rows whose key is in no later delta. A key is in each only once, so none is hot.
 
         Unlike an aggregate, an anti join lets a reader's filters and columns reach the scan.
         """
-        key, rank = self.spec.key, F.struct(*self.spec.precedence, "_version")
-        rivals = rivals.select(*key, rank).toDF(*(f"_rival_{name}" for name in (*key, "rank")))
-        same_key = [F.col(name) == F.col(f"_rival_{name}") for name in key]
-        return rows.join(rivals, [*same_key, F.col("_rival_rank") > rank], "left_anti")
+        if not self.spec.key:
+            return rows
+        names = [*self.spec.key, "_version"]
+        later = self._read_deltas(deltas).select(names).toDF(*(f"_later{name}" for name in names))
+        same_key = [F.col(name) == F.col(f"_later{name}") for name in self.spec.key]
+        is_later = F.col("_later_version") > F.zeroifnull("_version")
+        return rows.join(later, [*same_key, is_later], "left_anti")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Select the stored columns. Parquet would accept wrong types and fail only on reading."""

@@ -12,15 +12,7 @@ from orderhouse.plans.totals import add_to_totals, summed
 from orderhouse.plans.warehouse import Warehouse
 from orderhouse.quality.rows import STANDARD_RULES, RowRules
 from orderhouse.runtime import materialize, run_together
-from orderhouse.schemas import (
-    CHANGE_ORDER,
-    LONG,
-    ORDER_SCHEMA,
-    TEXT,
-    TIMESTAMP,
-    TableSpec,
-    schema_of,
-)
+from orderhouse.schemas import LONG, ORDER_SCHEMA, TEXT, TIMESTAMP, TableSpec, schema_of
 from orderhouse.streaming.memory import remember_per_order
 from orderhouse.streaming.runner import start_stream
 
@@ -28,7 +20,6 @@ CURRENT_ORDERS = TableSpec(
     "current_orders",
     schema_of(ORDER_SCHEMA, updated_at=TIMESTAMP, change_id=LONG),
     key=("order_id",),
-    precedence=CHANGE_ORDER,
 )
 STATUS_TOTALS = TableSpec(
     "status_totals",
@@ -63,20 +54,24 @@ def keep_current_orders(
 ) -> StreamingQuery:
     """Keep each order's last valid change in ``CURRENT_ORDERS``, and set invalid ones aside.
 
-    The table ranks an order's rows by update time, so a late change displaces no newer one and a
-    trigger is written without reading what is stored.
+    The state store holds that change, so a late one displaces no newer one and a trigger is
+    written without reading the table.
     """
-    current = warehouse.table(CURRENT_ORDERS)
 
-    def merge(arrivals: DataFrame, trigger: int) -> None:
-        screened = rules.screen(arrivals)
+    def store(arrivals: DataFrame, trigger: int) -> None:
+        both = materialize(arrivals, "arrivals")
+        orders, rejects = (both.where(F.isnotnull(n)).select(f"{n}.*") for n in both.columns)
         run_together(
             warehouse.spark,
-            lambda: set_changes_aside(warehouse, screened.rejected),
-            lambda: current.upsert(latest_changes(screened.valid), trigger),
+            lambda: set_changes_aside(warehouse, rejects),
+            lambda: warehouse.table(CURRENT_ORDERS).upsert(orders, trigger),
         )
 
-    return start_stream(changes, warehouse, "current_orders", merge, every)
+    screened = rules.screen(changes)
+    latest = latest_changes(screened.valid).select(F.struct("*").alias("latest"))
+    rejected = screened.rejected.select(F.struct("*").alias("rejected"))
+    both = latest.unionByName(rejected, allowMissingColumns=True)
+    return start_stream(both, warehouse, "current_orders", store, every, "update")
 
 
 def total_statuses(

@@ -19,7 +19,7 @@ _CHANGES = "array<struct<made_at: long, change_id: long, status: string, amount:
 def remember_per_order(
     changes: DataFrame, still_matter: Callable[[set[Change]], list[Change]]
 ) -> DataFrame:
-    """Stream ``order_id``, ``before`` and ``after`` whenever what is remembered of an order changes.
+    """Stream ``order_id``, ``before`` and ``after`` whenever an order's memory changes.
 
     Args:
         still_matter: Picks from some changes of an order, in order, those that could matter

@@ -1,7 +1,6 @@
 """Stored tables: upserts, failed writes, positions, compaction and buckets."""
 
 import shutil
-from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -51,17 +50,6 @@ def test_the_last_write_of_a_key_wins_even_with_a_null(table, stock):
     assert rows_of(earlier) == rows_of(table.read(version=1)) == [("a", 1), ("b", 2), ("c", 3)]
 
 
-def test_with_precedence_the_greatest_row_wins_whenever_it_came(spark, path, stock):
-    table = StoredTable(spark, path, replace(STOCK, precedence=("units",)))
-    table.replace(stock(a=5, b=5, c=5))
-    table.upsert(stock(a=9, b=1, c=5))
-    table.upsert(stock(a=7, c=5, d=1))
-    expected = [("a", 9), ("b", 5), ("c", 5), ("d", 1)]
-    assert rows_of(table.read()) == expected
-    table.compact()
-    assert rows_of(table.read()) == expected
-
-
 @pytest.mark.parametrize("write", [StoredTable.upsert, StoredTable.replace])
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table, stock, write):
     table.replace(stock(a=1))

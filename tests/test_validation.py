@@ -76,7 +76,8 @@ def test_the_increment_check_sees_only_valid_rows_and_counts_code_points(spark):
     assert increment_failures(screen(spark, passing).valid).isEmpty()
 
     failing = [order(1), order(1), order(2, customer_id="C-000000001", product_name="x" * 101)]
-    assert rows_of(increment_failures(screen(spark, failing).valid), "column_name", "check_name") == [
+    failures = increment_failures(screen(spark, failing).valid)
+    assert rows_of(failures, "column_name", "check_name") == [
         ("customer_id", "too_long"),
         ("order_id", "unique"),
         ("product_name", "too_long"),
