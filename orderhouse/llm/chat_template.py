@@ -9,8 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.llm.frames import group_key, once, with_fields
-from orderhouse.operators.skew import lookup
+from orderhouse.llm.frames import once, with_fields
 from orderhouse.runtime import materialize
 
 _ESCAPE = "\\"
@@ -142,9 +141,11 @@ def read_back_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate())
         F.length(formatted).alias("length"),
     )
 
-    keyed = chats.select(group_key("conv_id").alias("key"), "conv_id", "part", read.alias("read"))
-    split = materialize(keyed.groupBy("key").count().where("count > 1").select("key"), "long-chats")
-    short, long = (lookup(keyed, split, "key", how, spread_by=["part"]) for how in ("anti", "semi"))
+    counts = chats.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = materialize(counts.where("count > 1").select("long_id"), "long-chats")
+    pieces = chats.select("conv_id", read.alias("read"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short, long = (pieces.join(long_ids, is_long, how) for how in ("left_anti", "left_semi"))
     gathered = long.groupBy("conv_id").agg(F.sort_array(F.collect_list("read")).alias("parts"))
     conversations = short.select("conv_id", F.array("read").alias("parts")).union(gathered)
 
