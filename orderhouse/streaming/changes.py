@@ -79,20 +79,18 @@ def total_statuses(
 ) -> StreamingQuery:
     """Keep ``STATUS_TOTALS`` current, moving each changed order out of its old status."""
     moves = remember_per_order(changes, lambda known: [max(known)])
-    entering, leaving = _shares_of_totals("after", +1), _shares_of_totals("before", -1)
-    shares = moves.select(F.inline(F.concat(entering, leaving)))
+    entering = _share_of_totals(F.array_max("after"), +1)
+    leaving = _share_of_totals(F.array_max("before"), -1)
+    shares = moves.select(F.inline(F.array(entering, leaving)))
     return _keep_totals(shares, warehouse, STATUS_TOTALS, every)
 
 
-def _shares_of_totals(states: str, sign: int) -> Column:
-    def share(state: Column) -> Column:
-        return F.struct(
-            state.status.alias("status"),
-            F.lit(sign).alias("order_count"),
-            (sign * state.amount).alias("total_amount"),
-        )
-
-    return F.transform(states, share)
+def _share_of_totals(state: Column, sign: int) -> Column:
+    return F.struct(
+        state["status"].alias("status"),
+        F.when(state.isNotNull(), sign).otherwise(0).alias("order_count"),
+        (sign * F.zeroifnull(state["amount"])).alias("total_amount"),
+    )
 
 
 def _keep_totals(
@@ -103,7 +101,7 @@ def _keep_totals(
         differences = materialize(summed(spec, arrivals), "differences")
         add_to_totals(warehouse.table(spec), differences, trigger)
 
-    return start_stream(shares, warehouse, spec.name, add, every)
+    return start_stream(shares, warehouse, spec.name, add, every, "update")
 
 
 def count_hourly_changes(

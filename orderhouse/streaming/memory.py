@@ -6,25 +6,23 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderhouse.functions.orders import order_amount
 
 # Its update time in microseconds, id, status and amount. Changes sort in the order they were made.
 Change = tuple[int, int, str | None, int]
-_FIELDS = ["made_at", "change_id", "status", "amount"]
-_CHANGES = "array<struct<made_at: long, change_id: long, status: string, amount: long>>"
 
 
 def remember_per_order(
     changes: DataFrame, still_matter: Callable[[set[Change]], list[Change]]
 ) -> DataFrame:
-    """Stream ``order_id``, ``before`` and ``after`` whenever an order's memory changes.
+    """Stream, in update mode, the changes known of each arriving order ``before`` and ``after``.
 
     Args:
-        still_matter: Picks from some changes of an order, in order, those that could matter
-            whatever else arrives. It is also applied before the shuffle, so an order with very
-            many changes overloads no task. It is sent to the tasks, so define it in a function.
+        still_matter: Picks from some changes of an order those that could matter whatever else
+            arrives. It is applied to thousands of rows at a time before the shuffle, so an order
+            with very many changes overloads no task and adds only a few to its state. It is sent
+            to the tasks, so define it in a function.
     """
 
     def thin_out(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -35,14 +33,6 @@ def remember_per_order(
             kept = [(id_, *change) for id_, own in by_order.items() for change in still_matter(own)]
             yield pd.DataFrame(kept, columns=piece.columns)
 
-    def update(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        after = before = [tuple(change) for change in state.get[0]] if state.exists else []
-        for piece in pieces:
-            after = still_matter({*after, *zip(*(piece[name].tolist() for name in _FIELDS))})
-        if after != before:
-            state.update((after,))
-            yield pd.DataFrame({"order_id": key, "before": [before], "after": [after]})
-
     narrow = changes.select(
         "order_id",
         F.unix_micros("updated_at").alias("made_at"),
@@ -50,14 +40,15 @@ def remember_per_order(
         "status",
         F.zeroifnull(order_amount()).alias("amount"),
     )
+    # In a stream, the current time is that of the trigger, and the same if it is run again.
+    entry = F.struct(
+        F.current_timestamp().alias("arrived_at"), F.struct(*narrow.columns[1:]).alias("change")
+    )
+    thinned = narrow.mapInPandas(thin_out, narrow.schema).select("order_id", entry.alias("entry"))
+    known = F.col("known")
+    earlier = F.filter(known, lambda entry: entry.arrived_at != F.current_timestamp())
     return (
-        narrow.mapInPandas(thin_out, narrow.schema)
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            update,
-            outputStructType=f"order_id string, before {_CHANGES}, after {_CHANGES}",
-            stateStructType=f"changes {_CHANGES}",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        thinned.groupBy("order_id")
+        .agg(F.collect_set("entry").alias("known"))
+        .select("order_id", earlier.change.alias("before"), known.change.alias("after"))
     )

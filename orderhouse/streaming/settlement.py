@@ -40,12 +40,14 @@ def track_settlements(
         warehouse.table(SETTLEMENTS).upsert(settlements, trigger)
 
     orders = remember_per_order(changes.where(F.col("status").isin(*STATUSES)), up_to_settlement)
-    place = F.array_position("after.status", "pending").cast("int") - 1
-    pending, settled = F.get("after", place), F.get("after", place + 1)
-    settlements = orders.where(place >= 0).select(
+    first_pending = F.array_min(F.filter("after", lambda change: change.status == "pending"))
+    pending = F.col("pending")
+    settled = F.array_min(F.filter("after", lambda c: (c.status != "pending") & (c > pending)))
+    started = orders.withColumn("pending", first_pending).where(pending.isNotNull())
+    settlements = started.select(
         "order_id",
         F.timestamp_micros(pending.made_at).alias("pending_at"),
         settled.status.alias("settled_status"),
         F.timestamp_micros(settled.made_at).alias("settled_at"),
     )
-    return start_stream(settlements, warehouse, "settlements", store, every)
+    return start_stream(settlements, warehouse, "settlements", store, every, "update")
