@@ -34,10 +34,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
         *[(2, prose(102, 30), None, None)] * 2,
         (3, prose(102, 30).upper()),
         (4, f"{prose(104, 30)} {ITEM}"),
-        (5, "write to kim@mail.example"),
+        (5, "write to Kim kim@mail.example"),
         (6, None),
         (7, ""),
-        (None, prose(108, 200_000)),
+        (None, f"write to {prose(108, 200_000)}"),
     ]
     docs = with_clashing_columns(with_lengths(documents(spark, rows)))
     columns, kept = docs.dtypes, {}
@@ -50,7 +50,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert ids["toxicity"] == [0, 2, 2, 3, 4, 5, 6, 7]
     assert ids["near_duplicates"] == [0, 2, 4, 5, 6]
     assert ids["decontamination"] == ids["personal_data"] == [0, 2, 5, 6]
-    assert {(5, "write to [EMAIL]", 16), (6, None, None)} < set(kept["personal_data"])
+    assert {(5, "write to [REMOVED] [EMAIL]", 26), (6, None, None)} < set(kept["personal_data"])
     assert ids["mixing"].count(2) == 3
     assert set(kept["mixing"]) <= set(kept["personal_data"])
 
