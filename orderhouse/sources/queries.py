@@ -35,7 +35,7 @@ _DAILY_TOTALS = """
 """
 _RECENT_FACTS_WITH_PRODUCT = f"""
     SELECT f.*, p."product_name"
-    FROM fact_orders f JOIN dim_product p ON p."product_id" = f."product_id"
+    FROM fact_orders f JOIN dim_product p ON {{same_product}}
     WHERE f."order_date" > CAST('{CUTOFF_DATE}' AS DATE)
 """
 
@@ -103,7 +103,9 @@ def jdbc_read(spark: SparkSession, data_dir: str, url: str | None = None) -> Dat
     database = Database(spark, url or embedded_database_url(spark))
     for spec in (FACT_ORDERS, DIM_PRODUCT):
         database.create_table(spec, read_table(spark, data_dir, spec.name))
-    return database.read_query(_RECENT_FACTS_WITH_PRODUCT, split_by=FACT_ORDERS)
+    same_product = database.equal('p."product_id"', 'f."product_id"')
+    sql = _RECENT_FACTS_WITH_PRODUCT.format(same_product=same_product)
+    return database.read_query(sql, split_by=FACT_ORDERS)
 
 
 def jdbc_upsert(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
