@@ -4,6 +4,8 @@ Every document of a source is expected the same, usually fractional, number of t
 end from one random offset, these expectations cover a stretch of the number line, and a document
 is taken once for each integer in its part (Madow, "On the theory of systematic sampling", 1949).
 Documents are laid out by size, so a source misses its target by less than its largest document.
+Where even that is too much, a bad offset is rejected and drawn again (Fuller, "Some design
+properties of a rejective sampling procedure", 2009).
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,6 +22,8 @@ from orderhouse.runtime import materialize
 # Adds a non-negative ``weight`` to a DataFrame with one row per ``source`` and its ``source_size``.
 Weights = Callable[[DataFrame], DataFrame]
 
+_MAX_DRAWS = 64
+
 
 def weights_by_name(weights: Mapping[str, float], otherwise: float = 0.0) -> Weights:
     """Weigh the named sources as given. All others, and the null source, weigh ``otherwise``."""
@@ -44,7 +48,12 @@ def weights_in_turn(cycle: Sequence[float]) -> Weights:
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    budget: float = 1.0,
+    max_repeats: int = 3,
+    seed: int = 0,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes.
 
@@ -57,6 +66,8 @@ def plan_mix(
         budget: The words of the mix, as a multiple of the words of ``docs``.
         max_repeats: No source is to be repeated more often than this. What it cannot supply is
             shared out among the others by weight.
+        tolerance: A source takes the first of its random offsets that brings it within this share
+            of its target, or else the best of 64. At infinity it always takes the first.
 
     Returns:
         ``doc_id``, its row ``key``, ``source``, ``size``, ``source_size``, the source's ``target``
@@ -73,31 +84,41 @@ def plan_mix(
         ),
         "sizes",
     )
-    sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
+    sources = sized.groupBy("source_key", "source").agg(
+        F.sum("size").alias("source_size"), F.max("size").alias("largest")
+    )
     targets = _targets(materialize(weights(sources), "sources"), budget, max_repeats)
 
     order = [F.col("size"), F.xxhash64(F.lit(seed), "key"), F.col("key")]
     lined_up = _number_rows(sized, F.col("source_key"), order)
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(2**32)) / 2**32
-    # Whole copies cross their integers anyway. Summing only the fractions keeps the sums precise.
-    fraction, before = expected % 1, F.col("rows_before")
-    crossed = F.floor(offset + fraction * (before + 1)) - F.floor(offset + fraction * before)
-    copies = (F.floor(expected) + crossed).alias("copies")
-    return lookup(lined_up, targets, "source_key", "inner", count_keys_in=sized).select(
-        "doc_id", "key", "source", "size", "source_size", "target", copies
+
+    def documents_of(sources: DataFrame) -> DataFrame:
+        return lookup(lined_up, sources, "source_key", "inner", count_keys_in=sized)
+
+    # Any offset will do for a source whose largest document is within the tolerance.
+    target = F.col("target")
+    coarse = targets.where((target > 0) & (F.col("largest") > tolerance * target))
+    draws = _accepted_draws(documents_of(coarse), seed, tolerance)
+    drawn = materialize(targets.join(draws, "source_key", "left").fillna(0, ["draw"]), "draws")
+    return documents_of(drawn).select(
+        "doc_id", "key", "source", "size", "source_size", "target", _copies(seed).alias("copies")
     )
 
 
 def mix(
-    docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    budget: float = 1.0,
+    max_repeats: int = 3,
+    seed: int = 0,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Emit each document as often as :func:`plan_mix` says, numbered from 0 in ``copy``.
 
     All columns are kept, except one that is already called ``copy``. Where rows agree in id, source
     and text, one of them stands for the copies drawn for them all.
     """
-    plan = plan_mix(docs, weights, budget, max_repeats, seed).where(F.col("copies") > 0)
+    plan = plan_mix(docs, weights, budget, max_repeats, seed, tolerance).where(F.col("copies") > 0)
     drawn = materialize(plan.groupBy("key").agg(F.sum("copies").alias("copies")), "drawn")
     return (
         join_documents(docs.drop("copy"), row_key("source"), drawn, "inner")
@@ -106,6 +127,29 @@ def mix(
     )
 
 
+def _copies(seed: int) -> Column:
+    """How many integers lie in a document's stretch, from the offset of its source's ``draw``."""
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source_key", "draw"), F.lit(2**32)) / 2**32
+    # Whole copies cross their integers anyway. Summing only the fractions keeps the sums precise.
+    fraction, before = expected % 1, F.col("rows_before")
+    crossed = F.floor(offset + fraction * (before + 1)) - F.floor(offset + fraction * before)
+    return F.floor(expected) + crossed
+
+
+def _accepted_draws(lined_up: DataFrame, seed: int, tolerance: float) -> DataFrame:
+    """Try all of each source's offsets in one pass, and tell which ``draw`` it is to take."""
+    target = F.col("target")
+    miss = F.greatest(F.abs(F.col("taken") - target), tolerance * target)
+    return (
+        lined_up.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(_MAX_DRAWS - 1))))
+        .groupBy("source_key", "target", "draw")
+        .agg(F.sum(_copies(seed) * F.col("size")).alias("taken"))
+        .groupBy("source_key")
+        .agg(F.min_by("draw", F.struct(miss, "draw")).alias("draw"))
+    )
+
+
 def _targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full absorb the rest."""
     size, weight = F.col("source_size"), F.col("weight")
@@ -116,7 +160,8 @@ def _targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
         to_share = budget * F.sum(size) - F.sum(F.when(is_full, most).otherwise(0.0))
         (raised,) = sources.agg(F.try_divide(to_share, F.sum(F.when(~is_full, weight)))).first()
         if raised is None or raised <= level:
-            return sources.select("source_key", size, F.least(most, level * weight).alias("target"))
+            target = F.least(most, level * weight).alias("target")
+            return sources.select("source_key", size, "largest", target)
         level = raised
 
 

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
@@ -45,6 +46,23 @@ def test_a_hot_source_is_drawn_alike_however_it_is_partitioned(spark, configure,
     assert_near_targets(first)
 
 
+def test_an_offset_is_drawn_again_only_if_it_misses_the_target(spark):
+    uneven = {f"uneven {n}": [size**2 for size in range(1, 21)] for n in range(8)}
+    docs = sized(spark, uneven | {"even": [2, 3] * 500})
+    plan = partial(plan_mix, docs, weights_in_turn([1]), budget=0.3)
+    first, accepted = plan(tolerance=math.inf).collect(), plan(tolerance=0.03).collect()
+
+    def misses(rows):
+        taken = Counter()
+        for row in rows:
+            taken[row.source] += row.copies * row.size / row.target
+        return {source for source, share in taken.items() if abs(share - 1) > 0.03}
+
+    assert misses(first) and not misses(accepted)
+    assert {row.source for row in set(first) ^ set(accepted)} == misses(first)
+    assert_near_targets(accepted)
+
+
 def test_odd_rows(spark):
     rows = [
         (0, None, None, "blank"),
