@@ -262,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     report_files.add_argument("by", choices=_FILE_REPORTS)
     sql = command("sql", _sql, located, output)
     sql.add_argument("statement")
-    sql.add_argument("--no-line-breaks", action="store_true", help="lets a large file be split")
+    sql.add_argument("--no-line-breaks", action="store_true", help="splits files without a copy")
     query = command("query", _query, located, output)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter

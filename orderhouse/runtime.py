@@ -49,11 +49,15 @@ def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` by Spark's statistics. For a plain scan it is that of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell whether Spark's size statistics put ``rows`` within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:

@@ -32,8 +32,12 @@ def read_records(spark: SparkSession, location: Location) -> DataFrame:
     line breaks inside quoted fields are kept as they are. A badly quoted record may reach to the
     end of its file, so its lines are never gathered: it is given by its first.
     """
-    records = _cut_in_blocks([_scan_lines(spark, location, 0)])
-    return records.select("file_id", "record_no", "record_text")
+    return read_records_with_paths(spark, location).drop("file_path")
+
+
+def read_records_with_paths(spark: SparkSession, location: Location) -> DataFrame:
+    """Do what :func:`read_records` does, and give each record's ``file_path`` as well."""
+    return _cut_in_blocks([_scan_lines(spark, location, 0)]).drop("source")
 
 
 def read_bound_records(

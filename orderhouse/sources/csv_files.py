@@ -2,7 +2,8 @@
 
 Files from outside are read with :func:`read_orders`, which checks every record and splits a large
 file over many tasks. The other readers are Spark's own, for files that can be trusted. They are
-faster, but since names may hold line breaks they take one task per file, unless told otherwise.
+faster, but since names may hold line breaks they take one task per file. So if a file is over a
+gigabyte they first copy the files in parts, unless told that no field is ``multiline``.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from orderhouse.runtime import materialize
 from orderhouse.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from orderhouse.sources import csv_records
 from orderhouse.sources.csv_blocks import read_bound_records
+from orderhouse.sources.csv_parts import PART, copy_in_parts, has_huge_file
 
 # Spark's defaults escape quotes with a backslash and trust the position of a column over its name.
 READ_OPTIONS = {
@@ -47,7 +49,7 @@ def read_raw_orders(spark: SparkSession, location: str, multiline: bool = True)
     Raises:
         Refused: The header lacks or repeats an order column.
     """
-    raw = spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(location)
+    raw = _scan(spark, location, multiline)
     missing = [name for name in ORDER_COLUMNS if name not in raw.columns]
     if missing:
         raise Refused(f"The header in {location} lacks or repeats: {', '.join(missing)}")
@@ -100,8 +102,8 @@ def read_typed_orders(
 
     The scan fails on a header that disagrees with the schema and on a cell of another type.
     """
-    reader = spark.read.schema(ORDER_SCHEMA).options(**READ_OPTIONS, multiLine=multiline)
-    return dated_after(reader.csv(location, mode="FAILFAST", dateFormat="yyyy-MM-dd"), since)
+    typed = {"schema": ORDER_SCHEMA, "mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"}
+    return dated_after(_scan(spark, location, multiline, **typed), since)
 
 
 def query_files(
@@ -112,10 +114,17 @@ def query_files(
     The statement calls the files ``{files}`` and its parameters ``:name``. Neither the location
     nor a parameter is pasted into the text.
     """
-    files = spark.read.options(**READ_OPTIONS, multiLine=multiline, inferSchema=True).csv(location)
+    files = _scan(spark, location, multiline, inferSchema=True)
     return spark.sql(sql, args=parameters, files=files)
 
 
+def _scan(spark: SparkSession, location: str, multiline: bool, **options: Any) -> DataFrame:
+    reader = spark.read.options(**READ_OPTIONS, multiLine=multiline)
+    if multiline and has_huge_file(spark, location):
+        return reader.csv(copy_in_parts(spark, location), **options).drop(PART)
+    return reader.csv(location, **options)
+
+
 def write_csv(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` to a new folder of files that each start with the column names.
 

@@ -9,6 +9,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from orderhouse.quality.rules import Refused
 from orderhouse.schemas import ORDER_COLUMNS, RECORD_SCHEMA
 from orderhouse.sources import csv_blocks, csv_files, csv_records
 from orderhouse.sources.archive import archive_by_month
@@ -124,6 +125,62 @@ def test_one_large_file_is_read_by_many_tasks(spark, configure, monkeypatch, tmp
     assert tasks == [8]
 
 
+@pytest.fixture
+def as_if_huge(configure, monkeypatch):
+    """A function after which a file of a few hundred orders is too large for one task."""
+
+    def shrink_limits():
+        monkeypatch.setattr("orderhouse.sources.csv_parts._ONE_TASK_BYTES", 10_000)
+        monkeypatch.setattr("orderhouse.sources.csv_parts._RECORDS_PER_PART", 100)
+        configure("spark.sql.files.maxPartitionBytes", 10_000)
+
+    return shrink_limits
+
+
+def select_all(spark, location):
+    return csv_files.query_files(spark, "SELECT * FROM {files}", location)
+
+
+@pytest.mark.parametrize(
+    ("read", "folders"),
+    [
+        (csv_files.read_typed_orders, ("", "")),
+        (csv_files.read_raw_orders, ("day=2024-03-01", "day=2024-03-02")),
+        (select_all, ("source=shop", "source=phone")),
+    ],
+)
+def test_a_huge_trusted_file_gives_the_same_rows_in_many_tasks(
+    spark, as_if_huge, tmp_path, read, folders
+):
+    large, small = (tmp_path / name for name in folders)
+    for folder in (large, small):
+        folder.mkdir(exist_ok=True)
+    orders = [order(n, customer_name='"two",\n\nlines') for n in range(450)]
+    write_delivery(large / "large.csv", orders)
+    write_delivery(small / "small.csv", orders[:1])
+    whole = read(spark, str(tmp_path))
+    as_if_huge()
+    in_parts = read(spark, str(tmp_path))
+    assert (in_parts.schema, rows_of(in_parts)) == (whole.schema, rows_of(whole))
+    assert (in_parts.count(), in_parts.rdd.getNumPartitions()) == (451, 6)
+
+
+def test_many_small_files_are_not_copied(spark, as_if_huge, tmp_path):
+    for name in "abc":
+        write_delivery(tmp_path / f"{name}.csv", [order(n) for n in range(90)])
+    as_if_huge()
+    files = csv_files.read_typed_orders(spark, str(tmp_path)).inputFiles()
+    assert sorted(files) == sorted(file.as_uri() for file in tmp_path.iterdir())
+
+
+def test_a_huge_file_is_not_cut_after_an_unclosed_quote(spark, as_if_huge, tmp_path):
+    file = tmp_path / "orders.csv"
+    file.write_text("\n".join([HEADER, '"open', *[record(order().values())] * 450]), "utf-8")
+    as_if_huge()
+    with pytest.raises(Refused, match="quotes .* failed in 1 cases"):
+        csv_files.read_typed_orders(spark, str(file))
+
+
 def test_the_archive_has_a_folder_per_month_and_can_be_rewritten(spark, tmp_path):
     orders = frame(spark, [order(1), order(1), order(2, order_date=None)])
     archive_by_month(orders, str(tmp_path))
