@@ -21,6 +21,8 @@ _CUTOFFS = """
     stratum string, cutoffs map<string, double>, good long, bad long,
     allowed_rejections long, good_rejected long, bad_rejected long
 """
+# By Chernoff's bound, a binomial tail this far from the mean is below the smallest float.
+_TAIL_DEVIATIONS = 40
 
 
 @dataclass(frozen=True)
@@ -105,11 +107,19 @@ def broken_rules(thresholds: Sequence[Threshold], cutoffs: Column) -> Column:
 
 
 def allowed_rejections(trials: int, risk: float, level: float) -> int:
-    """The largest ``k`` for which ``P(Binomial(trials, risk) <= k) <= level``, or -1."""
-    k = np.arange(trials)
+    """The largest ``k`` for which ``P(Binomial(trials, risk) <= k) <= level``, or -1.
+
+    Memory grows with the square root of ``trials``, since only counts near the mean have any mass.
+    """
+    mean = trials * risk
+    reach = _TAIL_DEVIATIONS * (math.sqrt(mean) + _TAIL_DEVIATIONS)
+    first = max(0, math.floor(mean - reach))
+    log_ways = math.lgamma(trials + 1) - math.lgamma(first + 1) - math.lgamma(trials - first + 1)
+    log_first = log_ways + first * math.log(risk) + (trials - first) * math.log1p(-risk)
+    k = np.arange(first, min(trials, math.ceil(mean + reach)))
     log_ratios = np.log((trials - k) / (k + 1)) + math.log(risk / (1 - risk))
-    log_masses = trials * math.log1p(-risk) + np.append(0.0, np.cumsum(log_ratios))
-    return int(np.searchsorted(np.logaddexp.accumulate(log_masses), math.log(level), "right")) - 1
+    log_at_most = np.logaddexp.accumulate(log_first + np.append(0.0, np.cumsum(log_ratios)))
+    return first + int(np.searchsorted(log_at_most, math.log(level), "right")) - 1
 
 
 def _cutoffs_passed(rule: Threshold) -> Column:

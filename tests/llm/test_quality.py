@@ -89,3 +89,9 @@ def test_sample_corpus(spark, data_root):
     good = corpus.sql("SELECT doc_id FROM labels WHERE quality = 1").fetchall()
     kept = [rows[doc_id].kept for (doc_id,) in good if doc_id in rows]
     assert sum(kept) >= 0.95 * len(kept)
+
+
+@pytest.mark.parametrize("trials", [10**6, 10**10])
+def test_the_bound_for_a_huge_stratum_is_that_of_the_normal_limit(trials):
+    three_deviations_below = 0.05 * trials - 3 * (trials * 0.05 * 0.95) ** 0.5
+    assert abs(allowed_rejections(trials, 0.05, 0.001349898) - three_deviations_below) < 2
