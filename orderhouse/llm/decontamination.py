@@ -69,9 +69,11 @@ def drop_contaminated(
 
     Each row is judged by its own text, even if it shares its id. Null and empty texts stay.
     """
-    measured = measure_contamination(build_index(docs), benchmark, rule)
+    index = build_index(docs)
+    measured = measure_contamination(index, benchmark, rule)
     keys = materialize(measured.where("contaminated").select("key").distinct(), "contaminated")
-    return join_documents(docs, row_key(), keys, "left_anti").select("row.*")
+    clean = join_documents(docs, row_key(), keys, "left_anti", indexed_documents(index))
+    return clean.select("row.*")
 
 
 def _covered_words(passages: Column) -> Column:

@@ -103,10 +103,36 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return paired.select(*kept, "added.*")
 
 
-def join_documents(docs: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
+def join_documents(
+    docs: DataFrame, key: Column, table: DataFrame, how: str, keys: DataFrame | None = None
+) -> DataFrame:
     """Join ``docs`` to a ``table`` with one row per ``key``, spreading any hot key.
 
     The documents' columns come back inside the struct ``row``, where no name can clash.
+
+    Args:
+        keys: Each document's ``key``, if that is stored. Hot keys are then found without the texts.
     """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return lookup(keyed, table, "key", how, spread_by=["row.doc_id"])
+    return lookup(keyed, table, "key", how, count_keys_in=keys, spread_by=["row.doc_id"])
+
+
+def pick_documents(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """Give one ``row`` of ``docs`` for each ``key`` that is wanted, with the sum of its ``copies``.
+
+    A text is shuffled at most once, unless its key is repeated and one row has to be chosen.
+
+    Args:
+        decisions: For each row of ``docs``, its ``key`` and how many ``copies`` of it are wanted.
+    """
+    decisions = materialize(decisions.select("key", "copies"), "decisions")
+    per_key = decisions.groupBy("key").agg(
+        F.sum("copies").alias("copies"), (F.count("*") > 1).alias("is_repeated")
+    )
+    wanted = materialize(per_key.where(F.col("copies") > 0), "wanted")
+    picked = join_documents(docs, key, wanted.where("NOT is_repeated"), "inner", decisions)
+    repeated = wanted.where("is_repeated")
+    if repeated.count():
+        rivals = join_documents(docs, key, materialize(repeated, "repeated"), "inner", decisions)
+        picked = picked.unionByName(rivals.dropDuplicates(["key"]))
+    return picked.select("row", "copies")

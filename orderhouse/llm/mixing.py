@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderhouse.llm.frames import group_key, join_documents, per_text, row_key, text_of
+from orderhouse.llm.frames import group_key, per_text, pick_documents, row_key, text_of
 from orderhouse.llm.words import split_words
 from orderhouse.operators.skew import lookup
 from orderhouse.runtime import materialize
@@ -118,13 +118,9 @@ def mix(
     All columns are kept, except one that is already called ``copy``. Where rows agree in id, source
     and text, one of them stands for the copies drawn for them all.
     """
-    plan = plan_mix(docs, weights, budget, max_repeats, seed, tolerance).where(F.col("copies") > 0)
-    drawn = materialize(plan.groupBy("key").agg(F.sum("copies").alias("copies")), "drawn")
-    return (
-        join_documents(docs.drop("copy"), row_key("source"), drawn, "inner")
-        .dropDuplicates(["key"])
-        .select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
-    )
+    plan = plan_mix(docs, weights, budget, max_repeats, seed, tolerance)
+    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    return pick_documents(docs.drop("copy"), row_key("source"), plan).select("row.*", copy)
 
 
 def _copies(seed: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.llm.anchors import link_fingerprints
-from orderhouse.llm.frames import join_documents, per_text, row_key, text_of
+from orderhouse.llm.frames import per_text, pick_documents, row_key, text_of
 from orderhouse.llm.words import as_bytes
 from orderhouse.operators.components import connected_components
 from orderhouse.operators.skew import lookup
@@ -87,6 +87,5 @@ def drop_near_duplicates(
     Of repeated rows one stays, and so does one of all the null and empty texts.
     """
     grouped = group_near_duplicates(docs, shingle_words, max_distance)
-    keepers = materialize(grouped.select(F.col("keeper").alias("key")).distinct(), "keepers")
-    kept = join_documents(docs, row_key(), keepers, "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    decisions = grouped.withColumn("copies", (F.col("key") == F.col("keeper")).cast("int"))
+    return pick_documents(docs, row_key(), decisions).select("row.*")
