@@ -4,11 +4,10 @@ Follows Sánchez and Batet, "C-sanitized: a privacy model for document redaction
 (JASIST 2016). An entity ``e`` carries ``-log p(e)`` of information, and a term ``t`` reveals
 ``log p(e | t) / p(e)`` of it. The ratio of the two is the term's *disclosure*: 0 for a term that
 is independent of the entity, 1 for a term that occurs nowhere else. All probabilities are shares
-of the documents of the whole corpus.
+of the documents of the whole corpus, wherever in a document the term and the entity stand.
 """
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -19,14 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.llm.arrays import distinct_pairs
-from orderhouse.llm.frames import Columns, Rows, map_rows, per_text, text_chunks, text_of
+from orderhouse.llm.frames import (
+    Columns,
+    Rows,
+    map_rows,
+    per_text,
+    store_large_rows,
+    text_chunks,
+    text_of,
+)
 from orderhouse.llm.identifiers import Span, find_identifiers, identity_of
 from orderhouse.llm.words import fold, split_terms
 from orderhouse.operators.skew import lookup
-from orderhouse.runtime import materialize
+from orderhouse.runtime import materialize, short_lived_shuffles
 
 _TERM = re.compile(r"[0-9a-z\x80-\U0010FFFF]+")
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
+_CONTENT = (
+    "struct<entities: array<string>, terms: array<string>, "
+    "covered: array<string>, remnants: array<string>>"
+)
 # Counted as a term of every document, which makes its counts the totals.
 _ANY_TERM = ""
 
@@ -37,7 +48,6 @@ class Policy:
 
     Attributes:
         max_disclosure: The share of an entity's information that a term may reveal.
-        window: How many terms on each side of a mention count as occurring with it.
         min_texts: In how many different texts a term must occur with an entity to be judged.
             At 1, even a word that occurs just once counts: whoever can search the original corpus
             finds the entity by it. Raise this to spare such words.
@@ -47,7 +57,6 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    window: int = 20
     min_texts: int = 1
     protected_terms: frozenset[str] = frozenset()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
@@ -64,8 +73,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Find what has to go from each document, and rewrite its text.
 
     Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``, and protected terms
-    ``[ENTITY]``. Where a term near one of them discloses too much, all its occurrences in that
-    document are generalised, or ``[REMOVED]`` if the broader term still discloses too much.
+    ``[ENTITY]``. Where a term anywhere in the same document discloses too much about one of them,
+    all its occurrences in that document are generalised, or ``[REMOVED]`` if the broader term
+    still discloses too much.
 
     A document that mentions no entity, a null or empty one included, keeps its text and has no
     spans. Every input row gives one output row; repeated rows count as documents but as one text.
@@ -77,9 +87,6 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         are identifiers that only take their form once the other spans are cut out.
     """
 
-    def mentions_entity(texts: pa.Array) -> list[bool]:
-        return [bool(_mentions(*pair, policy)) for pair in _with_folded(texts)]
-
     def rewrite(texts: pa.Array, revealing: pa.Array) -> list[dict]:
         return [
             _rewrite(text, folded, set(terms or ()), policy)
@@ -88,22 +95,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     text = text_of("row.text")
     rows = docs.select(F.struct("*").alias("row"))
-    is_affected = per_text(mentions_entity, "boolean")(text)
+    is_affected = _mentions_entity(text, policy)
     affected = materialize(rows.where(is_affected).withColumn("digest", F.md5(text)), "mentions")
 
-    contexts = _contexts(affected.select("row.text"), policy)
-    too_revealing = _disclosures(docs, contexts, policy).where(
-        F.col("disclosure") > policy.max_disclosure
-    )
-    pairs = materialize(too_revealing.select("pair"), "revealing-pairs")
-    revealing = (
-        lookup(contexts, pairs, "pair", "left_semi")
-        .groupBy("digest")
-        .agg(F.collect_set("term").alias("terms"))
-    )
+    with short_lived_shuffles(docs.sparkSession):
+        revealing = _revealing_terms(docs, _contents(affected.select("row.text"), policy), policy)
     edit = per_text(rewrite, f"struct<text: string, spans: {_SPANS}>")
     rewritten = (
-        lookup(affected, materialize(revealing, "revealing"), "digest", spread_by=["row.doc_id"])
+        lookup(affected, revealing, "digest", spread_by=["row.doc_id"])
         .select("row", edit(text, "terms").alias("edited"))
         .select("row", "edited.*")
     )
@@ -118,31 +117,97 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Entities are given as digests. Broader terms are listed too. An entity that every document
     mentions carries no information, so its disclosures are null.
     """
-    return _disclosures(docs, _contexts(docs, policy), policy).drop("pair")
+    contents = _contents(docs.where(_mentions_entity(text_of(), policy)), policy)
+    terms, corpus_size = _document_frequencies(docs, contents, policy)
+    mentions = _mentioned(contents)
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    mentions = lookup(mentions, materialize(entities, "entities"), "entity", "inner")
+    return _disclosures(_occurrences(contents, terms).join(mentions, "number"), corpus_size, policy)
+
 
+def _revealing_terms(docs: DataFrame, contents: DataFrame, policy: Policy) -> DataFrame:
+    """For each text's ``digest``, its ``terms`` that disclose too much about one of its entities.
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    is_total = F.col("term") == _ANY_TERM
-    pairs = materialize(
-        contexts.groupBy("pair", "entity", "term")
-        .agg(F.count("*").alias("together"), F.countDistinct("digest").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts),
-        "pairs",
+    A term and an entity share at most the documents of the rarer one. Pairs that would be harmless
+    even then are left out before they are counted, which cannot change the result.
+    """
+    terms, corpus_size = _document_frequencies(docs, contents, policy)
+    at_most = _disclosure(F.least("with_entity", "with_term"), corpus_size)
+    pair = F.concat("entity", "term").alias("pair")
+    candidates = materialize(
+        _occurrences(contents, terms)
+        .join(_representative_mentions(contents), "number")
+        .where(at_most > policy.max_disclosure),
+        "candidates",
+    )
+    too_revealing = _disclosures(candidates, corpus_size, policy).where(
+        F.col("disclosure") > policy.max_disclosure
     )
-    terms = materialize(_document_frequencies(docs, policy), "terms")
-    (corpus_size,) = terms.where(is_total).agg(F.sum("with_term")).first()
-    entities = pairs.where(is_total).select("entity", F.col("together").alias("with_entity"))
+    pairs = materialize(too_revealing.select(pair), "revealing-pairs")
+    revealing = (
+        lookup(candidates.select("digest", "term", pair), pairs, "pair", "left_semi")
+        .groupBy("digest")
+        .agg(F.collect_set("term").alias("terms"))
+    )
+    return materialize(revealing, "revealing")
+
+
+def _disclosures(paired: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
+    """Sum up rows of a text, an entity and a term. Mere parts of identifiers are not listed."""
+    together, texts = F.sum("copies").alias("together"), F.count("*").alias("texts")
+    disclosure = _disclosure(F.col("together"), corpus_size).alias("disclosure")
+    return (
+        paired.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(together, texts, F.every("is_covered").alias("is_covered"))
+        .where((F.col("texts") >= policy.min_texts) & ~F.col("is_covered"))
+        .select("entity", "term", "together", disclosure)
+    )
+
 
+def _disclosure(together: Column, corpus_size: int) -> Column:
     information = F.log(F.lit(corpus_size) / F.col("with_entity"))
-    revealed = information + F.log(F.col("together") / F.col("with_term"))
-    counted = lookup(pairs.where(~is_total), entities, "entity", "inner")
-    counted = lookup(counted, terms, "term", "inner", count_keys_in=pairs)
-    disclosure = F.try_divide(revealed, information).alias("disclosure")
-    return counted.select("pair", "entity", "term", "together", disclosure)
+    return F.try_divide(information + F.log(together / F.col("with_term")), information)
 
 
-def _document_frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
-    """How many documents hold each term and each broader term, summed per chunk first."""
+def _mentioned(contents: DataFrame) -> DataFrame:
+    """One row per text and ``entity``, which is given as a digest."""
+    mentions = contents.select("number", "digest", "copies", F.explode("entities").alias("entity"))
+    return mentions.withColumn("entity", F.md5("entity"))
+
+
+def _representative_mentions(contents: DataFrame) -> DataFrame:
+    """The mentions of one of any entities that are in just the same texts, and ``with_entity``.
+
+    Each term discloses the same about all of them, so a long list of addresses costs as one.
+    """
+    mentions = _mentioned(contents)
+    hashes = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    representatives = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), hashes.alias("texts_digest"))
+        .groupBy("texts_digest", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts_digest")
+    )
+    chosen = lookup(mentions, materialize(representatives, "entities"), "entity", "inner")
+    return materialize(chosen, "representatives")
+
+
+def _occurrences(contents: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per text and ``term``, with the term's number of documents as ``with_term``."""
+    held = contents.select(
+        "number",
+        F.size("terms").alias("uncovered"),
+        F.posexplode(F.concat("terms", "covered")).alias("place", "term"),
+    ).select("number", "term", (F.col("place") >= F.col("uncovered")).alias("is_covered"))
+    # Until they are stored, the planner takes these rows to be as few as the texts.
+    return lookup(materialize(held, "occurrences", compression="zstd"), terms, "term", "inner")
+
+
+def _document_frequencies(
+    docs: DataFrame, contents: DataFrame, policy: Policy
+) -> tuple[DataFrame, int]:
+    """How many documents hold each term and each broader term, and how many there are in all."""
 
     def count(pieces: Iterator[Rows]) -> Iterator[Columns]:
         for chunk in text_chunks(pieces):
@@ -156,21 +221,32 @@ def _document_frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
             yield {"term": [_ANY_TERM], "documents": [len(chunk)]}
 
     counts = map_rows(docs.select(text_of().alias("text")), count, "term string, documents long")
-    return counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    counts = counts.union(contents.select(F.explode("remnants"), "copies"))
+    terms = materialize(counts.groupBy("term").agg(F.sum("documents").alias("with_term")), "terms")
+    (corpus_size,) = terms.where(F.col("term") == _ANY_TERM).agg(F.sum("with_term")).first()
+    return terms, corpus_size or 0
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document, entity and term near it. ``pair`` is a key for the last two."""
+def _contents(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The content of each distinct text, with its ``digest``, ``copies`` and a ``number``."""
 
-    def find(texts: pa.Array) -> list[list[tuple[str, list[str]]]]:
-        return [_terms_near_entities(*pair, policy) for pair in _with_folded(texts)]
+    def find(texts: pa.Array) -> list[dict]:
+        return [_content_of(*pair, policy) for pair in _with_folded(texts)]
 
-    near = per_text(find, "array<struct<entity: string, terms: array<string>>>")
-    contexts = (
-        docs.select(F.md5(text_of()).alias("digest"), F.inline(near(text_of())))
-        .select("digest", F.md5("entity").alias("entity"), F.explode("terms").alias("term"))
+    contents = (
+        docs.groupBy(F.md5(text_of()).alias("digest"))
+        .agg(F.count("*").alias("copies"), F.first(text_of()).alias("text"))
+        .select("digest", "copies", per_text(find, _CONTENT)("text").alias("content"))
+        .select(F.monotonically_increasing_id().alias("number"), "digest", "copies", "content.*")
     )
-    return materialize(contexts, "contexts").withColumn("pair", F.concat("entity", "term"))
+    return store_large_rows(contents, "contents")
+
+
+def _mentions_entity(text: Column, policy: Policy) -> Column:
+    def test(texts: pa.Array) -> list[bool]:
+        return [bool(_mentions(*pair, policy)) for pair in _with_folded(texts)]
+
+    return per_text(test, "boolean")(text)
 
 
 def _with_folded(texts: pa.Array) -> Iterator[tuple[str, str]]:
@@ -185,16 +261,24 @@ def _mentions(text: str, folded: str, policy: Policy) -> list[Span]:
     return spans
 
 
-def _terms_near_entities(text: str, folded: str, policy: Policy) -> list[tuple[str, list[str]]]:
+def _content_of(text: str, folded: str, policy: Policy) -> dict:
+    """A text's ``entities``, its ``terms`` outside them, and those that are ``covered`` by them.
+
+    ``remnants`` are those of the terms that only arise once a mention is cut out of a longer word.
+    """
+
+    def terms_of(folded: str) -> set[str]:
+        terms = set(_TERM.findall(folded))
+        return terms.union(map(policy.broader, terms))
+
     mentions = _mentions(text, folded, policy)
-    terms = list(_TERM.finditer(_blank(folded, mentions))) if mentions else []
-    near = {}
-    for mention in mentions:
-        place = bisect_left(terms, mention.start, key=re.Match.start)
-        window = [term[0] for term in terms[max(0, place - policy.window) : place + policy.window]]
-        found = near.setdefault(identity_of(text, mention), {_ANY_TERM})
-        found.update(window, map(policy.broader, window))
-    return [(entity, sorted(found)) for entity, found in near.items()]
+    written, outside = terms_of(folded), terms_of(_blank(folded, mentions))
+    return {
+        "entities": sorted({identity_of(text, mention) for mention in mentions}),
+        "terms": sorted(outside),
+        "covered": sorted(written - outside),
+        "remnants": sorted(outside - written),
+    }
 
 
 def _rewrite(text: str, folded: str, revealing: set[str], policy: Policy) -> dict:
