@@ -7,15 +7,16 @@ which the channel cost plus the cost under a character language model is lowest.
 
 import re
 import string
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from orderhouse.llm.arrays import bounds_of, concatenated_ranges, run_bounds
-from orderhouse.llm.characters import CONTEXTS, GAP, SYMBOLS, grams_of, symbols_of
+from orderhouse.llm.characters import CONTEXTS, GAP, ORDER, SYMBOLS, grams_of, symbols_of
 from orderhouse.llm.words import Words, split_words
 
 # The letters that a digit or sign can stand for.
@@ -44,7 +45,9 @@ _SUBSTITUTION_COST = 2.5
 _STRETCH_COST = 1.0
 _DOUBLING_COST = 4.0
 _SPACER_COST = 1.0
-# A word with a doubled letter is decoded only if one of its characters costs more than this.
+# Most spaces beside longer pieces are real, so deleting one takes far more evidence.
+_SPLIT_COST = 6.0
+# A word is unlikely if one of its characters costs more than this.
 _SURPRISING_COST = 8.0
 _MIN_SPACED_LETTERS = 3
 
@@ -57,7 +60,11 @@ _DISGUISED = "|".join(
     ]
 )
 _DOUBLED = "|".join(letter * 2 for letter in string.ascii_lowercase)
-_LONE_CHARACTER = r"^[(\"']*.[.,;:!?)\"']*$"
+_SIGNS = re.escape("".join(LOOKALIKES))
+_REPEATED = "|".join(f"{re.escape(one)}+" for one in [*string.ascii_lowercase, *LOOKALIKES])
+_LONE_CHARACTER = rf"^[(\"']*(?:.|{_REPEATED})[.,;:!?)\"']*$"
+# Stands in a lattice for a space that is not within a run of lone characters.
+_SPLIT = "\t"
 
 # A reading's text, its symbols and its channel cost.
 Reading = tuple[str, list[int], float]
@@ -72,6 +79,16 @@ class Decoder:
 
     def decode(self, observed: str) -> str:
         """The likeliest words behind lower-case text, separated by single spaces."""
+        return " ".join("".join(self._best_path(observed)).split())
+
+    def word_bounds(self, pieces: Sequence[str]) -> list[int]:
+        """Which of neighbouring pieces start a word, followed by the number of pieces."""
+        observed = _SPLIT.join(pieces)
+        path = zip(groupby(observed), self._best_path(observed))
+        spaces = [text for (character, _), text in path if character == _SPLIT]
+        return [0, *(place for place, kept in enumerate(spaces, 1) if kept), len(pieces)]
+
+    def _best_path(self, observed: str) -> list[str]:
         # Per context, the cheapest path into it: its cost, and its readings from the last back.
         paths = {GAP: (0.0, None)}
         for _, characters in groupby(f"{observed}\n"):
@@ -89,7 +106,7 @@ class Decoder:
         while chain:
             text, chain = chain
             texts.append(text)
-        return " ".join("".join(reversed(texts)).split())
+        return texts[::-1]
 
     def _follow(self, context: int, symbols: list[int], cost: float) -> tuple[int, float]:
         for symbol in symbols:
@@ -106,30 +123,52 @@ class Decoder:
         return self._readings[run]
 
 
-def restore(texts: pa.Array, costs: np.ndarray) -> pa.Array:
+def restore(texts: pa.Array, costs: np.ndarray, keep_pieces: bool = False) -> pa.Array:
     """Lower-case non-null texts, restore their disguised words, and join all with single spaces.
 
-    Lattices are built for runs of lone characters and for words that show signs of a disguise.
-    All other words stay as they are. Each distinct word is decoded once.
+    Lattices are built for words that show signs of a disguise, for runs of lone characters, and
+    across the spaces that the character model finds unlikely. All other words stay as they are.
+    Each distinct word is decoded once.
+
+    Args:
+        keep_pieces: Follow a rejoined word with its pieces, as "c loser" can be read both ways.
     """
     decoder = Decoder(costs)
+    decode = cache(decoder.decode)
     words = split_words(pc.utf8_lower(texts))
-    observed = words.vocabulary.to_numpy(zero_copy_only=False)
-    restored = observed.copy()
-    suspects = _suspects(words.vocabulary, costs)
-    restored[suspects] = [decoder.decode(word) for word in observed[suspects]]
-
-    # A spaced-out run becomes one new entry of the vocabulary, which replaces its first word.
-    starts, sizes = _spaced_runs(words)
-    runs = [" ".join(observed[words.codes[at : at + size]]) for at, size in zip(starts, sizes)]
-    decoded = {run: decoder.decode(run) for run in set(runs)}
-    vocabulary = pa.array([*restored, *map(decoded.get, runs)], pa.large_string())
+    restored = words.vocabulary.to_pylist()
+    for code in np.flatnonzero(_suspects(words.vocabulary, costs)):
+        restored[code] = decode(restored[code])
+
+    words, runs = _fuse(words, *_spaced_runs(words), " ")
+    restored += map(decode, runs)
+    doubtful = _doubtful_spaces(words, pa.array(restored, pa.large_string()), costs)
+    starts, sizes = _broken_words(words, doubtful, decoder, costs)
+    pieces = [[restored[code] for code in words.codes[at : at + n]] for at, n in zip(starts, sizes)]
+    words, runs = _fuse(words, starts, sizes, _SPLIT)
+    joined = pa.array([run.replace(_SPLIT, "") for run in runs], pa.large_string())
+    suspects = _suspects(joined, costs)
+    for run, plain, is_suspect, own in zip(runs, joined.to_pylist(), suspects, pieces):
+        word = decode(run) if is_suspect else plain
+        restored.append(" ".join([word, *own]) if keep_pieces else word)
+
+    vocabulary = pa.array(restored, pa.large_string())
+    lists = pa.LargeListArray.from_arrays(words.bounds, vocabulary.take(words.codes))
+    return pc.binary_join(lists, pa.scalar(" ", pa.large_string()))
+
+
+def _fuse(
+    words: Words, starts: np.ndarray, sizes: np.ndarray, space: str
+) -> tuple[Words, list[str]]:
+    """Make each run of words one new entry of the vocabulary. Those entries are returned too."""
+    pieces = words.vocabulary.take(words.codes[concatenated_ranges(starts, sizes)]).to_pylist()
+    runs = [space.join(pieces[start:end]) for start, end in pairwise(bounds_of(sizes))]
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array(runs, pa.large_string())])
     codes = words.codes.copy()
-    codes[starts] = len(restored) + np.arange(len(runs))
+    codes[starts] = len(words.vocabulary) + np.arange(len(runs))
     absorbed = concatenated_ranges(starts + 1, sizes - 1)
     bounds = words.bounds - np.searchsorted(absorbed, words.bounds)
-    lists = pa.LargeListArray.from_arrays(bounds, vocabulary.take(np.delete(codes, absorbed)))
-    return pc.binary_join(lists, pa.scalar(" ", pa.large_string()))
+    return Words(vocabulary, np.delete(codes, absorbed), bounds), runs
 
 
 def _channel(run: str) -> Iterator[tuple[str, float]]:
@@ -140,7 +179,7 @@ def _channel(run: str) -> Iterator[tuple[str, float]]:
     else:
         yield " ", 0.0
         if character != "\n":
-            yield "", _SPACER_COST
+            yield "", _SPLIT_COST if character == _SPLIT else _SPACER_COST
 
     letters = character if character.isalpha() else LOOKALIKES.get(character, "")
     for letter in letters:
@@ -164,7 +203,7 @@ def _suspects(vocabulary: pa.Array, costs: np.ndarray) -> np.ndarray:
 
 
 def _spaced_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and sizes of the runs of lone characters within a text."""
+    """The starts and sizes of the runs of lone, perhaps repeated, characters within a text."""
     is_lone = _matches(words.vocabulary, _LONE_CHARACTER)[words.codes]
     bounds = run_bounds(np.where(is_lone, words.text_numbers(), -1))
     starts, sizes = bounds[:-1], np.diff(bounds)
@@ -172,5 +211,64 @@ def _spaced_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts[is_spaced], sizes[is_spaced]
 
 
+def _doubtful_spaces(words: Words, restored: pa.Array, costs: np.ndarray) -> np.ndarray:
+    """Mark each word that may go on in the next: one is unlikely, or they are likelier joined."""
+    letters = pc.replace_substring_regex(restored, r"\PL", "")
+    lengths = pc.utf8_length(letters).to_numpy()
+    has_letters = lengths > 0
+    # The padding gives the last words a first gram and a whole beginning to look up.
+    grams = np.pad(grams_of(letters.to_numpy(zero_copy_only=False)), (0, ORDER))
+    bounds = bounds_of(lengths + has_letters)
+    is_unlikely = has_letters & (np.maximum.reduceat(costs[grams], bounds[:-1]) > _SURPRISING_COST)
+
+    # Joining drops the gap after the left word and changes the first grams of the right one.
+    left, right = words.codes[:-1], words.codes[1:]
+    endings = grams[bounds[1:] - 1][left]
+    gain = costs[endings]
+    for place in range(ORDER - 1):
+        apart = np.where(place <= lengths, grams[bounds[:-1] + place], 0)[right]
+        joined = endings % SYMBOLS ** (ORDER - place) * SYMBOLS**place + apart
+        gain += (costs[apart] - costs[joined]) * (apart > 0)
+    is_likelier = (gain > _SPLIT_COST) & has_letters[left] & has_letters[right]
+
+    doubtful = np.zeros(len(words.codes), dtype=bool)
+    doubtful[:-1] = is_likelier | is_unlikely[left] | is_unlikely[right]
+    doubtful[words.bounds[words.bounds > 0] - 1] = False
+    places = np.flatnonzero(doubtful)
+    doubtful[places] = _matches(words.vocabulary.take(left[places]), rf"[\pL\pM{_SIGNS}]$")
+    doubtful[places] &= _matches(words.vocabulary.take(right[places]), rf"^[\pL{_SIGNS}]")
+    return doubtful
+
+
+def _broken_words(
+    words: Words, doubtful: np.ndarray, decoder: Decoder, costs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the runs of pieces that decode to a likely word.
+
+    Pieces that are unlikely even when joined stay apart, so that junk does not swallow a word.
+    """
+
+    @cache
+    def joins(pieces: tuple[str, ...]) -> list[tuple[int, int]]:
+        return [
+            (start, end - start)
+            for start, end in pairwise(decoder.word_bounds(pieces))
+            if end - start > 1 and is_likely(decoder.decode(_SPLIT.join(pieces[start:end])))
+        ]
+
+    def is_likely(text: str) -> bool:
+        return (costs[grams_of(text.split())] <= _SURPRISING_COST).all()
+
+    observed = words.vocabulary.to_numpy(zero_copy_only=False)
+    stretches = np.flatnonzero(np.diff(doubtful, prepend=False)).reshape(-1, 2)
+    found = [
+        (first + start, size)
+        for first, last in stretches
+        for start, size in joins(tuple(observed[words.codes[first : last + 1]]))
+    ]
+    starts, sizes = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    return starts, sizes
+
+
 def _matches(words: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)

@@ -2,7 +2,8 @@
 
 Texts are restored by :mod:`orderhouse.llm.deobfuscation` and then scored by a sparse logistic
 model of which words and word beginnings they contain. Beginnings carry an insult over to forms
-that no labelled text had. Only a document's text enters its score.
+that no labelled text had. A rejoined word counts along with its pieces, so a wrong join hides no
+insult. Only a document's text enters its score.
 """
 
 from collections.abc import Iterator
@@ -66,8 +67,8 @@ def fit_toxicity(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    restored = per_text(lambda texts: restore(texts, costs.value), "string")(text_of())
-    examples = materialize(labelled.withColumn("text", restored), "examples")
+    restored = per_text(lambda texts: restore(texts, costs.value, keep_pieces=True), "string")
+    examples = materialize(labelled.withColumn("text", restored(text_of())), "examples")
 
     features = _telling_features(examples, max_features)
     holders, is_toxic = _collect_examples(examples, features)
@@ -97,7 +98,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _scorer(model: ToxicityModel):
     def score(texts: pa.Array) -> np.ndarray:
-        text, feature = _occurring(restore(texts, model.character_costs.value), model.features)
+        restored = restore(texts, model.character_costs.value, keep_pieces=True)
+        text, feature = _occurring(restored, model.features)
         return _logistic(model.bias + np.bincount(text, model.weights[feature], len(texts)))
 
     return per_text(score, "double")

@@ -39,6 +39,12 @@ def model(spark):
         ("i.d.i.o.t and w-0-r-t-h-l-3-5-5", "idiot and worthless"),
         ("gooooood  friend\nin room 101", "good friend in room 101"),
         ("good,friend Café", "good friend café"),
+        ("you id iot", "you idiot"),
+        ("a stu pid friend", "a stupid friend"),
+        ("you i d ii o t", "you idiot"),
+        ("wo rth le ss and 1d 10t", "worthless and idiot"),
+        ("s t u pid lo s er.", "stupid loser."),
+        ("zqy idiot", "zqy idiot"),
         ("", ""),
     ],
 )
@@ -47,6 +53,26 @@ def test_disguises_are_undone(model, disguised, plain):
     assert restore(texts, model.character_costs.value).to_pylist() == ["x y", plain, "z"]
 
 
+@pytest.mark.parametrize("texts", [["you id", "", "iot"], ["id. iot"], ["", ""], ["101"], ["id"]])
+def test_pieces_are_not_joined_across_texts_or_sentences(model, texts):
+    assert restore(pa.array(texts), model.character_costs.value).to_pylist() == texts
+
+
+def test_a_split_insult_scores_like_the_plain_one(spark, model):
+    texts = ["you idiot", "you id iot", "you i d ii o t"]
+    (score,) = {row.score for row in with_toxicity(documents(spark, texts), model).collect()}
+    assert score > 0.5
+
+
+def test_a_join_does_not_hide_an_insult(spark):
+    docs = documents(spark, ["you loser"] * 20 + ["you closer"] * 200)
+    labels = spark.createDataFrame([(n, int(n < 20)) for n in range(220)], LABELS)
+    model = fit_toxicity(docs, labels)
+    row = with_restored_text(with_toxicity(documents(spark, ["you c loser"]), model), model).first()
+    assert row.restored == "you closer"
+    assert row.score > 0.5
+
+
 @pytest.mark.parametrize("observed", ["l0s3r", "1 d 1 o t", "n000n", "5e3.7h3", "w*ll", "x9-q"])
 def test_the_decoded_path_is_the_cheapest_of_all(model, observed):
     costs = model.character_costs.value
